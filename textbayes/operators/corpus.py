@@ -17,11 +17,14 @@ from textbayes.functions import text as T
 KEY = ["file", "line_no"]
 
 
-def parse_labelled_lines(lines: DataFrame) -> DataFrame:
-    """(file, line_no, line) -> (file, line_no, label, text); lines without a comma go."""
+def parse_labelled_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(file, line_no, line) -> (file, line_no, label, text); lines without a comma go.
+
+    ``keep`` names further input columns to pass through.
+    """
     return (
         lines.filter(T.first_comma("line") > 0)
-        .select(*KEY, T.line_label("line").alias("label"), T.line_text("line").alias("text"))
+        .select(*KEY, T.line_label("line").alias("label"), T.line_text("line").alias("text"), *keep)
     )
 
 
@@ -30,10 +33,13 @@ def class_of(label: str = "label"):
 
 
 def filter_known_labels(
-    lines: DataFrame, positive: str = POSITIVE, negative: str = NEGATIVE
+    lines: DataFrame,
+    positive: str = POSITIVE,
+    negative: str = NEGATIVE,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Usable rows: the lower-cased label is exactly one of the two classes."""
-    parsed = parse_labelled_lines(lines)
+    parsed = parse_labelled_lines(lines, keep)
     return (
         parsed.withColumn("label", class_of())
         .filter(F.col("label").isin(positive, negative))

@@ -422,3 +422,18 @@ WITH rows AS (
            {model_tokens("coalesce(d.text, '')", CLEAN_WITH_COMMA)} AS tokens
     FROM documents d JOIN labels l USING (doc_id)
 )""" + MODEL + report_select()
+
+WRITE_WORD_COUNTS = f"""
+WITH c AS ({WORD_COUNTS})
+SELECT '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS line FROM c"""
+
+# Per-class word counts over every usable row (no split), as a running count
+# over a stream of labelled lines ends up.
+CLASS_WORD_COUNTS_ALL_ROWS = "WITH" + ROWS + """,
+t AS (SELECT label, unnest(tokens) AS word FROM rows)
+SELECT label, word, count(*)::BIGINT AS cnt FROM t GROUP BY label, word"""
+
+# Text files rebuilt from subject_lines and read back: a CR that ends a stored
+# line is taken as part of the line break.
+SCAN_LINES = """
+SELECT file, line_no, regexp_replace(line, '\\r$', '') AS line FROM subject_lines"""
