@@ -105,3 +105,14 @@ def test_approximate_top_words_respect_the_band(spark, sf0001):
     for w, c in true.items():
         if c > 1.02 * c100:
             assert w in chosen
+
+
+def test_cutoff_split_equals_the_ranked_split(spark, sf0001):
+    usable = L.usable_rows(spark, sf0001)
+    ranked = sampling.split_exact(usable, line_key()).select("file", "line_no", "split")
+    cut = sampling.split_exact_by_cutoff(usable, line_key()).select("file", "line_no", "split")
+    assert sorted(ranked.collect()) == sorted(cut.collect())
+    for pct in (0, 1, 100):
+        a = sampling.split_exact(usable, line_key(), pct=pct).select("file", "line_no", "split")
+        b = sampling.split_exact_by_cutoff(usable, line_key(), pct=pct).select("file", "line_no", "split")
+        assert sorted(a.collect()) == sorted(b.collect())

@@ -32,7 +32,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T_
 
 from textbayes import NEGATIVE, POSITIVE
 from textbayes.functions.text import Tokenizer
@@ -111,7 +110,32 @@ def word_class_stats(
     )
 
 
-_CLASS_SCHEMA = "label string, n_docs bigint, prior double, n_tokens bigint, n_distinct bigint"
+_CLASS_COLUMNS = [("label", "string"), ("n_docs", "bigint"), ("prior", "double"),
+                  ("n_tokens", "bigint"), ("n_distinct", "bigint")]
+
+
+def _class_table(spark, groups, by, positive, negative, by_fields) -> DataFrame:
+    """The class table (one row per group and class) as literal rows.
+
+    Its size is two rows per group, so it is built from the collected group
+    statistics as constants in the plan rather than as a distributed scan.
+    """
+    rows = []
+    for g in groups:
+        n = g["n_docs_pos"] + g["n_docs_neg"]
+        for cls, side in ((positive, "pos"), (negative, "neg")):
+            values = [g[f"n_docs_{side}"], g[f"n_docs_{side}"] / n if n else None,
+                      g[f"n_tokens_{side}"], g[f"n_distinct_{side}"]]
+            cols = [F.lit(g[f.name]).cast(f.dataType).alias(f.name) for f in by_fields]
+            cols.append(F.lit(cls).alias("label"))
+            for (name, dtype), v in zip(_CLASS_COLUMNS[1:], values):
+                cols.append(F.lit(v).cast(dtype).alias(name))
+            rows.append(F.struct(*cols))
+    if not rows:
+        schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in by_fields]
+                           + [f"{n} {t}" for n, t in _CLASS_COLUMNS])
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def train(
@@ -147,19 +171,8 @@ def train(
                 raise EmptyClassError(
                     f"class '{cls}' has no training token{where}; its likelihoods are undefined"
                 )
-    spark = train_rows.sparkSession
-    by_schema = [train_rows.schema[b] for b in by]
-    rows = []
-    for g in groups:
-        n = g["n_docs_pos"] + g["n_docs_neg"]
-        for cls, side in ((positive, "pos"), (negative, "neg")):
-            prior = g[f"n_docs_{side}"] / n if n else None
-            rows.append(
-                tuple(g[b] for b in by)
-                + (cls, g[f"n_docs_{side}"], prior, g[f"n_tokens_{side}"], g[f"n_distinct_{side}"])
-            )
-    schema = T_.StructType(by_schema + list(T_.StructType.fromDDL(_CLASS_SCHEMA).fields))
-    classes = spark.createDataFrame(rows, schema)
+    classes = _class_table(train_rows.sparkSession, groups, by, positive, negative,
+                           [train_rows.schema[b] for b in by])
 
     model = Model(classes, classes, tokenizer, positive, negative, totals, by)
     unit = "n_tokens" if totals == "tokens" else "n_distinct"

@@ -10,6 +10,10 @@ the data's skew; the bucket counts form a table of at most 16**digits rows,
 whose running totals are broadcast as offsets, and each row's rank is its
 bucket's offset plus its row number within the bucket.
 
+When only the split is needed, not every rank, the exact split finds its
+cutoff row from the bucket counts and one bucket's ranking, and compares each
+row with it: no shuffle or sort of the corpus at all.
+
 Ranks by arbitrary columns (sorted exports) use a range-partitioned sort and
 per-partition offsets instead.
 """
@@ -48,6 +52,7 @@ def _offsets(counts: DataFrame, group: str, n: str) -> DataFrame:
             F.sum(n).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         F.sum(n).over(Window.partitionBy()).alias("_total"),
+        n,
     )
 
 
@@ -69,7 +74,7 @@ def hash_rank(
         .join(offsets, "_bucket")
         .withColumn("position", (F.col("_offset") + F.col("_rn")).cast("bigint"))
     )
-    drop = ["_key", "_digest", "_bucket", "_rn", "_offset"]
+    drop = ["_key", "_digest", "_bucket", "_rn", "_offset", "_n"]
     if with_total:
         ranked = ranked.withColumnRenamed("_total", "n_rows")
     else:
@@ -88,6 +93,41 @@ def split_exact(
     ).drop("n_rows")
 
 
+def split_exact_by_cutoff(
+    rows: DataFrame, key: Column, seed: int | Column = DEFAULT_SEED, pct: int = DEFAULT_PCT,
+    digits: int = BUCKET_DIGITS,
+) -> DataFrame:
+    """Add ``split`` exactly as ``split_exact`` does, without ranking every row.
+
+    Train rows are those at or below the cutoff row, the floor(n * pct / 100)-th
+    in hash order. The cutoff is found from the bucket counts (which bucket
+    holds it, and at which place) and a ranking of that one bucket; the split
+    is then a per-row comparison with the cutoff, so the corpus is scanned but
+    never shuffled or sorted. Two one-row results come back to the driver.
+    """
+    tagged = rows.withColumn("_key", key).withColumn("_digest", seeded_digest(seed, F.col("_key")))
+    bucket = F.substr("_digest", F.lit(1), F.lit(digits))
+    counts = tagged.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = _offsets(counts, "_bucket", "_n")
+    cutoff = F.floor(F.col("_total") * pct / 100)
+    hit = offsets.filter((F.col("_offset") < cutoff) & (cutoff <= F.col("_offset") + F.col("_n")))
+    found = hit.select("_bucket", (cutoff - F.col("_offset")).alias("_place")).first()
+    if found is None:
+        return rows.withColumn("split", F.lit("test"))
+    last = (
+        tagged.filter(bucket == found["_bucket"])
+        .select("_digest", "_key")
+        .orderBy("_digest", "_key")
+        .offset(int(found["_place"]) - 1)
+        .first()
+    )
+    d, k = F.lit(last["_digest"]), F.lit(last["_key"])
+    in_train = (F.col("_digest") < d) | ((F.col("_digest") == d) & (F.col("_key") <= k))
+    return tagged.withColumn(
+        "split", F.when(in_train, F.lit("train")).otherwise(F.lit("test"))
+    ).drop("_key", "_digest")
+
+
 def split_sizes(rows: DataFrame) -> DataFrame:
     """Rows per split; both 'train' and 'test' appear, 0 when empty."""
     counts = rows.agg(
@@ -108,7 +148,7 @@ def sorted_rank(rows: DataFrame, order: list[str], name: str = "position") -> Da
     """Add a 1-based global rank by ``order`` (binary order for strings).
 
     The rows are range-partitioned and sorted, each row is tagged with its
-    partition and its index inside it, and the tagged rows are checkpointed so
+    partition and its index inside it, and the tagged rows are written once so
     the counts and the ranks come from the same materialized sort. Partition
     counts (one row per partition) give the offsets.
     """
@@ -119,7 +159,7 @@ def sorted_rank(rows: DataFrame, order: list[str], name: str = "position") -> Da
     )
     tagged = cut_lineage(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = F.broadcast(_offsets(counts, "_part", "_n").drop("_total"))
+    offsets = F.broadcast(_offsets(counts, "_part", "_n").drop("_total", "_n"))
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     index_in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (

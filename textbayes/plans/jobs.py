@@ -125,7 +125,7 @@ def repeated_holdout_by_seed(
 
 def _exact_holdout(spark: SparkSession, tables_dir: str):
     usable = L.usable_rows(spark, tables_dir)
-    rows = sampling.split_exact(usable, line_key(), sampling.DEFAULT_SEED, sampling.DEFAULT_PCT)
+    rows = sampling.split_exact_by_cutoff(usable, line_key(), sampling.DEFAULT_SEED, sampling.DEFAULT_PCT)
     model = nb.train(rows.filter(F.col("split") == "train"), EXACT_TOKENIZER, totals="distinct")
     test = rows.filter(F.col("split") == "test")
     predicted = nb.predict(model, nb.score(model, test, KEY))

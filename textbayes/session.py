@@ -52,17 +52,15 @@ def local_path(path: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and read it back.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the work root and read it back.
 
     Later actions start from the written files, so they neither recompute the
-    plan nor depend on executors that may since have been lost.
+    plan nor depend on executors that may since have been lost. Unlike an RDD
+    checkpoint, the table carries file sizes, so the planner can size joins
+    against it, and later reads prune its columns.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def ensure_parent(path: str) -> None:
-    parent = os.path.dirname(local_path(path))
-    if parent and "://" not in path:
-        os.makedirs(parent, exist_ok=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -15,8 +15,21 @@ DOCUMENTS = "doc_id bigint, text string"
 LABELS = "doc_id bigint, quality int"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has task slots.
+
+    A small table stored as one row group is read by a single task; spreading
+    it lets tokenizing and extraction use every core. Large inputs already
+    come in many splits and are returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def subject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +44,7 @@ def mail_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mail_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folder-to-class map; a handful of rows that does not grow with the data."""
-    return _table(spark, tables_dir, "mail_folders", MAIL_FOLDERS)
+    return spark.read.schema(MAIL_FOLDERS).parquet(f"{tables_dir.rstrip('/')}/mail_folders.parquet")
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
