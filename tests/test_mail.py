@@ -129,3 +129,24 @@ def test_inbox_scores_every_inbox_file(spark, scratch):
     assert sorted(r["path"] for r in scored) == sorted(inbox)
     for r in scored:
         assert r["prediction"] == ("spam" if round(r["log_odds"], 9) > 0 else "ham")
+
+
+def test_duplicate_deliveries(spark):
+    tables_dir = _tables("sf0.01")
+    by_digest = {}
+    for path, folder, label, _ in _python_mail(tables_dir):
+        by_digest.setdefault(path.rsplit(".", 1)[-1], []).append((path, folder, label))
+    want = sorted(
+        (d, p, f, lab, len(v), len({x[2] or "" for x in v}))
+        for d, v in by_digest.items() if len(v) > 1 for p, f, lab in v
+    )
+    got = sorted(tuple(r) for r in mail.duplicate_deliveries(spark, tables_dir).collect())
+    assert got == want
+
+
+def test_per_folder_cells_add_up(spark):
+    tables_dir = _tables("sf0.01")
+    folders = jobs.evaluate_by_folder(spark, tables_dir).collect()
+    total = jobs.evaluate_on_mail(spark, tables_dir).first()
+    for cell in ("tp", "fp", "fn", "tn", "n_test"):
+        assert sum(r[cell] for r in folders) == total[cell]

@@ -75,12 +75,17 @@ def subjects_headers_only(raw: Column | str = "raw") -> Column:
     return F.regexp_extract_all(unfolded, F.lit(SUBJECT_LINE), 1)
 
 
-def extract_subjects(mail: DataFrame, headers_only: bool = False) -> DataFrame:
-    """One row per subject line: (path, label, ord, subject); ord is 1-based."""
+def extract_subjects(
+    mail: DataFrame, headers_only: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per subject line: (path, label, ord, subject); ord is 1-based.
+
+    ``keep`` names further mail columns to carry along.
+    """
     subjects = subjects_headers_only("raw") if headers_only else subjects_all_lines("raw")
-    return mail.select("path", "label", F.posexplode(subjects).alias("pos", "subject")).select(
-        "path", "label", (F.col("pos") + 1).alias("ord"), "subject"
-    )
+    return mail.select(
+        "path", "label", *keep, F.posexplode(subjects).alias("pos", "subject")
+    ).select("path", "label", (F.col("pos") + 1).alias("ord"), "subject", *keep)
 
 
 def labelled_subjects(
@@ -119,3 +124,30 @@ def extraction_profile(files: DataFrame, folders: DataFrame) -> DataFrame:
         "folder", "label", "n_files", "n_subjects", "n_without", "n_several",
         "n_empty", "n_invalid", "n_crlf",
     )
+
+
+def message_digest(path: Column | str = "path") -> Column:
+    """The hex digits after the number in a mail file name (``<number>.<hex>``)."""
+    path = F.col(path) if isinstance(path, str) else path
+    return F.substring_index(F.substring_index(path, "/", -1), ".", -1)
+
+
+def duplicate_deliveries(mail: DataFrame) -> DataFrame:
+    """Every delivery of a message that arrived more than once.
+
+    Deliveries are counted per message digest in a partial aggregation, so a
+    message delivered very often is still counted inside each task first;
+    repeated digests are joined back to their deliveries, one row each.
+    """
+    tagged = mail.select("path", "folder", "label", message_digest("path").alias("digest"))
+    repeated = (
+        tagged.groupBy("digest")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct(F.coalesce("label", F.lit(""))).alias("n_classes"),
+        )
+        .filter(F.col("copies") > 1)
+    )
+    return tagged.join(repeated, "digest").select(
+        "digest", "path", "folder", "label", "copies", "n_classes"
+    )

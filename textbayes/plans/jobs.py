@@ -208,6 +208,19 @@ def evaluate_on_mail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.evaluation_report(model, predicted)
 
 
+def evaluate_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells and metrics of the lines-trained model on each labelled mail folder."""
+    model = _all_lines_model(spark, tables_dir)
+    mail = MP.mail_rows(spark, tables_dir).filter(F.col("label").isin(POSITIVE, NEGATIVE))
+    rows = M.extract_subjects(mail, keep=("folder",)).withColumnRenamed("subject", "text")
+    predicted = nb.predict(model, nb.score(model, rows, ["path", "ord"], carry=["folder"]))
+    cells = metrics.confusion_matrix(predicted, POSITIVE, by=("folder",))
+    return metrics.with_metrics(cells).select(
+        "folder", (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_test"),
+        "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
+    )
+
+
 def train_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on every usable labelled line and save the model; returns its vocabulary."""
     target = _out(spark, model_dir, "model")

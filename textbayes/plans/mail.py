@@ -52,3 +52,8 @@ def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_extraction_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.extraction_profile(tables.mail_files(spark, tables_dir), tables.mail_folders(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of messages that arrived more than once, possibly under two classes."""
+    return M.duplicate_deliveries(mail_rows(spark, tables_dir))
