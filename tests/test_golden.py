@@ -155,3 +155,21 @@ def test_save_and_load_keep_the_tokenizer(frames, scratch):
     a = sorted(r["log_odds"] for r in nb.score(m, test, ["doc_id"]).collect())
     b = sorted(r["log_odds"] for r in nb.score(loaded, test, ["doc_id"]).collect())
     assert a == pytest.approx(b)
+
+
+def test_salted_join_when_the_vocabulary_is_not_broadcast(frames):
+    """With broadcasts disabled the salted shuffle join gives the same scores."""
+    train, test = frames
+    spark = train.sparkSession
+    m = nb.train(train)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = nb.score(m, test, ["doc_id"])
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        got = {r["doc_id"]: r["log_odds"] for r in scored.collect()}
+        assert "_salt" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for doc_id, want in LOG_ODDS["tokens"].items():
+        assert got[doc_id] == pytest.approx(want, abs=1e-6)
