@@ -75,6 +75,11 @@ def subjects_headers_only(raw: Column | str = "raw") -> Column:
     return F.regexp_extract_all(unfolded, F.lit(SUBJECT_LINE), 1)
 
 
+def first_header_subject(raw: Column | str = "raw") -> Column:
+    """The first Subject header of the header block, '' when there is none."""
+    return F.coalesce(F.get(subjects_headers_only(raw), 0), F.lit(""))
+
+
 def extract_subjects(
     mail: DataFrame, headers_only: bool = False, keep: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -68,10 +68,6 @@ class Model:
         return pos.crossJoin(neg) if not self.by else pos.join(neg, list(self.by))
 
 
-def tokens_of(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    return rows.withColumn("tokens", tokenizer.tokens(text))
-
-
 def explode_tokens(
     rows: DataFrame, key: list[str], tokenizer: Tokenizer, keep: list[str] | None = None
 ) -> DataFrame:
@@ -114,7 +110,7 @@ _CLASS_COLUMNS = [("label", "string"), ("n_docs", "bigint"), ("prior", "double")
                   ("n_tokens", "bigint"), ("n_distinct", "bigint")]
 
 
-def _class_table(spark, groups, by, positive, negative, by_fields) -> DataFrame:
+def _class_table(spark, groups, positive, negative, by_fields) -> DataFrame:
     """The class table (one row per group and class) as literal rows.
 
     Its size is two rows per group, so it is built from the collected group
@@ -171,7 +167,7 @@ def train(
                 raise EmptyClassError(
                     f"class '{cls}' has no training token{where}; its likelihoods are undefined"
                 )
-    classes = _class_table(train_rows.sparkSession, groups, by, positive, negative,
+    classes = _class_table(train_rows.sparkSession, groups, positive, negative,
                            [train_rows.schema[b] for b in by])
 
     model = Model(classes, classes, tokenizer, positive, negative, totals, by)
@@ -289,6 +285,15 @@ def predict(model: Model, scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", prediction(model))
 
 
+def score_subjects(model: Model, subjects: DataFrame) -> DataFrame:
+    """(path, subject) -> (path, subject, log_odds, prediction); no actual class."""
+    rows = subjects.select(
+        "path", "subject", F.col("subject").alias("text"), F.lit(None).cast("string").alias("label")
+    )
+    scored = predict(model, score(model, rows, ["path"], carry=["subject"]))
+    return scored.select("path", "subject", "log_odds", "prediction")
+
+
 def explain_tokens(model: Model, rows: DataFrame, key: list[str]) -> DataFrame:
     """Counts and likelihoods of every known token occurrence of every row."""
     tokens = explode_tokens(rows, key, model.tokenizer, keep=list(model.by))

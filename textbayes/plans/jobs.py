@@ -235,16 +235,7 @@ def top_indicative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inbox_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inbox mail with its first header subject, '' when it has none."""
     inbox = MP.mail_rows(spark, tables_dir).filter(F.col("folder") == "inbox")
-    return inbox.select(
-        "path", F.coalesce(F.get(M.subjects_headers_only("raw"), 0), F.lit("")).alias("subject")
-    )
-
-
-def score_subjects(model: nb.Model, subjects: DataFrame) -> DataFrame:
-    """(path, subject) -> (path, subject, log_odds, prediction) with a fixed model."""
-    rows = subjects.select("path", "subject", F.col("subject").alias("text"), F.lit(None).cast("string").alias("label"))
-    scored = nb.score(model, rows, ["path"], carry=["subject"])
-    return nb.predict(model, scored).select("path", "subject", "log_odds", "prediction")
+    return inbox.select("path", M.first_header_subject("raw").alias("subject"))
 
 
 def score_inbox_batch(
@@ -264,7 +255,7 @@ def score_inbox_batch(
         nb.save(_all_lines_model(spark, tables_dir), target)
     model = nb.load(spark, target)
     out = _out(spark, predictions_dir, "inbox-predictions")
-    score_subjects(model, inbox_subjects(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    nb.score_subjects(model, inbox_subjects(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -77,16 +77,10 @@ def score_inbox_stream(
     model = nb.load(spark, model_dir)
     files = _source(spark, source_dir, tables.MAIL_FILES, max_files_per_trigger)
     inbox = M.scan_mail_folders(files, folders).filter(F.col("folder") == "inbox")
-    subjects = inbox.select(
-        "path", F.coalesce(F.get(M.subjects_headers_only("raw"), 0), F.lit("")).alias("subject")
-    )
+    subjects = inbox.select("path", M.first_header_subject("raw").alias("subject"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "path", "subject", F.col("subject").alias("text"), F.lit(None).cast("string").alias("label")
-        )
-        scored = nb.predict(model, nb.score(model, rows, ["path"], carry=["subject"]))
-        scored.select("path", "subject", "log_odds", "prediction").write.mode("overwrite").parquet(
+        nb.score_subjects(model, batch).write.mode("overwrite").parquet(
             f"{output_dir}/batch_id={batch_id}"
         )
 
