@@ -68,6 +68,11 @@ class Model:
         return pos.crossJoin(neg) if not self.by else pos.join(neg, list(self.by))
 
 
+def tokens_column(rows: DataFrame, tokenizer: Tokenizer):
+    """The rows' ``tokens`` column when already computed, else the tokenizer on ``text``."""
+    return F.col("tokens") if "tokens" in rows.columns else tokenizer.tokens("text")
+
+
 def explode_tokens(
     rows: DataFrame, key: list[str], tokenizer: Tokenizer, keep: list[str] | None = None
 ) -> DataFrame:
@@ -92,7 +97,7 @@ def word_class_stats(
     gives the document counts in the null-word group.
     """
     exploded = train_rows.select(
-        *by, "label", F.posexplode_outer(tokenizer.tokens("text")).alias("pos", "word")
+        *by, "label", F.posexplode_outer(tokens_column(train_rows, tokenizer)).alias("pos", "word")
     )
     is_pos = F.col("label") == positive
     is_neg = F.col("label") == negative
@@ -245,7 +250,7 @@ def score(
         *by, "word", F.ln(f"p_{pos}").alias("_lp"), F.ln(f"p_{neg}").alias("_ln")
     )
     occurrences = rows.select(
-        *by, *key, "label", F.posexplode(model.tokenizer.tokens("text")).alias("pos", "word")
+        *by, *key, "label", F.posexplode(tokens_column(rows, model.tokenizer)).alias("pos", "word")
     )
     known = join_vocabulary(model, occurrences, ratios).select(
         *by, *key, "label", "_lp", "_ln",

@@ -108,11 +108,11 @@ def repeated_holdout_by_seed(
 ) -> DataFrame:
     """Train-and-evaluate for every seed at once: one model per seed, same jobs.
 
-    Rows are replicated once per seed (a fixed, small factor) and every
-    aggregation groups by seed too, so the corpus is read and shuffled once
-    rather than once per seed.
+    Rows are tokenized once, then replicated once per seed (a fixed, small
+    factor), and every aggregation groups by seed too, so the corpus is read
+    and shuffled once rather than once per seed.
     """
-    usable = L.usable_rows(spark, tables_dir)
+    usable = L.usable_rows(spark, tables_dir).withColumn("tokens", T.Tokenizer().tokens("text"))
     per_seed = usable.withColumn("seed", F.explode(F.array(*[F.lit(s) for s in seeds])))
     rows = sampling.split_random(per_seed, line_key(), F.col("seed"), sampling.DEFAULT_PCT)
     model = nb.train(rows.filter(F.col("split") == "train"), by=("seed",))
