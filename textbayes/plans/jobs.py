@@ -21,7 +21,7 @@ from textbayes.operators import mail as M
 from textbayes.operators import model as nb
 from textbayes.plans import lines as L
 from textbayes.plans import mail as MP
-from textbayes.session import fresh_folder
+from textbayes.session import cut_lineage, fresh_folder
 from textbayes.sources import files, tables
 
 log = logging.getLogger(__name__)
@@ -147,10 +147,12 @@ def train_evaluate_exact_split(
 ) -> DataFrame:
     """Exact seeded 70% holdout, comma-stripping tokens, distinct-word totals.
 
-    The per-token evidence of every test row is written as Parquet to
-    ``evidence_dir``; the report comes from the same predictions.
+    The per-row predictions are written once; the per-token evidence of every
+    test row is joined to them and written as Parquet to ``evidence_dir``, and
+    the report is counted from the same written predictions.
     """
     model, test, predicted = _exact_holdout(spark, tables_dir)
+    predicted = cut_lineage(predicted, "exact-split-predictions")
     target = _out(spark, evidence_dir, "exact-split-evidence")
     _evidence(model, test, predicted).write.mode("overwrite").parquet(target)
     return metrics.evaluation_report(model, predicted)
