@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,3 +153,115 @@ def test_per_folder_cells_add_up(spark):
     total = jobs.evaluate_on_mail(spark, tables_dir).first()
     for cell in ("tp", "fp", "fn", "tn", "n_test"):
         assert sum(r[cell] for r in folders) == total[cell]
+
+
+# ---------------------------------------------------------------- brute-force Naive Bayes
+
+CLEAN = str.maketrans("", "", "#;\"'!.")
+
+
+def _tokens(text: str):
+    return [t for t in re.split(r"[\x00-\x20]+", text.translate(CLEAN).lower()) if t]
+
+
+def _in_train(key: str, seed: int = 42, pct: int = 70) -> bool:
+    return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) % 100 < pct
+
+
+def _nb_cells(train, test):
+    """train, test: lists of (label, text). Returns (n_train_spam, n_train_ham, tp, fp, fn, tn)."""
+    cnt = {"spam": {}, "ham": {}}
+    docs = {"spam": 0, "ham": 0}
+    for label, text in train:
+        docs[label] += 1
+        for t in _tokens(text):
+            cnt[label][t] = cnt[label].get(t, 0) + 1
+    ts, th = sum(cnt["spam"].values()), sum(cnt["ham"].values())
+    vocab = set(cnt["spam"]) | set(cnt["ham"])
+    n = docs["spam"] + docs["ham"]
+    cells = {"tp": 0, "fp": 0, "fn": 0, "tn": 0}
+    for label, text in test:
+        lo = math.log(docs["spam"] / n) - math.log(docs["ham"] / n)
+        for t in _tokens(text):
+            if t in vocab:
+                lo += math.log((1 + cnt["spam"].get(t, 0)) / (2 * ts + th))
+                lo -= math.log((1 + cnt["ham"].get(t, 0)) / (2 * th + ts))
+        pred = "spam" if round(lo, 9) > 0 else "ham"
+        cells[{("spam", "spam"): "tp", ("ham", "spam"): "fp", ("spam", "ham"): "fn", ("ham", "ham"): "tn"}[(label, pred)]] += 1
+    return docs["spam"], docs["ham"], cells["tp"], cells["fp"], cells["fn"], cells["tn"]
+
+
+def _mail_subjects(tables_dir):
+    out = []
+    for path, _, label, content in _python_mail(tables_dir):
+        if label in ("spam", "ham"):
+            for i, s in enumerate(_all_subjects(content.decode("utf-8", "replace")), 1):
+                out.append((path, i, label, s))
+    return out
+
+
+def _report_tuple(row):
+    return (row["n_train_spam"], row["n_train_ham"], row["tp"], row["fp"], row["fn"], row["tn"])
+
+
+def test_train_evaluate_from_mail_brute_force(spark):
+    tables_dir = _tables("sf0.01")
+    rows = _mail_subjects(tables_dir)
+    train = [(lab, s) for p, o, lab, s in rows if _in_train(f"{p}:{o}")]
+    test = [(lab, s) for p, o, lab, s in rows if not _in_train(f"{p}:{o}")]
+    got = jobs.train_evaluate_from_mail(spark, tables_dir).first()
+    assert _report_tuple(got) == _nb_cells(train, test)
+    assert (got["n_train"], got["n_test"]) == (len(train), len(test))
+
+
+def _usable_lines(tables_dir):
+    out = []
+    for r in pq.read_table(f"{tables_dir}/subject_lines.parquet").to_pylist():
+        line = r["line"]
+        if "," not in line:
+            continue
+        label, rest = line.split(",", 1)
+        if label.lower() not in ("spam", "ham"):
+            continue
+        if len(rest) >= 2 and rest.startswith('"') and rest.endswith('"'):
+            rest = rest[1:-1]
+        out.append((label.lower(), rest))
+    return out
+
+
+def test_evaluate_on_mail_brute_force(spark):
+    tables_dir = _tables("sf0.01")
+    train = _usable_lines(tables_dir)
+    test = [(lab, s) for _, _, lab, s in _mail_subjects(tables_dir)]
+    got = jobs.evaluate_on_mail(spark, tables_dir).first()
+    assert _report_tuple(got) == _nb_cells(train, test)
+
+
+def test_scan_mail_folders_brute_force(spark):
+    tables_dir = _tables("odd")
+    want = sorted((p, f, lab, c.decode("utf-8", "replace")) for p, f, lab, c in _python_mail(tables_dir))
+    got = sorted(
+        (r["path"], r["folder"], r["label"], r["raw"])
+        for r in mail.scan_mail_folders(spark, tables_dir).collect()
+    )
+    assert got == want
+
+
+def test_full_corpus_export(spark, scratch):
+    tables_dir = _tables("sf0.01")
+    want = sorted(
+        ((p.encode(), s.encode()), lab) for p, _, lab, s in _mail_subjects(tables_dir)
+    )
+    got = jobs.prepare_subject_corpus(spark, tables_dir, scratch + "/corpus").orderBy("position").collect()
+    assert [((r["path"].encode(), r["subject"].encode()), r["label"]) for r in got] == want
+    written = sorted(r["value"] for r in spark.read.text(scratch + "/corpus").collect())
+    assert written == sorted(r["line"] for r in got)
+
+
+def test_unseeded_split_changes_and_keeps_all_rows(spark):
+    tables_dir = _tables("sf0.001")
+    a = jobs.train_evaluate_unseeded_split(spark, tables_dir).first()
+    b = jobs.train_evaluate_unseeded_split(spark, tables_dir).first()
+    n = len(_usable_lines(tables_dir))
+    assert a["n_train"] + a["n_test"] == n == b["n_train"] + b["n_test"]
+    assert a["seed"] != b["seed"]
