@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.conftest import data_root
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 from textbayes.plans import jobs, lines
 from textbayes.plans import lines_sql as S
 

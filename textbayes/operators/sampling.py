@@ -103,7 +103,7 @@ def split_exact_by_cutoff(
     in hash order. The cutoff is found from the bucket counts (which bucket
     holds it, and at which place) and a ranking of that one bucket; the split
     is then a per-row comparison with the cutoff, so the corpus is scanned but
-    never shuffled or sorted. Two one-row results come back to the driver.
+    never shuffled or sorted. Two one-row results come back to the Spark driver.
     """
     tagged = rows.withColumn("_key", key).withColumn("_digest", seeded_digest(seed, F.col("_key")))
     bucket = F.substr("_digest", F.lit(1), F.lit(digits))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the labelled-line queries.
 
 Each constant is a standalone query over views named after the tables
-(``subject_lines``, ``documents``, ``labels``). They restate the contracts of
+(``subject_lines``, ``documents``, ``labels``). They restate what
 the queries in ``lines`` and ``jobs`` in plain SQL, so tests can compare both
 engines row for row.
 
