@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB dialect) for the labelled-line queries.
 
 Each constant is a standalone query over views named after the tables
-(``subject_lines``, ``documents``, ``labels``). They restate what
-the queries in ``lines`` and ``jobs`` in plain SQL, so tests can compare both
-engines row for row.
+(``subject_lines``, ``documents``, ``labels``). Each states in plain SQL what
+a query in ``lines`` or ``jobs`` returns, so tests can compare both engines
+row for row.
 
 DuckDB lower-cases ``İ`` to plain ``i`` and never produces a final sigma,
 while Spark follows Unicode full default lower-casing; ``lower_full``
