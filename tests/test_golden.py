@@ -173,3 +173,18 @@ def test_salted_join_when_the_vocabulary_is_not_broadcast(frames):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for doc_id, want in LOG_ODDS["tokens"].items():
         assert got[doc_id] == pytest.approx(want, abs=1e-6)
+
+
+def test_long_texts_do_not_underflow(frames):
+    """A product of hundreds of small likelihoods is far below the smallest
+    double; the log sum stays finite and decides the class."""
+    train, _ = frames
+    m = nb.train(train)
+    long_spam = " ".join(["win"] * 400 + ["prize"] * 400)
+    docs = train.sparkSession.createDataFrame([(1, "spam", long_spam)], SCHEMA)
+    row = nb.predict(m, nb.score(m, docs, ["doc_id"])).first()
+    assert math.isfinite(row["score_spam"]) and row["score_spam"] < -1000
+    assert row["prediction"] == "spam"
+    assert row["log_odds"] == pytest.approx(
+        math.log(2 / 3) + 400 * (math.log(4 / 19) - math.log(1 / 20)) + 400 * (math.log(2 / 19) - math.log(1 / 20))
+    )
