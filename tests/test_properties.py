@@ -116,3 +116,11 @@ def test_cutoff_split_equals_the_ranked_split(spark, sf0001):
         a = sampling.split_exact(usable, line_key(), pct=pct).select("file", "line_no", "split")
         b = sampling.split_exact_by_cutoff(usable, line_key(), pct=pct).select("file", "line_no", "split")
         assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_cutoff_search_refines_large_buckets(spark, sf0001):
+    """Forcing the bucket refinement (one hex digit, tiny rank limit) changes nothing."""
+    usable = L.usable_rows(spark, sf0001)
+    ranked = sampling.split_exact(usable, line_key()).select("file", "line_no", "split")
+    refined = sampling.split_exact_by_cutoff(usable, line_key(), digits=1, rank_limit=3)
+    assert sorted(ranked.collect()) == sorted(refined.select("file", "line_no", "split").collect())

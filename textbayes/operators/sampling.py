@@ -93,32 +93,47 @@ def split_exact(
     ).drop("n_rows")
 
 
+# The cutoff search ranks one bucket of rows once it holds at most this many.
+CUTOFF_RANK_LIMIT = 100_000
+
+
 def split_exact_by_cutoff(
     rows: DataFrame, key: Column, seed: int | Column = DEFAULT_SEED, pct: int = DEFAULT_PCT,
-    digits: int = BUCKET_DIGITS,
+    digits: int = BUCKET_DIGITS, rank_limit: int = CUTOFF_RANK_LIMIT,
 ) -> DataFrame:
     """Add ``split`` exactly as ``split_exact`` does, without ranking every row.
 
     Train rows are those at or below the cutoff row, the floor(n * pct / 100)-th
-    in hash order. The cutoff is found from the bucket counts (which bucket
-    holds it, and at which place) and a ranking of that one bucket; the split
-    is then a per-row comparison with the cutoff, so the corpus is scanned but
-    never shuffled or sorted. Two one-row results come back to the Spark driver.
+    in hash order. The cutoff is found by selection: count rows per bucket of
+    the next ``digits`` hex digits of the digest, keep the bucket that holds
+    the cutoff and repeat inside it until it has at most ``rank_limit`` rows,
+    then rank that bucket alone. Each round is a scan and a small aggregation
+    (at most 16**digits counts); the split is then a per-row comparison with
+    the cutoff, so the corpus is never shuffled or sorted.
     """
     tagged = rows.withColumn("_key", key).withColumn("_digest", seeded_digest(seed, F.col("_key")))
-    bucket = F.substr("_digest", F.lit(1), F.lit(digits))
-    counts = tagged.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, "_bucket", "_n")
-    cutoff = F.floor(F.col("_total") * pct / 100)
-    hit = offsets.filter((F.col("_offset") < cutoff) & (cutoff <= F.col("_offset") + F.col("_n")))
-    found = hit.select("_bucket", (cutoff - F.col("_offset")).alias("_place")).first()
-    if found is None:
-        return rows.withColumn("split", F.lit("test"))
+    prefix, place = "", None
+    while True:
+        inside = tagged.filter(F.startswith("_digest", F.lit(prefix))) if prefix else tagged
+        bucket = F.substr("_digest", F.lit(len(prefix) + 1), F.lit(digits))
+        counts = inside.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+        offsets = _offsets(counts, "_bucket", "_n")
+        # The first round learns n from the bucket counts themselves.
+        target = F.floor(F.col("_total") * pct / 100) if place is None else F.lit(place)
+        hit = offsets.filter(
+            (F.col("_offset") < target) & (target <= F.col("_offset") + F.col("_n"))
+        ).select("_bucket", "_n", (target - F.col("_offset")).alias("_place")).first()
+        if hit is None:
+            return rows.withColumn("split", F.lit("test"))
+        prefix += hit["_bucket"]
+        place = int(hit["_place"])
+        if hit["_n"] <= rank_limit or len(prefix) >= 32:
+            break
     last = (
-        tagged.filter(bucket == found["_bucket"])
+        tagged.filter(F.startswith("_digest", F.lit(prefix)))
         .select("_digest", "_key")
         .orderBy("_digest", "_key")
-        .offset(int(found["_place"]) - 1)
+        .offset(int(place) - 1)
         .first()
     )
     d, k = F.lit(last["_digest"]), F.lit(last["_key"])
