@@ -80,9 +80,15 @@ def score_inbox_stream(
     subjects = inbox.select("path", M.first_header_subject("raw").alias("subject"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        nb.score_subjects(model, batch).write.mode("overwrite").parquet(
-            f"{output_dir}/batch_id={batch_id}"
-        )
+        # Scoring reads the batch twice (tokens and one zero row per message);
+        # keep it for the duration of this batch only.
+        batch.persist()
+        try:
+            nb.score_subjects(model, batch).write.mode("overwrite").parquet(
+                f"{output_dir}/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
 
     return (
         subjects.writeStream.foreachBatch(write_batch)
