@@ -136,7 +136,7 @@ def _class_table(spark, groups, positive, negative, by_fields) -> DataFrame:
         schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in by_fields]
                            + [f"{n} {t}" for n, t in _CLASS_COLUMNS])
         return spark.createDataFrame([], schema)
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 def train(

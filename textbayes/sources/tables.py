@@ -52,4 +52,5 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _table(spark, tables_dir, "labels", LABELS)
+    """Document labels; only ever joined to documents, so read as stored."""
+    return spark.read.schema(LABELS).parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
