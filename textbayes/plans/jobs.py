@@ -248,8 +248,10 @@ def score_inbox_batch(
 ) -> DataFrame:
     """Classify every inbox message by subject with the saved model.
 
-    Trains and saves the model when ``model_dir`` holds none yet, reads it
-    back, and writes the predictions as a Parquet table.
+    Without ``model_dir`` it first trains on every usable labelled line and
+    saves the model to a fresh folder. The model is read back from its saved
+    tables, and the predictions are written as a Parquet table and returned
+    from there.
     """
     target = model_dir
     if target is None:
