@@ -124,3 +124,24 @@ def test_cutoff_search_refines_large_buckets(spark, sf0001):
     ranked = sampling.split_exact(usable, line_key()).select("file", "line_no", "split")
     refined = sampling.split_exact_by_cutoff(usable, line_key(), digits=1, rank_limit=3)
     assert sorted(ranked.collect()) == sorted(refined.select("file", "line_no", "split").collect())
+
+
+def test_lookup_join_salted_and_broadcast_agree(spark):
+    """A hot key (a third of the facts) gives the same rows either way."""
+    from textbayes.operators.joins import lookup_join
+
+    facts = spark.createDataFrame(
+        [(i, "hot" if i % 3 == 0 else f"k{i % 7}") for i in range(300)], "id int, key string"
+    )
+    lookup = spark.createDataFrame([("hot", 1)] + [(f"k{j}", j) for j in range(7)], "key string, v int")
+    broadcast = sorted(tuple(r) for r in lookup_join(facts, lookup, ["key"]).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(facts, lookup, ["key"])
+        assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
+        salted = sorted(tuple(r) for r in joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert salted == broadcast
+    assert len(salted) == 300

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textbayes.operators.joins import lookup_join
+
 # One Subject: line: the prefix at a line start (after an LF), at most one space
 # or tab, then the rest of the line up to the first CR or LF.
 SUBJECT_LINE = r"\nSubject:[ \t]?([^\r\n]*)"
@@ -142,7 +144,9 @@ def duplicate_deliveries(mail: DataFrame) -> DataFrame:
 
     Deliveries are counted per message digest in a partial aggregation, so a
     message delivered very often is still counted inside each task first;
-    repeated digests are joined back to their deliveries, one row each.
+    repeated digests are joined back to their deliveries, one row each, with a
+    size-checked lookup join, so even a digest holding a large share of all
+    mail is not joined in one task.
     """
     tagged = mail.select("path", "folder", "label", message_digest("path").alias("digest"))
     repeated = (
@@ -153,6 +157,6 @@ def duplicate_deliveries(mail: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") > 1)
     )
-    return tagged.join(repeated, "digest").select(
+    return lookup_join(tagged, repeated, ["digest"]).select(
         "digest", "path", "folder", "label", "copies", "n_classes"
     )

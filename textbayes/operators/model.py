@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from textbayes import NEGATIVE, POSITIVE
 from textbayes.functions.text import Tokenizer
+from textbayes.operators.joins import lookup_join
 from textbayes.session import cut_lineage
 
 TIE_DECIMALS = 9
@@ -193,42 +194,15 @@ def train(
     return model
 
 
-# Salts of the shuffle join between token occurrences and a vocabulary too
-# large to broadcast: a word holding a third of all tokens is split this many ways.
-SALT_BUCKETS = 16
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of ``df``'s optimized plan, in bytes."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(spark) -> int:
-    """The session's broadcast-join threshold in bytes (-1 disables broadcasts)."""
-    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-
-
 def join_vocabulary(model: Model, tokens: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     """Inner join of token occurrences with (a projection of) the vocabulary.
 
-    When the vocabulary's estimated size is within the session's broadcast
-    threshold it is broadcast, and tokens never move. Otherwise both sides are
-    shuffled on word plus a salt: each vocabulary row is copied to every salt,
-    and each occurrence takes a salt from a hash of its other columns, so the
-    occurrences of one very frequent word spread over SALT_BUCKETS tasks. The
-    salt is a hash, not a random draw, so recomputed tasks agree.
+    A size-checked lookup join: the vocabulary is broadcast while it is small,
+    and otherwise joined on word plus a hashed salt, so the occurrences of one
+    very frequent word spread over several tasks.
     """
     vocab = model.vocab if vocab is None else vocab
-    on = [*model.by, "word"]
-    limit = broadcast_limit(tokens.sparkSession)
-    if 0 <= estimated_bytes(vocab) <= limit:
-        return tokens.join(F.broadcast(vocab), on, "inner")
-    others = [c for c in tokens.columns if c not in on]
-    salted_tokens = tokens.withColumn(
-        "_salt", F.pmod(F.xxhash64(*others), F.lit(SALT_BUCKETS)).cast("int")
-    )
-    salted_vocab = vocab.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted_tokens.join(salted_vocab, [*on, "_salt"], "inner").drop("_salt")
+    return lookup_join(tokens, vocab, [*model.by, "word"])
 
 
 def lookup_tokens(model: Model, tokens: DataFrame) -> DataFrame:
