@@ -29,12 +29,21 @@ def broadcast_limit(spark) -> int:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: list[str], salts: int = SALT_BUCKETS
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    salts: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Inner join of ``facts`` with a lookup holding one row per ``on`` key."""
+    """Join ``facts`` with a lookup holding one row per ``on`` key.
+
+    ``how`` is 'inner' or 'left' (facts without a match are kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     if 0 <= estimated_bytes(lookup) <= broadcast_limit(facts.sparkSession):
-        return facts.join(F.broadcast(lookup), on, "inner")
+        return facts.join(F.broadcast(lookup), on, how)
     others = [c for c in facts.columns if c not in on]
     salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(salts)).cast("int"))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_facts.join(salted_lookup, [*on, "_salt"], "inner").drop("_salt")
+    return salted_facts.join(salted_lookup, [*on, "_salt"], how).drop("_salt")

@@ -20,10 +20,10 @@ which independent models are trained and applied in the same jobs.
 Plan shape: training is one aggregation by word, partial on the map side, so
 frequent words are combined before the shuffle. Its result, a vocabulary-sized
 table, is checkpointed; the per-class totals are a one-row-per-group table.
-Scoring joins token occurrences to the vocabulary on word (Spark broadcasts
-the vocabulary when its measured size allows, and adaptive execution splits
-hot words otherwise), then sums per row in one aggregation into which every
-test row also feeds a zero, so rows with no known token keep their prior.
+Scoring explodes each row once into its tokens plus a marker entry, joins
+them to the vocabulary on word (broadcast when the vocabulary's measured size
+allows, else a salted shuffle join), and sums per row in one aggregation; the
+marker keeps rows with no known token, which then score their prior.
 """
 
 from __future__ import annotations
@@ -216,26 +216,38 @@ def score(
     key: list[str],
     carry: list[str] | None = None,
 ) -> DataFrame:
-    """Per row: key, label, carried columns, score_<pos>, score_<neg>, log_odds."""
+    """Per row: key, label, carried columns, score_<pos>, score_<neg>, log_odds.
+
+    Each row explodes into its token occurrences plus one marker entry whose
+    word starts with U+0000. Tokens never contain U+0000 (the tokenizer splits
+    there), so the marker never matches the vocabulary: after a left lookup
+    join it contributes nothing but keeps rows without any known token, and it
+    alone carries the ``carry`` columns. The rows are thus read and exploded
+    once, and summed in one aggregation per row.
+    """
     by = list(model.by)
     carry = carry or []
     pos, neg = model.positive, model.negative
     ratios = model.vocab.select(
         *by, "word", F.ln(f"p_{pos}").alias("_lp"), F.ln(f"p_{neg}").alias("_ln")
     )
-    occurrences = rows.select(
-        *by, *key, "label", F.posexplode(tokens_column(rows, model.tokenizer)).alias("pos", "word")
-    )
-    known = join_vocabulary(model, occurrences, ratios).select(
-        *by, *key, "label", "_lp", "_ln",
-        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in carry],
+    carry_types = {c: rows.schema[c].dataType for c in carry}
+    token_entries = F.transform(
+        tokens_column(rows, model.tokenizer),
+        lambda t: F.struct(t.alias("word"), *[F.lit(None).cast(carry_types[c]).alias(c) for c in carry]),
     )
-    zeros = rows.select(
-        *by, *key, "label", F.lit(0.0).alias("_lp"), F.lit(0.0).alias("_ln"), *carry
+    marker_word = F.concat(
+        F.lit("\u0000"), F.concat_ws("\u0000", *[F.col(k).cast("string") for k in key])
     )
-    sums = known.unionByName(zeros).groupBy(*by, *key, "label").agg(
-        F.sum("_lp").alias("_sum_pos"),
-        F.sum("_ln").alias("_sum_neg"),
+    marker = F.struct(marker_word.alias("word"), *[F.col(c).alias(c) for c in carry])
+    entries = F.concat(token_entries, F.array(marker))
+    occurrences = rows.select(
+        *by, *key, "label", F.posexplode(entries).alias("pos", "_entry")
+    ).select(*by, *key, "label", "pos", "_entry.*")
+    looked_up = lookup_join(occurrences, ratios, [*by, "word"], how="left")
+    sums = looked_up.groupBy(*by, *key, "label").agg(
+        F.coalesce(F.sum("_lp"), F.lit(0.0)).alias("_sum_pos"),
+        F.coalesce(F.sum("_ln"), F.lit(0.0)).alias("_sum_neg"),
         *[F.max(c).alias(c) for c in carry],
     )
     priors = model.wide_classes.select(
