@@ -145,3 +145,17 @@ def test_lookup_join_salted_and_broadcast_agree(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert salted == broadcast
     assert len(salted) == 300
+
+
+def test_set_aside_lines_are_counted_during_training(spark, sf0001):
+    from textbayes.operators import corpus
+    from textbayes.operators import model as nb
+    from textbayes.plans import jobs
+
+    raw, observation = jobs.observe_set_aside(L.lines(spark, sf0001))
+    usable = sampling.split_random(corpus.filter_known_labels(raw), line_key())
+    nb.train(usable.filter(F.col("split") == "train"))
+    got = observation.get
+    want = {r["reason"]: r["count"] for r in
+            jobs.quarantine_labelled_lines(spark, sf0001).groupBy("reason").count().collect()}
+    assert {k: v for k, v in got.items() if v} == want

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes import NEGATIVE, POSITIVE
@@ -34,15 +34,23 @@ def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir or fresh_folder(spark, purpose)
 
 
-def set_aside_counts(
+def observe_set_aside(
     lines: DataFrame, positive: str = POSITIVE, negative: str = NEGATIVE
-) -> dict[str, int]:
-    """Lines that cannot be used, counted by reason (at most three groups)."""
-    reasons = lines.select(corpus.quarantine_reason("line", positive, negative).alias("reason"))
-    rows = reasons.filter(F.col("reason").isNotNull()).groupBy("reason").count().collect()
-    found = {r["reason"]: r["count"] for r in rows}
-    log.info("set aside labelled lines: %s", found)
-    return found
+) -> tuple[DataFrame, Observation]:
+    """Count unusable lines by reason as a side effect of the next action.
+
+    The counts ride along with the first job that reads ``lines`` (training),
+    so setting lines aside costs no extra pass over the data.
+    """
+    observation = Observation("set_aside")
+    reason = corpus.quarantine_reason("line", positive, negative)
+    observed = lines.observe(
+        observation,
+        F.count_if(reason == "empty").alias("empty"),
+        F.count_if(reason == "no_comma").alias("no_comma"),
+        F.count_if(reason == "unknown_label").alias("unknown_label"),
+    )
+    return observed, observation
 
 
 # ---------------------------------------------------------------- train and evaluate on labelled lines
@@ -63,12 +71,12 @@ def train_evaluate(
     With ``strict`` a test row is scored only when its raw line has exactly
     two comma-separated fields; training rows are unchanged.
     """
-    raw = L.lines(spark, tables_dir)
-    set_aside_counts(raw, positive, negative)
+    raw, set_aside = observe_set_aside(L.lines(spark, tables_dir), positive, negative)
     keep = ("line",) if strict else ()
     usable = corpus.filter_known_labels(raw, positive, negative, keep)
     rows = sampling.split_random(usable, line_key(), seed, pct)
     model = nb.train(rows.filter(F.col("split") == "train"), tokenizer, positive, negative, totals)
+    log.info("set aside labelled lines: %s", set_aside.get)
     test = rows.filter(F.col("split") == "test")
     if strict:
         test = test.filter(T.well_formed("line"))
