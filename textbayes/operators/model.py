@@ -19,8 +19,9 @@ which independent models are trained and applied in the same jobs.
 
 Plan shape: training is one aggregation by word, partial on the map side, so
 frequent words are combined before the shuffle. Its result, a vocabulary-sized
-table, is checkpointed; the per-class totals are a one-row-per-group table.
-Scoring explodes each row once into its tokens plus a marker entry, joins
+table, is written once; for a single model the per-class totals are observed
+during that same write, and they form a small literal table (two rows per
+group). Scoring explodes each row once into its tokens plus a marker entry, joins
 them to the vocabulary on word (broadcast when the vocabulary's measured size
 allows, else a salted shuffle join), and sums per row in one aggregation; the
 marker keeps rows with no known token, which then score their prior.
@@ -30,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textbayes import NEGATIVE, POSITIVE
@@ -156,16 +157,23 @@ def train(
     if totals not in ("tokens", "distinct"):
         raise ValueError("totals must be 'tokens' or 'distinct'")
     by = tuple(by)
-    stats = cut_lineage(word_class_stats(train_rows, tokenizer, positive, negative, by))
-    per_group = stats.groupBy(*by).agg(
+    total_columns = [
         F.coalesce(F.sum("docs_pos"), F.lit(0)).cast("bigint").alias("n_docs_pos"),
         F.coalesce(F.sum("docs_neg"), F.lit(0)).cast("bigint").alias("n_docs_neg"),
         F.coalesce(F.sum("cnt_pos"), F.lit(0)).cast("bigint").alias("n_tokens_pos"),
         F.coalesce(F.sum("cnt_neg"), F.lit(0)).cast("bigint").alias("n_tokens_neg"),
         F.count_if(F.col("cnt_pos") > 0).alias("n_distinct_pos"),
         F.count_if(F.col("cnt_neg") > 0).alias("n_distinct_neg"),
-    )
-    groups = per_group.collect()
+    ]
+    stats = word_class_stats(train_rows, tokenizer, positive, negative, by)
+    if by:
+        stats = cut_lineage(stats, "word-class-stats")
+        groups = stats.groupBy(*by).agg(*total_columns).collect()
+    else:
+        # One model: its totals are observed while the counts are written.
+        observation = Observation("class_totals")
+        stats = cut_lineage(stats.observe(observation, *total_columns), "word-class-stats")
+        groups = [observation.get]
     for g in groups:
         for cls, side in ((positive, "pos"), (negative, "neg")):
             if g[f"n_tokens_{side}"] == 0:
