@@ -279,7 +279,8 @@ def prepare_subject_corpus(
     """Mail folders to one sorted, headerless ``label,"subject"`` CSV of spam and ham.
 
     The ranked subjects are materialized once; the CSV lines are written in
-    position order and the written line count is checked against them.
+    position order, the number of rows written is observed during the write,
+    and the lines read back must match it.
     """
     mail = MP.mail_rows(spark, tables_dir).filter(F.col("label").isin(POSITIVE, NEGATIVE))
     subjects = M.extract_subjects(mail, headers_only)
@@ -288,9 +289,12 @@ def prepare_subject_corpus(
         "position", "path", "label", "subject", T.labelled_line("label", "subject").alias("line")
     )
     target = _out(spark, out_dir, "subject-corpus")
-    files.write_lines(result.orderBy("position"), target)
+    observation = Observation("corpus_lines")
+    files.write_lines(
+        result.orderBy("position").observe(observation, F.count(F.lit(1)).alias("rows")), target
+    )
     written = files.read_lines(spark, target).count()
-    expected = result.count()
+    expected = observation.get["rows"]
     if written != expected:
         raise RuntimeError(f"wrote {written} corpus lines to {target}, expected {expected}")
     return result
