@@ -23,11 +23,24 @@ def test_word_counts_prune_the_scan(spark, sf0001):
 
 
 def test_exact_split_windows_are_partitioned(spark, sf0001):
-    """The only unpartitioned window runs over bucket counts, not corpus rows."""
-    df = lines.split_exact(spark, sf0001)
-    plan = plan_of(df)
-    assert "Window [row_number()" in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    """Row numbers run per digest bucket; the only unpartitioned window runs
+    over the bucket counts (at most 65,536 rows), not over corpus rows."""
+    plan = plan_of(lines.split_exact(spark, sf0001))
+    row_number_windows = [ln for ln in plan.splitlines() if "Window [row_number()" in ln]
+    assert row_number_windows
+    assert all("[_bucket#" in ln for ln in row_number_windows)
+    assert "BroadcastExchange" in plan
+
+
+def test_exact_holdout_does_not_shuffle_the_corpus_for_its_split(spark, sf0001):
+    """The cutoff split is a per-row comparison: no window in the training input."""
+    from textbayes.functions.hashing import line_key
+    from textbayes.operators import sampling
+
+    usable = lines.usable_rows(spark, sf0001)
+    split = sampling.split_exact_by_cutoff(usable, line_key())
+    plan = plan_of(split)
+    assert "Window" not in plan and "Sort " not in plan
 
 
 def test_mail_folder_map_is_broadcast(spark, sf0001):
