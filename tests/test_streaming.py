@@ -87,3 +87,49 @@ def test_mail_ingest_is_exactly_once(spark, scratch):
         ("spam_2/00001.aa", 1, "one"), ("spam_2/00001.aa", 2, "two"), ("spam_2/00002.bb", 1, "late")
     ]
     assert spark.read.parquet(out).filter(F.col("label") != "spam").count() == 0
+
+
+def _forget_last_commit(ckpt: str) -> None:
+    """Make the checkpoint look as if the job died after writing its last
+    batch's output but before recording that the batch was done."""
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batch_does_not_double_count(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _drop(landing, "a.parquet", [("f", 1, 'spam,"Win win"')])
+    _run(stream.word_count_stream(spark, landing, out, ckpt))
+    _drop(landing, "b.parquet", [("f", 2, 'ham,"win lunch"')])
+    _run(stream.word_count_stream(spark, landing, out, ckpt))
+    _forget_last_commit(ckpt)
+    _run(stream.word_count_stream(spark, landing, out, ckpt))
+    got = {r["word"]: r["cnt"] for r in stream.latest_counts(spark, out, ["word"], "word string, cnt bigint").collect()}
+    assert got == {"win": 3, "lunch": 1}
+
+
+def test_replayed_ingest_batch_adds_no_rows(spark, scratch):
+    import datetime as dt
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    folders = spark.createDataFrame([("spam_2", "spam", "x")], "folder string, label string, description string")
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up message for the test.
+    table = pa.Table.from_pylist(
+        [{"path": "spam_2/00001.aa", "modification_time": t0, "length": 12, "content": b"Subject: one"}],
+        schema=MAIL,
+    )
+    pq.write_table(table, os.path.join(landing, "a.parquet"))
+    stream.ingest_mail_stream(spark, landing, folders, out, ckpt).awaitTermination()
+    _forget_last_commit(ckpt)
+    stream.ingest_mail_stream(spark, landing, folders, out, ckpt).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(out).select("path", "ord", "subject").collect()] == [
+        ("spam_2/00001.aa", 1, "one")
+    ]
