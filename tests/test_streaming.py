@@ -133,3 +133,23 @@ def test_replayed_ingest_batch_adds_no_rows(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(out).select("path", "ord", "subject").collect()] == [
         ("spam_2/00001.aa", 1, "one")
     ]
+
+
+def test_compacted_counts_equal_the_full_history(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ckpt, snaps = (os.path.join(scratch, x) for x in ("out", "ckpt", "snapshots"))
+    schema = "word string, cnt bigint"
+    _drop(landing, "a.parquet", [("f", 1, 'spam,"win win"')])
+    _run(stream.word_count_stream(spark, landing, out, ckpt))
+    assert stream.compact_counts(spark, out, snaps, ["word"], schema) == 0
+    _drop(landing, "b.parquet", [("f", 2, 'ham,"win lunch"')])
+    _run(stream.word_count_stream(spark, landing, out, ckpt))
+    full = sorted(tuple(r) for r in stream.latest_counts(spark, out, ["word"], schema).collect())
+    with_snapshot = stream.latest_counts(spark, out, ["word"], schema, snaps)
+    assert sorted(tuple(r) for r in with_snapshot.collect()) == full == [("lunch", 1), ("win", 3)]
+    assert stream.compact_counts(spark, out, snaps, ["word"], schema) == 1
+    again = stream.latest_counts(spark, out, ["word"], schema, snaps)
+    assert sorted(tuple(r) for r in again.collect()) == full
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id#" in plan

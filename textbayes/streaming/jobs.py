@@ -12,7 +12,9 @@ folder, so a stopped job resumes where it left off:
   output and never duplicates it.
 - ``word_count_stream`` and ``class_word_count_stream`` keep running counts
   in the checkpointed state store and write each batch's updated counts under
-  its batch id; the latest row per word is the current count.
+  its batch id; the latest row per word is the current count, and
+  ``compact_counts`` folds the batches so far into a snapshot so reads stay
+  short as the stream runs.
 
 Files are picked up whatever their rows' ``modification_time``, so late mail
 is never dropped and no watermark is needed: nothing here waits for time.
@@ -142,12 +144,70 @@ def class_word_count_stream(
     return _running_counts(counted, output_dir, checkpoint_dir)
 
 
-def latest_counts(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Current counts: for each key, the row written by the latest batch."""
+def _snapshots(spark: SparkSession, snapshot_dir: str | None) -> int | None:
+    """Batch id covered by the newest snapshot in ``snapshot_dir``, if any."""
+    if snapshot_dir is None:
+        return None
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snapshot_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("upto=") and fs.exists(
+        jvm.org.apache.hadoop.fs.Path(f"{snapshot_dir}/{n}/_SUCCESS"))]
+    return max(ids) if ids else None
+
+
+def latest_counts(
+    spark: SparkSession,
+    output_dir: str,
+    keys: list[str],
+    schema: str,
+    snapshot_dir: str | None = None,
+) -> DataFrame:
+    """Current counts: for each key, the row written by the latest batch.
+
+    With a snapshot (see ``compact_counts``) only batches after it are read;
+    older batch folders are skipped by partition pruning.
+    """
     written = spark.read.schema(f"{schema}, batch_id bigint").parquet(output_dir)
+    upto = _snapshots(spark, snapshot_dir)
+    if upto is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{snapshot_dir}/upto={upto}")
+        written = written.filter(F.col("batch_id") > upto).unionByName(
+            snapshot.withColumn("batch_id", F.lit(upto).cast("bigint"))
+        )
     return written.groupBy(*keys).agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
+def compact_counts(
+    spark: SparkSession, output_dir: str, snapshot_dir: str, keys: list[str], schema: str
+) -> int:
+    """Write the current counts as a snapshot covering every batch so far.
+
+    The snapshot goes to ``snapshot_dir/upto=<last batch id>``; later reads
+    combine it with newer batches only. Nothing is deleted. Returns the batch
+    id the snapshot covers.
+    """
+    upto = (
+        spark.read.schema(f"{schema}, batch_id bigint").parquet(output_dir)
+        .agg(F.max("batch_id")).first()[0]
+    )
+    upto_batch = spark.read.schema(f"{schema}, batch_id bigint").parquet(output_dir).filter(
+        F.col("batch_id") <= upto
+    )
+    previous = _snapshots(spark, snapshot_dir)
+    if previous is not None:
+        upto_batch = upto_batch.filter(F.col("batch_id") > previous).unionByName(
+            spark.read.schema(schema).parquet(f"{snapshot_dir}/upto={previous}")
+            .withColumn("batch_id", F.lit(previous).cast("bigint"))
+        )
+    snapshot = upto_batch.groupBy(*keys).agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    snapshot.write.mode("overwrite").parquet(f"{snapshot_dir}/upto={upto}")
+    return int(upto)
+
+
 def read_batches(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
     """All rows written batch by batch, without the batch id."""
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(output_dir).drop("batch_id")
