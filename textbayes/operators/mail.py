@@ -36,18 +36,21 @@ def decoded(content: Column | str = "content") -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def scan_mail_folders(files: DataFrame, folders: DataFrame) -> DataFrame:
+def scan_mail_folders(files: DataFrame, folders: DataFrame, decode: bool = True) -> DataFrame:
     """Mail rows tagged with their folder's class (null for unknown folders).
 
     The folder table has one row per known folder and does not grow with
-    the mail, so it is broadcast.
+    the mail, so it is broadcast. With ``decode`` the rows carry ``raw``, the
+    whole decoded text; without it they keep the undecoded ``content`` for
+    readers that need only the header block.
     """
     mail = files.filter(is_mail_file("path")).select(
         "path", folder_of("path").alias("folder"), "modification_time", "content"
     )
     classes = F.broadcast(folders.select("folder", "label"))
+    body = decoded("content").alias("raw") if decode else F.col("content")
     return mail.join(classes, "folder", "left").select(
-        "path", "folder", "label", "modification_time", decoded("content").alias("raw")
+        "path", "folder", "label", "modification_time", body
     )
 
 
@@ -65,16 +68,58 @@ def header_block(raw: Column | str = "raw") -> Column:
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
     framed = F.concat(F.lit("\n"), raw, F.lit("\n"))
+    cut = _first_blank_line(framed)
+    return F.when(cut > 0, F.substr(framed, F.lit(1), cut - 1)).otherwise(framed)
+
+
+def _first_blank_line(framed: Column) -> Column:
+    """1-based position of the first LF LF or LF CR LF in ``framed``, else 0."""
     lf_lf = F.instr(framed, "\n\n")
     lf_cr_lf = F.instr(framed, "\n\r\n")
-    cut = F.when(lf_lf == 0, lf_cr_lf).when(lf_cr_lf == 0, lf_lf).otherwise(F.least(lf_lf, lf_cr_lf))
-    return F.when(cut > 0, F.substr(framed, F.lit(1), cut - 1)).otherwise(framed)
+    return F.when(lf_lf == 0, lf_cr_lf).when(lf_cr_lf == 0, lf_lf).otherwise(F.least(lf_lf, lf_cr_lf))
+
+
+# Bytes of a mail file decoded to look for the end of its header block.
+HEADER_PREFIX_BYTES = 65536
+
+
+def header_block_of_content(
+    content: Column | str = "content", prefix_bytes: int = HEADER_PREFIX_BYTES
+) -> Column:
+    """The header block of undecoded mail, decoding only a prefix when it can.
+
+    Decoding a prefix of the bytes gives a prefix of the full decoding, apart
+    from a cut sequence at its very end; line breaks are ASCII, so a blank
+    line found in the decoded prefix is the file's first blank line. Files no
+    longer than the prefix, or whose header does not end inside it, are
+    decoded whole. Attachments after the header are never decoded otherwise.
+    """
+    content = F.col(content) if isinstance(content, str) else content
+    whole = header_block(decoded(content))
+    framed = F.concat(F.lit("\n"), decoded(F.substring(content, 1, prefix_bytes)))
+    cut = _first_blank_line(framed)
+    return (
+        F.when(F.length(content) <= prefix_bytes, whole)
+        .when(cut > 0, F.substr(framed, F.lit(1), cut - 1))
+        .otherwise(whole)
+    )
+
+
+def _subjects_of_header(header: Column) -> Column:
+    unfolded = F.regexp_replace(header, FOLDED_BREAK, "")
+    return F.regexp_extract_all(unfolded, F.lit(SUBJECT_LINE), 1)
 
 
 def subjects_headers_only(raw: Column | str = "raw") -> Column:
     """Subject headers of the header block, folded lines joined."""
-    unfolded = F.regexp_replace(header_block(raw), FOLDED_BREAK, "")
-    return F.regexp_extract_all(unfolded, F.lit(SUBJECT_LINE), 1)
+    return _subjects_of_header(header_block(raw))
+
+
+def subjects_headers_only_of_content(
+    content: Column | str = "content", prefix_bytes: int = HEADER_PREFIX_BYTES
+) -> Column:
+    """``subjects_headers_only`` of undecoded mail, decoding only its header."""
+    return _subjects_of_header(header_block_of_content(content, prefix_bytes))
 
 
 def first_header_subject(raw: Column | str = "raw") -> Column:
@@ -82,14 +127,25 @@ def first_header_subject(raw: Column | str = "raw") -> Column:
     return F.coalesce(F.get(subjects_headers_only(raw), 0), F.lit(""))
 
 
+def first_header_subject_of_content(content: Column | str = "content") -> Column:
+    """``first_header_subject`` of undecoded mail, decoding only its header."""
+    return F.coalesce(F.get(subjects_headers_only_of_content(content), 0), F.lit(""))
+
+
 def extract_subjects(
     mail: DataFrame, headers_only: bool = False, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per subject line: (path, label, ord, subject); ord is 1-based.
 
-    ``keep`` names further mail columns to carry along.
+    ``keep`` names further mail columns to carry along. Header-only
+    extraction from undecoded ``content`` decodes only the header block.
     """
-    subjects = subjects_headers_only("raw") if headers_only else subjects_all_lines("raw")
+    if headers_only and "content" in mail.columns:
+        subjects = subjects_headers_only_of_content("content")
+    elif headers_only:
+        subjects = subjects_headers_only("raw")
+    else:
+        subjects = subjects_all_lines("raw")
     return mail.select(
         "path", "label", *keep, F.posexplode(subjects).alias("pos", "subject")
     ).select("path", "label", (F.col("pos") + 1).alias("ord"), "subject", *keep)

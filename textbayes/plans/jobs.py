@@ -244,8 +244,8 @@ def top_indicative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inbox_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inbox mail with its first header subject, '' when it has none."""
-    inbox = MP.mail_rows(spark, tables_dir).filter(F.col("folder") == "inbox")
-    return inbox.select("path", M.first_header_subject("raw").alias("subject"))
+    inbox = MP.mail_rows(spark, tables_dir, decode=False).filter(F.col("folder") == "inbox")
+    return inbox.select("path", M.first_header_subject_of_content("content").alias("subject"))
 
 
 def score_inbox_batch(
@@ -282,7 +282,9 @@ def prepare_subject_corpus(
     position order, the number of rows written is observed during the write,
     and the lines read back must match it.
     """
-    mail = MP.mail_rows(spark, tables_dir).filter(F.col("label").isin(POSITIVE, NEGATIVE))
+    # Header-only extraction reads undecoded content and decodes only headers.
+    mail = MP.mail_rows(spark, tables_dir, decode=not headers_only)
+    mail = mail.filter(F.col("label").isin(POSITIVE, NEGATIVE))
     subjects = M.extract_subjects(mail, headers_only)
     ranked = sampling.sorted_rank(subjects, ["path", "subject", "ord"])
     result = ranked.select(

@@ -15,8 +15,11 @@ from textbayes.plans import lines as L
 from textbayes.sources import tables
 
 
-def mail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.scan_mail_folders(tables.mail_files(spark, tables_dir), tables.mail_folders(spark, tables_dir))
+def mail_rows(spark: SparkSession, tables_dir: str, decode: bool = True) -> DataFrame:
+    """Mail rows with folder and class; decoded ``raw`` text unless ``decode`` is off."""
+    return M.scan_mail_folders(
+        tables.mail_files(spark, tables_dir), tables.mail_folders(spark, tables_dir), decode
+    )
 
 
 def scan_mail_folders(spark: SparkSession, tables_dir: str) -> DataFrame:

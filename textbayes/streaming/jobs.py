@@ -78,8 +78,8 @@ def score_inbox_stream(
     """
     model = nb.load(spark, model_dir)
     files = _source(spark, source_dir, tables.MAIL_FILES, max_files_per_trigger)
-    inbox = M.scan_mail_folders(files, folders).filter(F.col("folder") == "inbox")
-    subjects = inbox.select("path", M.first_header_subject("raw").alias("subject"))
+    inbox = M.scan_mail_folders(files, folders, decode=False).filter(F.col("folder") == "inbox")
+    subjects = inbox.select("path", M.first_header_subject_of_content("content").alias("subject"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Scoring reads the batch twice (tokens and one zero row per message);
