@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.duckdb_compare import assert_same
-from textbayes.plans import jobs, lines
+from textbayes.plans import jobs, lines, mail, mail_sql
 from textbayes.plans import lines_sql as S
 
 CASES = {
@@ -64,6 +64,7 @@ CASES = {
     "train_model": (jobs.train_model, S.TRAIN_MODEL),
     "top_indicative_words": (jobs.top_indicative_words, S.TOP_INDICATIVE_WORDS),
     "document_word_counts": (jobs.document_word_counts, S.DOCUMENT_WORD_COUNTS),
+    "duplicate_deliveries": (mail.duplicate_deliveries, mail_sql.DUPLICATE_DELIVERIES),
 }
 
 # The smallest scale and the table copy with nulls and odd values.
