@@ -9,7 +9,6 @@ temporary folder instead.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
