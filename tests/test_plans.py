@@ -51,3 +51,13 @@ def test_mail_folder_map_is_broadcast(spark, sf0001):
 def test_flagship_has_no_python(spark, sf0001):
     plan = plan_of(jobs.train_evaluate_documents(spark, sf0001))
     assert "EvalPython" not in plan
+
+
+def test_only_small_scans_are_spread(spark, sf0001, monkeypatch):
+    from textbayes.sources import tables
+
+    small = tables.documents(spark, sf0001)
+    assert "RoundRobinPartitioning" in plan_of(small)
+    monkeypatch.setattr(tables, "SPREAD_LIMIT_BYTES", 0)
+    large = tables.documents(spark, sf0001)
+    assert "Exchange" not in plan_of(large)
