@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Characters the classifier deletes before tokenizing: # ; " ' ! and the dot.
 CLEAN_CHARS = "#;\"'!."
-# The same list with the comma, as the per-token cleaning of the local job uses.
+# The same list with the comma, as per-token cleaning and the exact-holdout tokenizer use.
 CLEAN_CHARS_WITH_COMMA = "," + CLEAN_CHARS
 
 # A token is blank when it holds only characters U+0000 to U+0020.
@@ -30,6 +30,7 @@ def _col(c: Column | str) -> Column:
 
 
 def empty_string_array() -> Column:
+    """An empty array<string> literal."""
     return F.array().cast("array<string>")
 
 
@@ -61,6 +62,7 @@ def unquote(rest: Column | str) -> Column:
 
 
 def line_text(line: Column | str) -> Column:
+    """The text of a labelled line: after the first comma, outer quotes removed."""
     return unquote(line_rest(line))
 
 
@@ -88,6 +90,7 @@ def clean_text(c: Column | str, chars: str = CLEAN_CHARS) -> Column:
 
 
 def non_blank(tokens: Column) -> Column:
+    """Tokens that hold at least one character above U+0020."""
     return F.filter(tokens, lambda t: t.rlike(NON_BLANK))
 
 
@@ -100,6 +103,7 @@ def tokenize_spaces(text: Column | str) -> Column:
 
 
 def drop_blank_tokens(tokens: Column | str) -> Column:
+    """Drop tokens made only of characters U+0000 to U+0020; keep the rest as they are."""
     return non_blank(_col(tokens))
 
 
@@ -129,10 +133,12 @@ def tokenize_fields(line: Column | str) -> Column:
 
 
 def fields_label(fields: Column | str) -> Column:
+    """The first count-job field, the label."""
     return F.get(_col(fields), 0)
 
 
 def fields_words(fields: Column | str) -> Column:
+    """Count-job fields after the first, empty ones included."""
     fields = _col(fields)
     return F.slice(fields, 2, F.size(fields) - 1)
 

@@ -29,6 +29,7 @@ def parse_labelled_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 
 def class_of(label: str = "label"):
+    """A label's class: the label lower-cased."""
     return F.lower(F.col(label))
 
 
@@ -49,6 +50,7 @@ def filter_known_labels(
 def filter_class(
     lines: DataFrame, cls: str, positive: str = POSITIVE, negative: str = NEGATIVE
 ) -> DataFrame:
+    """Usable rows of one class: (file, line_no, text)."""
     usable = filter_known_labels(lines, positive, negative)
     return usable.filter(F.col("label") == cls).select(*KEY, "text")
 
@@ -62,10 +64,12 @@ def strip_label(lines: DataFrame) -> DataFrame:
 
 
 def flag_well_formed(lines: DataFrame) -> DataFrame:
+    """Every line with a flag for exactly two comma-separated fields."""
     return lines.select(*KEY, T.well_formed("line").alias("well_formed"))
 
 
 def encode_label(usable: DataFrame, positive: str = POSITIVE) -> DataFrame:
+    """Usable rows with a boolean that is true for the positive class."""
     return usable.select(*KEY, (F.col("label") == positive).alias("is_spam"))
 
 
@@ -82,6 +86,7 @@ def quarantine_reason(
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
+    """Every line with the cleaning characters deleted and lower-cased."""
     return lines.select(*KEY, T.clean_text("line").alias("cleaned"))
 
 

@@ -44,6 +44,7 @@ def class_word_counts(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def class_doc_counts(rows: DataFrame, positive: str, negative: str) -> DataFrame:
+    """Rows per class; both classes appear, 0 when empty."""
     agg = rows.agg(
         F.count_if(F.col("label") == positive).alias("_pos"),
         F.count_if(F.col("label") == negative).alias("_neg"),
@@ -87,6 +88,7 @@ def class_token_totals(
 def class_vocab_sizes(
     rows: DataFrame, tokenizer: Tokenizer, positive: str, negative: str
 ) -> DataFrame:
+    """Distinct words per class; both classes appear, 0 when empty."""
     merged = merge_class_counts(rows, tokenizer, positive, negative)
     agg = merged.agg(
         F.count_if(F.col(f"cnt_{positive}") > 0).alias("_pos"),

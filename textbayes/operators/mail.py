@@ -26,6 +26,7 @@ def is_mail_file(path: Column | str = "path") -> Column:
 
 
 def folder_of(path: Column | str = "path") -> Column:
+    """The folder of a mail path: the text before the first '/'."""
     path = F.col(path) if isinstance(path, str) else path
     return F.substring_index(path, "/", 1)
 
@@ -154,6 +155,7 @@ def extract_subjects(
 def labelled_subjects(
     mail: DataFrame, headers_only: bool = False, classes: tuple[str, ...] = ("spam", "ham")
 ) -> DataFrame:
+    """Subjects of mail whose folder class is one of ``classes``."""
     return extract_subjects(mail.filter(F.col("label").isin(*classes)), headers_only)
 
 

@@ -27,10 +27,12 @@ def confusion_matrix(
 
 
 def ratio(num, den):
+    """num / den as a double; null when den is 0."""
     return F.try_divide(num.cast("double"), F.nullif(den, F.lit(0)).cast("double"))
 
 
 def with_metrics(cells: DataFrame) -> DataFrame:
+    """The cells with accuracy, precision and recall added."""
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     return cells.select(
         "*",

@@ -281,6 +281,7 @@ def prediction(model: Model, log_odds: str = "log_odds"):
 
 
 def predict(model: Model, scored: DataFrame) -> DataFrame:
+    """Scored rows with their ``prediction``."""
     return scored.withColumn("prediction", prediction(model))
 
 

@@ -85,18 +85,22 @@ def train_evaluate(
 
 
 def train_evaluate_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded 70/30 split, token totals, one-row report."""
     return train_evaluate(spark, tables_dir)
 
 
 def train_evaluate_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the random-split job, scoring only well-formed test lines."""
     return train_evaluate(spark, tables_dir, strict=True)
 
 
 def train_evaluate_distinct_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the random-split job, with distinct-word class totals."""
     return train_evaluate(spark, tables_dir, totals="distinct")
 
 
 def train_evaluate_custom_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the random-split job on the 'pos' and 'neg' review lines."""
     return train_evaluate(spark, tables_dir, positive="pos", negative="neg")
 
 
@@ -146,6 +150,7 @@ def _evidence(model: nb.Model, test: DataFrame, predicted: DataFrame) -> DataFra
 
 
 def exact_split_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known token occurrences of exact-holdout test rows with their row's log-odds."""
     model, test, predicted = _exact_holdout(spark, tables_dir)
     return _evidence(model, test, predicted)
 
@@ -189,6 +194,7 @@ def train_evaluate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts over the whole shared document collection."""
     docs = tables.documents(spark, tables_dir).filter(F.col("text").isNotNull())
     return counts.word_counts(docs.select(T.document_words("text").alias("words")))
 
@@ -239,6 +245,7 @@ def train_model(spark: SparkSession, tables_dir: str, model_dir: str | None = No
 
 
 def top_indicative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 words pointing most to each class in the model of all labelled lines."""
     return nb.top_indicative_words(_all_lines_model(spark, tables_dir), 20)
 
 
@@ -303,6 +310,7 @@ def prepare_subject_corpus(
 
 
 def prepare_subject_corpus_headers_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus job with subjects from the header block only, folded lines joined."""
     return prepare_subject_corpus(spark, tables_dir, headers_only=True)
 
 

@@ -25,12 +25,14 @@ PCT = sampling.DEFAULT_PCT
 # ---------------------------------------------------------------- building blocks
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled-line table."""
     return tables.subject_lines(spark, tables_dir)
 
 
 def usable_rows(
     spark: SparkSession, tables_dir: str, positive: str = POSITIVE, negative: str = NEGATIVE
 ) -> DataFrame:
+    """Lines whose lower-cased label is one of the two classes, with text parsed."""
     return corpus.filter_known_labels(lines(spark, tables_dir), positive, negative)
 
 
@@ -42,22 +44,27 @@ def split_rows(
     positive: str = POSITIVE,
     negative: str = NEGATIVE,
 ) -> DataFrame:
+    """Usable rows with their seeded random split."""
     return sampling.split_random(usable_rows(spark, tables_dir, positive, negative), line_key(), seed, pct)
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable rows of the training split."""
     return split_rows(spark, tables_dir).filter(F.col("split") == "train")
 
 
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable rows of the test split."""
     return split_rows(spark, tables_dir).filter(F.col("split") == "test")
 
 
 def trained_model(spark: SparkSession, tables_dir: str, totals: str = "tokens") -> nb.Model:
+    """The model trained on the training split."""
     return nb.train(train_rows(spark, tables_dir), totals=totals)
 
 
 def predictions(spark: SparkSession, tables_dir: str, carry: list[str] | None = None) -> DataFrame:
+    """Scored and predicted test rows, with optional carried columns."""
     m = trained_model(spark, tables_dir)
     scored = nb.score(m, test_rows(spark, tables_dir), KEY, carry)
     return nb.predict(m, scored)

@@ -24,11 +24,13 @@ CLEAN_WITH_COMMA = "',#;\"''!.'"
 
 
 def model_tokens(expr: str, chars: str = CLEAN) -> str:
+    """SQL for the model tokenizer applied to ``expr``."""
     cleaned = lower_full(f"translate({expr}, {chars}, '')")
     return f"list_filter(regexp_split_to_array({cleaned}, '[\\x00-\\x20]+'), lambda t: t <> '')"
 
 
 def split_case(seed: str, key: str, pct: int = 70) -> str:
+    """SQL for the seeded hash split of ``key``."""
     bucket = f"('0x' || substr(md5({seed} || ':' || {key}), 1, 8))::UBIGINT"
     return f"CASE WHEN {bucket} % 100 < {pct} THEN 'train' ELSE 'test' END"
 
@@ -52,6 +54,7 @@ parsed_text AS (
 
 
 def usable_cte(positive: str = "spam", negative: str = "ham") -> str:
+    """CTEs parsing lines and keeping the usable ones."""
     return PARSED + f""",
 usable AS (
     SELECT file, line_no, line, lower(label) AS label, text
@@ -64,6 +67,7 @@ USABLE = usable_cte()
 
 
 def rows_cte(seed: str = "'42'", tokens_chars: str = CLEAN, positive="spam", negative="ham") -> str:
+    """CTEs adding the split and the model tokens to usable rows."""
     return usable_cte(positive, negative) + f""",
 rows AS (
     SELECT file, line_no, line, label, text,
@@ -134,6 +138,7 @@ MODEL = model_ctes()
 
 
 def report_select(positive: str = "spam", negative: str = "ham") -> str:
+    """SELECT of the one-row evaluation report."""
     return f"""
 SELECT (d_pos + d_neg)::BIGINT AS n_train, (tp + fp + fn + tn)::BIGINT AS n_test,
        d_pos AS n_train_{positive}, d_neg AS n_train_{negative},

@@ -23,10 +23,12 @@ def mail_rows(spark: SparkSession, tables_dir: str, decode: bool = True) -> Data
 
 
 def scan_mail_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mail file with its folder, class and decoded text."""
     return mail_rows(spark, tables_dir)
 
 
 def extract_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per Subject: line of every mail file."""
     return M.extract_subjects(mail_rows(spark, tables_dir))
 
 
@@ -46,14 +48,17 @@ def sorted_subjects(spark: SparkSession, tables_dir: str, headers_only: bool = F
 
 
 def sort_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects of labelled mail ranked by path, then subject."""
     return sorted_subjects(spark, tables_dir)
 
 
 def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail subjects of spam and ham and usable labelled lines in one table."""
     return corpus.union_corpora(labelled_subjects(spark, tables_dir), L.usable_rows(spark, tables_dir))
 
 
 def subject_extraction_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder: files, subjects, files without or with several, empty, invalid, CR LF."""
     return M.extraction_profile(tables.mail_files(spark, tables_dir), tables.mail_folders(spark, tables_dir))
 
 

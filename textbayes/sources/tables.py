@@ -55,6 +55,7 @@ def mail_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared documents: id and text (possibly null)."""
     return _table(spark, tables_dir, "documents", DOCUMENTS)
 
 
