@@ -161,7 +161,9 @@ class Tokenizer:
     strip_commas: bool = False
 
     def tokens(self, text: Column | str) -> Column:
+        """The model tokens of ``text``."""
         return word_tokens(text, self.strip_commas)
 
     def as_dict(self) -> dict:
+        """The settings, as recorded next to a saved model."""
         return {"strip_commas": self.strip_commas, "split": "U+0000-U+0020"}
