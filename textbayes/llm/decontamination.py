@@ -94,7 +94,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     )
     # Sorted by start, each span adds the words behind the furthest end so far.
     covered = F.aggregate(
-        F.array_sort("spans"),
+        F.sort_array("spans"),
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
         lambda done, s: F.struct(
             F.greatest(done.end, s.end).alias("end"),
@@ -107,7 +107,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         .agg(
             F.max("n_words").cast("bigint").alias("n_words"),
             F.collect_set("span").alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
         .select(
             "doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), "items",

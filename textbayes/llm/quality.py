@@ -33,7 +33,7 @@ def default_rules() -> dict[str, Column]:
     text = F.coalesce(F.col("text"), F.lit(""))
     return {
         "symbols": F.col("n_symbols") > F.col("n_words") * 0.3,
-        "repeated lines": F.col("n_dup_lines") > 0.3 * (1 + F.regexp_count(text, F.lit("\n"))),
+        "repeated lines": (F.col("n_dup_lines") >= 5) & (F.col("n_dup_lines") > 0.3 * F.size(F.split(text, "\n"))),
         "word length": ~F.col("word_chars").between(F.col("n_words") * 2, F.col("n_words") * 20),
         "undecodable": F.regexp_count(text, F.lit("�")) > F.col("n_words") * 0.1,
         "no letters": ~F.rlike(text, F.lit(r"\p{L}")),
@@ -49,7 +49,7 @@ def _repeated_words(measured: DataFrame) -> DataFrame:
     """
     by_hash = F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
-        F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+        F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
     )
     same_as_next = F.zip_with("_sorted", F.slice("_sorted", 2, F.size("_windows")), lambda a, b: F.coalesce(a.h == b.h, F.lit(False)))
     repeated = F.zip_with(
@@ -72,7 +72,7 @@ def _repeated_words(measured: DataFrame) -> DataFrame:
         .withColumn("_windows", F.slice(joined("_four", "_one", 4), 1, F.greatest(F.size("_words") - (WINDOW - 1), F.lit(0))))
         .withColumn("_sorted", by_hash)
         .withColumn("_same", same_as_next)
-        .withColumn("_starts", F.array_sort(F.filter(repeated, lambda i: i.isNotNull())))
+        .withColumn("_starts", F.sort_array(F.filter(repeated, lambda i: i.isNotNull())))
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint"))
         .drop("_one", "_two", "_four", "_windows", "_sorted", "_same", "_starts")
     )
