@@ -35,7 +35,7 @@ SAMPLE_CHARS = 300
 ALPHABET = 120
 PIECE = 256
 
-KEEP, SPACE, OTHER, FIRST = 0, 1, 2, 3
+SPACE, OTHER, FIRST = 0, 1, 2
 ROOT = 1
 
 
@@ -116,10 +116,8 @@ def learn(samples: dict[str, list[str]]) -> Languages:
         symbols, _, _ = _encode(["\n".join(samples[name])], _symbol_table(languages))
         width = FIRST + len(known)
         dense = suffix_automaton([s for s in symbols.tolist() if s != OTHER], width)
-        # Premultiplied states save a step for each character; the filler symbol stays put.
-        dense *= width
-        dense[:, KEEP] = np.arange(len(dense)) * width
-        languages.automata.append(dense)
+        # Premultiplied states save a step for each character.
+        languages.automata.append(dense * np.int32(width))
     return languages
 
 
@@ -158,14 +156,14 @@ def phrases(texts: list[str], languages: Languages, table_: np.ndarray) -> tuple
     total = np.zeros((len(languages.names), len(texts)))
     for i, dense in enumerate(languages.automata):
         flat, width = dense.ravel(), dense.shape[1]
-        restart = np.where(dense[ROOT] == 0, ROOT * width, dense[ROOT]).astype(np.int32)
-        state = np.full(len(owner), ROOT * width, dtype=np.int32)
-        found = np.ones(len(owner), dtype=np.int32)
+        # From state 0, where each piece begins, every symbol opens a phrase.
+        state = np.zeros(len(owner), dtype=np.int32)
+        found = np.zeros(len(owner), dtype=np.int32)
         for step, n in enumerate(alive):
             symbol = symbols[begin[:n] + step]
             after = flat[state[:n] + symbol]
             missed = np.flatnonzero(after == 0)
-            after[missed] = restart[symbol[missed]]
+            after[missed] = dense[ROOT][symbol[missed]]
             found[missed] += 1
             state[:n] = after
         total[i] = np.bincount(owner, found, len(texts))

@@ -92,8 +92,9 @@ def build_index(frequency: dict[int, int]) -> list[Notice]:
     found = []
     for label, text, key, base in [*((n[0], n[1], n[2], False) for n in NOTICES), *((label, p, p, True) for p, label in BASE_PHRASES.items())]:
         codes, part = _codes(text), _codes(key)
-        by_rarity = sorted(range(len(codes)), key=lambda i: (frequency.get(int(codes[i]), 0), i))
         at = _find(codes, part)
+        # Anchors lie in the key phrase, so no notice that holds it is overlooked.
+        by_rarity = sorted(range(at, at + len(part)), key=lambda i: (frequency.get(int(codes[i]), 0), i))
         found.append(Notice(label, codes, by_rarity[: 1 if base else ANCHORS], (at, at + len(part)), base))
     return found
 

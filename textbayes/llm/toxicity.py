@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS = 4000
 GRADES = 3
 # A word becomes a feature if its chi-square against the labels exceeds this.
 ASSOCIATION = 15.0
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 
 
 @dataclass
@@ -67,7 +67,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int = SAMPLE_
     return documents.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text").limit(3 * size).toPandas()
 
 
-def fit(sample: pd.DataFrame, steps: int = 400) -> OrdinalModel:
+def fit(sample: pd.DataFrame, steps: int = 600) -> OrdinalModel:
     """Fit weights and thresholds to (toxic, text) rows by gradient descent."""
     toxic = sample["toxic"].to_numpy(dtype=bool)
     if not toxic.any() or toxic.all():
@@ -96,7 +96,7 @@ def fit(sample: pd.DataFrame, steps: int = 400) -> OrdinalModel:
         weights, thresholds = parameters[: len(feature)], parameters[len(feature) :]
         evidence = np.bincount(rows, weights[columns], len(toxic))
         error = 1 / (1 + np.exp(thresholds - evidence[:, None])) - above
-        gradient = np.concatenate([np.bincount(columns, error.sum(axis=1)[rows], len(feature)) + 0.1 * weights, -error.sum(axis=0)]) / len(toxic)
+        gradient = np.concatenate([np.bincount(columns, error.sum(axis=1)[rows], len(feature)) + 0.02 * weights, -error.sum(axis=0)]) / len(toxic)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters = parameters - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters[len(feature) :].sort()

@@ -136,3 +136,19 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(found, kind="stable")
         found, values = found[order], values[order]
     return found, values
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Differences of sorted codes with equal bytes side by side, which compress better."""
+    steps = np.diff(values, prepend=np.uint64(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def cuts_of(sorted_codes: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each range of codes begins in a sorted array."""
+    step = (1 << 64) // ranges
+    return np.append(np.searchsorted(sorted_codes, np.arange(ranges, dtype=np.uint64) * np.uint64(step)), len(sorted_codes))
