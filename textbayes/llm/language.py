@@ -218,6 +218,12 @@ def identify(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     return documents.select(*kept, predict("text").alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
 
 
+def in_known_language(documents: DataFrame) -> DataFrame:
+    """The documents whose text is in a language their ``lang`` column teaches, with all their columns."""
+    found = identify(documents.withColumn("_row", F.struct("*")), documents)
+    return found.where(F.col("lang_pred") != UNKNOWN).select("_row.*")
+
+
 def held_out(doc_id: Column | str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
     """Whether a document is kept from training: one of ``folds`` by the CRC-32 of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -164,6 +164,26 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, sl
     )
 
 
+def mixed_texts(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, slot_words: int = SLOT_WORDS, seed: int = 0) -> DataFrame:
+    """The mix itself: the documents' columns for each piece, and its slot, first word and number of words.
+
+    A whole document keeps its text; a part of one has its words joined by single spaces.
+    """
+    pieces, _ = mix(documents, weights, slot_words, seed)
+    pieces = pieces.select("slot", "key", "copy", F.col("first_word").alias("first"), F.col("n_words").alias("n"))
+    key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows = documents.select(key.alias("_key"), F.struct("*").alias("_row"), split_words(F.col("text")).alias("_words"))
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    found = rows.join(pieces, (F.col("_key") == F.col("key")) & (F.col("_copy") == F.col("copy")))
+    part = F.array_join(F.slice("_words", F.col("first").cast("int") + 1, F.col("n").cast("int")), " ")
+    text = F.when(F.col("n") == F.size("_words"), F.col("_row.text")).otherwise(part)
+    own = [c for c in documents.columns if c not in ("slot", "first_word", "n_words")]
+    return found.select(
+        "slot", F.col("first").alias("first_word"), F.col("n").alias("n_words"),
+        *(text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in own),
+    )
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document when all documents are mixed to the default weights."""
     return mixed_documents(table(spark, tables_dir, "documents"))

@@ -78,11 +78,11 @@ def _repeated_words(measured: DataFrame) -> DataFrame:
     )
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """(doc_id, text) with word, character, symbol, line and repetition counts."""
+def measure(documents: DataFrame, *carried: str) -> DataFrame:
+    """(doc_id, text, carried columns) with word, character, symbol, line and repetition counts."""
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = (
-        documents.select("doc_id", "text")
+        documents.select("doc_id", "text", *carried)
         .withColumn("_words", split_words(F.col("text")))
         .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))))
         .withColumn("n_words", F.size("_words").cast("bigint"))
@@ -106,7 +106,7 @@ def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
     return sorted(gains, key=gains.get, reverse=True)
 
 
-def judge(documents: DataFrame, rules: Mapping[str, Column] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge(documents: DataFrame, *carried: str, rules: Mapping[str, Column] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Measure every document and say whether it is kept.
 
     ``base_failed`` is the verdict of the two base rules. ``kept`` is true if
@@ -122,13 +122,18 @@ def judge(documents: DataFrame, rules: Mapping[str, Column] | None = None, sampl
     for name in order:
         kept = kept.when(rules[name], False)
     return (
-        measure(documents)
+        measure(documents, *carried)
         .withColumn("base_failed", base_failed)
         .withColumn("kept", kept.otherwise(True))
         .drop("text")
     )
 
 
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The documents that are kept, with all their columns."""
+    return judge(documents.withColumn("_row", F.struct("*")), "_row").where("kept").select("_row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     return judge(table(spark, tables_dir, "documents"))
