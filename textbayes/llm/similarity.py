@@ -42,6 +42,9 @@ RANGES = 64
 BLOCK = 3000
 SHARED = 16
 LEAF = 32
+# Texts sampled for common passages, and how many of them must share a shingle.
+SAMPLE_TEXTS = 4096
+SAMPLE_SHARED = 5
 
 
 def _sets(texts: list) -> tuple[np.ndarray, np.ndarray]:
@@ -71,30 +74,31 @@ def _levels(percent: int) -> np.ndarray:
     """Set sizes at which a new level begins; linked sets lie on one level or on two that follow each other."""
     levels = [1]
     while levels[-1] < 1 << 40:
-        levels.append(max(levels[-1] * 3 // 2, levels[-1] * 100 // percent) + 1)
+        levels.append(levels[-1] * 100 // percent + 1)
     return np.array(levels, dtype=np.int64)
 
 
-def _parts(bounds: np.ndarray, codes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _parts(sizes: np.ndarray, bounds: np.ndarray, codes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(index of the set, signature) of the parts of all sets.
 
     A set is dealt to parts on its own level, where it meets larger partners,
-    and near a level's lower end also on the level below. Parts with fewer than
+    and on the level below, where it meets smaller ones. Parts with fewer than
     two shingles are common to many sets. There are spare parts to make up for
     them; only a set with more poor parts than spare ones needs them all, as two
-    such sets may have nothing else in common.
+    such sets may have nothing else in common. ``sizes`` are those of the whole
+    sets, of which ``bounds`` and ``codes`` may leave out some shingles.
     """
-    levels, sizes = _levels(percent), np.diff(bounds)
+    levels, left = _levels(percent), np.diff(bounds)
     own = np.searchsorted(levels, sizes, side="right") - 1
     out = []
     for down in (0, 1):
         level = own - down
-        sets = np.flatnonzero((sizes > 0) & (level >= 0) & ((down == 0) | (sizes <= (levels[own] - 1) * 100 // percent)))
-        level, lengths = level[sets], sizes[sets]
+        sets = np.flatnonzero((sizes > 0) & (level >= 0))
+        level, lengths = level[sets], left[sets]
         different = most_different(levels[level + 1] - 1, percent)
         # Sets that may not differ at all are equal, and equal sets are one node.
         sets, level, lengths, different = (x[different > 0] for x in (sets, level, lengths, different))
-        spare = 2 + different // 8
+        spare = 3 + different // 6
         n_parts = different + 1 + spare
         first = np.cumsum(n_parts) - n_parts
         at = np.repeat(bounds[sets] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -114,7 +118,36 @@ def _parts(bounds: np.ndarray, codes: np.ndarray, percent: int) -> tuple[np.ndar
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
-def _signatures(percent: int, ranges: int):
+def common_shingles(documents: DataFrame, texts: int = SAMPLE_TEXTS, at_least: int = SAMPLE_SHARED) -> np.ndarray:
+    """Shingles of passages that many documents share, as found in a bounded sample.
+
+    They are left out when sets are dealt to parts, because unrelated documents
+    would meet in parts that hold nothing else. Any choice gives the same links:
+    without the same shingles, two sets differ in no more shingles than before.
+    """
+    key = F.xxhash64("text")
+    buckets = documents.where("text is not null").groupBy(F.pmod(key, F.lit(texts)).alias("bucket")).agg(F.min(key).alias("key")).select("key")
+    rows = documents.select(key.alias("key"), "text").join(buckets, "key").dropDuplicates(["key"])
+
+    def count(batches):
+        for batch in batches:
+            values = batch["text"].tolist()
+            for first, last in pieces(values):
+                yield pd.DataFrame({"code": _sets(values[first:last])[1].view(np.int64)})
+
+    codes = rows.select("text").mapInPandas(count, "code bigint").groupBy("code").count().where(F.col("count") >= at_least)
+    return np.sort(codes.select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
+
+
+def _without(bounds: np.ndarray, codes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets without the common shingles."""
+    if not len(common) or not len(codes):
+        return bounds, codes
+    keep = common[np.minimum(np.searchsorted(common, codes), len(common) - 1)] != codes
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(keep)])[bounds], codes[keep]
+
+
+def _signatures(percent: int, ranges: int, common: np.ndarray):
     """Per batch of texts: signatures by range, with the nodes that have them."""
 
     def run(batches):
@@ -124,7 +157,7 @@ def _signatures(percent: int, ranges: int):
             for first, last in pieces(texts):
                 bounds, codes = _sets(texts[first:last])
                 keys = _keys(bounds, codes)
-                owners, found = _parts(bounds, codes, percent)
+                owners, found = _parts(np.diff(bounds), *_without(bounds, codes, common), percent)
                 # Of the copies that one task meets, only the first is dealt out.
                 new = np.zeros(len(keys), dtype=bool)
                 for i, key in enumerate(keys.tolist()):
@@ -247,7 +280,7 @@ def find_links(documents: DataFrame, sets: DataFrame, percent: int = PERCENT, bl
     ``sets`` has (doc_id, text_code, size, node) of every document.
     """
     signed = documents.select("text").where("text is not null").mapInPandas(
-        _signatures(percent, RANGES), "range int, signatures binary, nodes binary, index binary"
+        _signatures(percent, RANGES, common_shingles(documents)), "range int, signatures binary, nodes binary, index binary"
     )
     neighbours = cut_lineage(signed.groupBy("range").applyInPandas(_neighbours, "a bigint, b bigint"), "neighbours")
     clusters = connected_components(neighbours).withColumnRenamed("component", "cluster")
