@@ -151,9 +151,8 @@ def test_labelled_line_round_trip(spark):
     assert (back["l"], back["t"]) == ("spam", 'say "hi", ok')
 
 
-@pytest.mark.parametrize("prefix_bytes", [2, 5, 65536])
 @pytest.mark.parametrize("raw, all_lines, headers", MAIL_CASES)
-def test_header_subjects_from_undecoded_content(spark, raw, all_lines, headers, prefix_bytes):
+def test_header_subjects_from_undecoded_content(spark, raw, all_lines, headers):
     df = spark.createDataFrame([(bytearray(raw.encode()),)], "content binary")
-    got = df.select(M.subjects_headers_only_of_content("content", prefix_bytes)).first()[0]
+    got = df.select(M.subjects_headers_only_of_content("content")).first()[0]
     assert got == headers

@@ -267,10 +267,9 @@ def test_unseeded_split_changes_and_keeps_all_rows(spark):
     assert a["seed"] != b["seed"]
 
 
-@pytest.mark.parametrize("prefix_bytes", [1, 7, 64, 512, 65536])
-def test_header_prefix_decoding_equals_full_decoding(spark, prefix_bytes):
-    """Decoding only a prefix of the bytes finds the same header subjects,
-    whatever the prefix length (odd tables: invalid UTF-8, CR LF, long files)."""
+def test_decoding_only_headers_equals_full_decoding(spark):
+    """Cutting the header before decoding finds the same subjects (odd tables:
+    invalid UTF-8, CR LF, long files)."""
     from pyspark.sql import functions as F
 
     from textbayes.operators import mail as M
@@ -279,7 +278,7 @@ def test_header_prefix_decoding_equals_full_decoding(spark, prefix_bytes):
     rows = mail.mail_rows(spark, tables_dir, decode=False).select(
         "path",
         M.subjects_headers_only(M.decoded("content")).alias("full"),
-        M.subjects_headers_only_of_content("content", prefix_bytes).alias("prefix"),
+        M.subjects_headers_only_of_content("content").alias("prefix"),
     )
     assert rows.filter(F.col("full") != F.col("prefix")).count() == 0
     assert rows.count() == len(_python_mail(tables_dir))

@@ -53,11 +53,15 @@ def test_flagship_has_no_python(spark, sf0001):
     assert "EvalPython" not in plan
 
 
-def test_only_small_scans_are_spread(spark, sf0001, monkeypatch):
+def test_only_scans_with_few_splits_are_spread(spark, sf0001):
     from textbayes.sources import tables
 
-    small = tables.documents(spark, sf0001)
-    assert "RoundRobinPartitioning" in plan_of(small)
-    monkeypatch.setattr(tables, "SPREAD_LIMIT_BYTES", 0)
-    large = tables.documents(spark, sf0001)
-    assert "Exchange" not in plan_of(large)
+    one_split = tables.documents(spark, sf0001)
+    assert "RoundRobinPartitioning" in plan_of(one_split)
+    assert tables.spread(one_split) is one_split
+
+
+def test_scoring_with_text_sorts_no_tokens(spark, sf0001):
+    from textbayes.plans import lines
+
+    assert "SortAggregate" not in plan_of(lines.misclassified_documents(spark, sf0001))

@@ -122,7 +122,7 @@ def test_cutoff_search_refines_large_buckets(spark, sf0001):
     """Forcing the bucket refinement (one hex digit, tiny rank limit) changes nothing."""
     usable = L.usable_rows(spark, sf0001)
     ranked = sampling.split_exact(usable, line_key()).select("file", "line_no", "split")
-    refined = sampling.split_exact_by_cutoff(usable, line_key(), digits=1, rank_limit=3)
+    refined = sampling.split_exact_by_cutoff(usable, line_key(), digits=1)
     assert sorted(ranked.collect()) == sorted(refined.select("file", "line_no", "split").collect())
 
 

@@ -80,30 +80,17 @@ def _first_blank_line(framed: Column) -> Column:
     return F.when(lf_lf == 0, lf_cr_lf).when(lf_cr_lf == 0, lf_lf).otherwise(F.least(lf_lf, lf_cr_lf))
 
 
-# Bytes of a mail file decoded to look for the end of its header block.
-HEADER_PREFIX_BYTES = 65536
+def header_block_of_content(content: Column | str = "content") -> Column:
+    """``header_block`` of undecoded mail: cut at the first empty line, then decoded.
 
-
-def header_block_of_content(
-    content: Column | str = "content", prefix_bytes: int = HEADER_PREFIX_BYTES
-) -> Column:
-    """The header block of undecoded mail, decoding only a prefix when it can.
-
-    Decoding a prefix of the bytes gives a prefix of the full decoding, apart
-    from a cut sequence at its very end; line breaks are ASCII, so a blank
-    line found in the decoded prefix is the file's first blank line. Files no
-    longer than the prefix, or whose header does not end inside it, are
-    decoded whole. Attachments after the header are never decoded otherwise.
+    Line breaks are ASCII, so the cut is the same before and after decoding, and
+    bodies and attachments are never decoded.
     """
     content = F.col(content) if isinstance(content, str) else content
-    whole = header_block(decoded(content))
-    framed = F.concat(F.lit("\n"), decoded(F.substring(content, 1, prefix_bytes)))
-    cut = _first_blank_line(framed)
-    return (
-        F.when(F.length(content) <= prefix_bytes, whole)
-        .when(cut > 0, F.substr(framed, F.lit(1), cut - 1))
-        .otherwise(whole)
-    )
+    line_feed = F.lit("\n").cast("binary")
+    framed = F.concat(line_feed, content, line_feed).cast("string")
+    header = F.substring_index(F.substring_index(framed, "\n\n", 1), "\n\r\n", 1)
+    return decoded(header.cast("binary"))
 
 
 def _subjects_of_header(header: Column) -> Column:
@@ -116,11 +103,9 @@ def subjects_headers_only(raw: Column | str = "raw") -> Column:
     return _subjects_of_header(header_block(raw))
 
 
-def subjects_headers_only_of_content(
-    content: Column | str = "content", prefix_bytes: int = HEADER_PREFIX_BYTES
-) -> Column:
+def subjects_headers_only_of_content(content: Column | str = "content") -> Column:
     """``subjects_headers_only`` of undecoded mail, decoding only its header."""
-    return _subjects_of_header(header_block_of_content(content, prefix_bytes))
+    return _subjects_of_header(header_block_of_content(content))
 
 
 def first_header_subject(raw: Column | str = "raw") -> Column:

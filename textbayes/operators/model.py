@@ -229,9 +229,9 @@ def score(
     Each row explodes into its token occurrences plus one marker entry whose
     word starts with U+0000. Tokens never contain U+0000 (the tokenizer splits
     there), so the marker never matches the vocabulary: after a left lookup
-    join it contributes nothing but keeps rows without any known token, and it
-    alone carries the ``carry`` columns. The rows are thus read and exploded
-    once, and summed in one aggregation per row.
+    join it contributes nothing but keeps rows without any known token. The rows
+    are thus read and exploded once, and summed in one aggregation per row. The
+    ``carry`` columns are grouping keys, which keeps it a hash aggregation.
     """
     by = list(model.by)
     carry = carry or []
@@ -239,24 +239,15 @@ def score(
     ratios = model.vocab.select(
         *by, "word", F.ln(f"p_{pos}").alias("_lp"), F.ln(f"p_{neg}").alias("_ln")
     )
-    carry_types = {c: rows.schema[c].dataType for c in carry}
-    token_entries = F.transform(
-        tokens_column(rows, model.tokenizer),
-        lambda t: F.struct(t.alias("word"), *[F.lit(None).cast(carry_types[c]).alias(c) for c in carry]),
-    )
     marker_word = F.concat(
         F.lit("\u0000"), F.concat_ws("\u0000", *[F.col(k).cast("string") for k in key])
     )
-    marker = F.struct(marker_word.alias("word"), *[F.col(c).alias(c) for c in carry])
-    entries = F.concat(token_entries, F.array(marker))
-    occurrences = rows.select(
-        *by, *key, "label", F.posexplode(entries).alias("pos", "_entry")
-    ).select(*by, *key, "label", "pos", "_entry.*")
+    entries = F.concat(tokens_column(rows, model.tokenizer), F.array(marker_word))
+    occurrences = rows.select(*by, *key, "label", *carry, F.posexplode(entries).alias("pos", "word"))
     looked_up = lookup_join(occurrences, ratios, [*by, "word"], how="left")
-    sums = looked_up.groupBy(*by, *key, "label").agg(
+    sums = looked_up.groupBy(*by, *key, "label", *carry).agg(
         F.coalesce(F.sum("_lp"), F.lit(0.0)).alias("_sum_pos"),
         F.coalesce(F.sum("_ln"), F.lit(0.0)).alias("_sum_neg"),
-        *[F.max(c).alias(c) for c in carry],
     )
     priors = model.wide_classes.select(
         *by, F.ln("prior_pos").alias("_lprior_pos"), F.ln("prior_neg").alias("_lprior_neg")
@@ -316,12 +307,14 @@ def top_indicative_words(model: Model, k: int = 20) -> DataFrame:
         F.col(f"cnt_{pos}"),
         F.col(f"cnt_{neg}"),
     )
-    top = v.orderBy(F.col("log_ratio").desc(), F.col("word")).limit(k).withColumn("label", F.lit(pos))
-    bottom = v.orderBy(F.col("log_ratio").asc(), F.col("word")).limit(k).withColumn("label", F.lit(neg))
+    # Equal ratios may differ in their last digits; rounded, the word decides.
+    ratio = F.round("log_ratio", TIE_DECIMALS)
+    top = v.orderBy(ratio.desc(), F.col("word")).limit(k).withColumn("label", F.lit(pos))
+    bottom = v.orderBy(ratio.asc(), F.col("word")).limit(k).withColumn("label", F.lit(neg))
     from pyspark.sql import Window
 
-    up = Window.partitionBy("label").orderBy(F.col("log_ratio").desc(), "word")
-    down = Window.partitionBy("label").orderBy(F.col("log_ratio").asc(), "word")
+    up = Window.partitionBy("label").orderBy(ratio.desc(), "word")
+    down = Window.partitionBy("label").orderBy(ratio.asc(), "word")
     top = top.withColumn("rank", F.row_number().over(up))
     bottom = bottom.withColumn("rank", F.row_number().over(down))
     return top.unionByName(bottom).select(

@@ -93,21 +93,17 @@ def split_exact(
     ).drop("n_rows")
 
 
-# The cutoff search ranks one bucket of rows once it holds at most this many.
-CUTOFF_RANK_LIMIT = 100_000
-
-
 def split_exact_by_cutoff(
     rows: DataFrame, key: Column, seed: int | Column = DEFAULT_SEED, pct: int = DEFAULT_PCT,
-    digits: int = BUCKET_DIGITS, rank_limit: int = CUTOFF_RANK_LIMIT,
+    digits: int = BUCKET_DIGITS,
 ) -> DataFrame:
     """Add ``split`` exactly as ``split_exact`` does, without ranking every row.
 
     Train rows are those at or below the cutoff row, the floor(n * pct / 100)-th
     in hash order. The cutoff is found by selection: count rows per bucket of
     the next ``digits`` hex digits of the digest, keep the bucket that holds
-    the cutoff and repeat inside it until it has at most ``rank_limit`` rows,
-    then rank that bucket alone. Each round is a scan and a small aggregation
+    the cutoff and repeat inside it until it holds one row or one digest. Each
+    round is a scan and a small aggregation
     (at most 16**digits counts); the split is then a per-row comparison with
     the cutoff, so the corpus is never shuffled or sorted.
     """
@@ -127,13 +123,11 @@ def split_exact_by_cutoff(
             return rows.withColumn("split", F.lit("test"))
         prefix += hit["_bucket"]
         place = int(hit["_place"])
-        if hit["_n"] <= rank_limit or len(prefix) >= 32:
+        if hit["_n"] == 1 or len(prefix) >= 32:
             break
     last = (
         tagged.filter(F.startswith("_digest", F.lit(prefix)))
         .select("_digest", "_key")
-        .orderBy("_digest", "_key")
-        .offset(int(place) - 1)
         .first()
     )
     d, k = F.lit(last["_digest"]), F.lit(last["_key"])
@@ -167,7 +161,8 @@ def sorted_rank(rows: DataFrame, order: list[str], name: str = "position") -> Da
     the counts and the ranks come from the same materialized sort. Partition
     counts (one row per partition) give the offsets.
     """
-    tagged = rows.orderBy(*order).select(
+    # Range partitioning samples its input first; written rows are not derived twice.
+    tagged = cut_lineage(rows).orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),

@@ -315,10 +315,10 @@ def prepare_subject_corpus_headers_only(spark: SparkSession, tables_dir: str) ->
 
 
 def write_labelled_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sorted labelled subjects written as headerless CSV lines, read back."""
-    sorted_rows = MP.sorted_subjects(spark, tables_dir)
+    """Labelled subjects written as headerless CSV lines, read back."""
+    subjects = MP.labelled_subjects(spark, tables_dir)
     target = _out(spark, out_dir, "labelled-csv")
-    files.write_lines(sorted_rows.select(T.labelled_line("label", "subject").alias("line")), target)
+    files.write_lines(subjects.select(T.labelled_line("label", "subject").alias("line")), target)
     return files.read_lines(spark, target)
 
 

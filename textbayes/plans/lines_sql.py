@@ -364,10 +364,10 @@ m AS (
     FROM vocab, tot
 ),
 r AS (
-    SELECT 'spam' AS label, row_number() OVER (ORDER BY log_ratio DESC, word)::INTEGER AS rank, *
+    SELECT 'spam' AS label, row_number() OVER (ORDER BY round(log_ratio, 9) DESC, word)::INTEGER AS rank, *
     FROM m
     UNION ALL
-    SELECT 'ham', row_number() OVER (ORDER BY log_ratio ASC, word)::INTEGER, * FROM m
+    SELECT 'ham', row_number() OVER (ORDER BY round(log_ratio, 9) ASC, word)::INTEGER, * FROM m
 )
 SELECT label, rank, word, log_ratio, cnt_spam, cnt_ham FROM r WHERE rank <= 20"""
 

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.operators.joins import estimated_bytes
-
 SUBJECT_LINES = "file string, line_no bigint, line string"
 MAIL_FILES = "path string, modification_time timestamp, length bigint, content binary"
 MAIL_FOLDERS = "folder string, label string, description string"
@@ -17,20 +15,15 @@ DOCUMENTS = "doc_id bigint, text string"
 LABELS = "doc_id bigint, quality int"
 
 
-# Only inputs up to this estimated size are ever spread by a shuffle.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan that has fewer partitions than the cluster has task slots.
+    """Spread a scan that has fewer partitions than the cluster has task slots.
 
-    A small table stored as one row group is read by a single task; spreading
-    it lets tokenizing and extraction use every core. Anything larger than
-    SPREAD_LIMIT_BYTES, or already split at least once per slot, is returned
-    unchanged, so big inputs are never shuffled just to be read.
+    A table stored as one row group is read by a single task; spreading it lets
+    tokenizing and extraction use every core. A scan that is already split at
+    least once per slot is returned unchanged.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) <= SPREAD_LIMIT_BYTES and df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 

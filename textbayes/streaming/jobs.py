@@ -82,15 +82,9 @@ def score_inbox_stream(
     subjects = inbox.select("path", M.first_header_subject_of_content("content").alias("subject"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Scoring reads the batch twice (tokens and one zero row per message);
-        # keep it for the duration of this batch only.
-        batch.persist()
-        try:
-            nb.score_subjects(model, batch).write.mode("overwrite").parquet(
-                f"{output_dir}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        nb.score_subjects(model, batch).write.mode("overwrite").parquet(
+            f"{output_dir}/batch_id={batch_id}"
+        )
 
     return (
         subjects.writeStream.foreachBatch(write_batch)
@@ -144,18 +138,18 @@ def class_word_count_stream(
     return _running_counts(counted, output_dir, checkpoint_dir)
 
 
-def _snapshots(spark: SparkSession, snapshot_dir: str | None) -> int | None:
-    """Batch id covered by the newest snapshot in ``snapshot_dir``, if any."""
-    if snapshot_dir is None:
+def _newest(spark: SparkSession, folder: str | None, name: str) -> int | None:
+    """Largest id among the completely written ``<name>=<id>`` tables in ``folder``, if any."""
+    if folder is None:
         return None
     jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snapshot_dir)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(path)]
-    ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("upto=") and fs.exists(
-        jvm.org.apache.hadoop.fs.Path(f"{snapshot_dir}/{n}/_SUCCESS"))]
+    ids = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{name}=") and fs.exists(
+        jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
     return max(ids) if ids else None
 
 
@@ -172,7 +166,7 @@ def latest_counts(
     older batch folders are skipped by partition pruning.
     """
     written = spark.read.schema(f"{schema}, batch_id bigint").parquet(output_dir)
-    upto = _snapshots(spark, snapshot_dir)
+    upto = _newest(spark, snapshot_dir, "upto")
     if upto is not None:
         snapshot = spark.read.schema(schema).parquet(f"{snapshot_dir}/upto={upto}")
         written = written.filter(F.col("batch_id") > upto).unionByName(
@@ -184,20 +178,19 @@ def latest_counts(
 def compact_counts(
     spark: SparkSession, output_dir: str, snapshot_dir: str, keys: list[str], schema: str
 ) -> int:
-    """Write the current counts as a snapshot covering every batch so far.
+    """Write the current counts as a snapshot covering every complete batch so far.
 
     The snapshot goes to ``snapshot_dir/upto=<last batch id>``; later reads
     combine it with newer batches only. Nothing is deleted. Returns the batch
     id the snapshot covers.
     """
-    upto = (
-        spark.read.schema(f"{schema}, batch_id bigint").parquet(output_dir)
-        .agg(F.max("batch_id")).first()[0]
-    )
+    upto = _newest(spark, output_dir, "batch_id")
+    if upto is None:
+        raise ValueError(f"no complete batch in {output_dir}")
     upto_batch = spark.read.schema(f"{schema}, batch_id bigint").parquet(output_dir).filter(
         F.col("batch_id") <= upto
     )
-    previous = _snapshots(spark, snapshot_dir)
+    previous = _newest(spark, snapshot_dir, "upto")
     if previous is not None:
         upto_batch = upto_batch.filter(F.col("batch_id") > previous).unionByName(
             spark.read.schema(schema).parquet(f"{snapshot_dir}/upto={previous}")
