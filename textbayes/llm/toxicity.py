@@ -72,7 +72,11 @@ def fit(sample: pd.DataFrame, steps: int = 600) -> OrdinalModel:
     toxic = sample["toxic"].to_numpy(dtype=bool)
     if not toxic.any() or toxic.all():
         return OrdinalModel(np.empty(0, np.uint64), np.empty(0), np.full(GRADES, np.inf))
-    owners, codes = _distinct(sample["text"].tolist())
+    texts, parts = sample["text"].tolist(), []
+    for first, last in pieces(texts):
+        owners, codes = _distinct(texts[first:last])
+        parts.append((owners + first, codes))
+    owners, codes = (np.concatenate(part) for part in zip(*parts))
     words, at = np.unique(codes, return_inverse=True)
     bad = np.bincount(at, toxic[owners], len(words))
     seen = np.bincount(at, minlength=len(words)).astype(float)
