@@ -178,7 +178,8 @@ def sample_texts(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SA
     """
     known = labelled.select(F.xxhash64("doc_id").alias("key"), "lang", "text").where("lang is not null and text is not null")
     chosen = known.groupBy("lang", F.pmod("key", F.lit(texts)).alias("bucket")).agg(F.min("key").alias("key")).select("lang", "key")
-    rows = known.join(chosen, ["lang", "key"]).select("lang", "key", F.substring("text", 1, chars).alias("text")).distinct()
+    # At most ``texts`` rows a language, so the chosen keys go to the texts.
+    rows = known.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", F.substring("text", 1, chars).alias("text")).distinct()
     samples: dict[str, list[tuple[int, str]]] = {}
     for row in rows.collect():
         samples.setdefault(row["lang"], []).append((row["key"], row["text"]))

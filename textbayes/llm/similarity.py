@@ -127,7 +127,7 @@ def common_shingles(documents: DataFrame, texts: int = SAMPLE_TEXTS, at_least: i
     """
     key = F.xxhash64("text")
     buckets = documents.where("text is not null").groupBy(F.pmod(key, F.lit(texts)).alias("bucket")).agg(F.min(key).alias("key")).select("key")
-    rows = documents.select(key.alias("key"), "text").join(buckets, "key").dropDuplicates(["key"])
+    rows = documents.select(key.alias("key"), "text").join(F.broadcast(buckets), "key").dropDuplicates(["key"])
 
     def count(batches):
         for batch in batches:

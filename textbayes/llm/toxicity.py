@@ -64,7 +64,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int = SAMPLE_
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, size / max(counts.get(1, 0), 1)).otherwise(size / max(counts.get(0, 0), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text").limit(3 * size).toPandas()
+    # About twice ``size`` ids, whatever the number of labels.
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").limit(3 * size).toPandas()
 
 
 def fit(sample: pd.DataFrame, steps: int = 600) -> OrdinalModel:
