@@ -131,7 +131,10 @@ def judge(documents: DataFrame, *carried: str, rules: Mapping[str, Column] | Non
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The documents that are kept, with all their columns."""
-    return judge(documents.withColumn("_row", F.struct("*")), "_row").where("kept").select("_row.*")
+    judged = judge(documents.withColumn("_row", F.struct("*")), "_row")
+    # Spark would move the filter below the measurements and repeat them inside
+    # it, many times over; it does not move a filter past a row number.
+    return judged.withColumn("_at", F.monotonically_increasing_id()).where("kept and _at >= 0").select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
