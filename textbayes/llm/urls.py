@@ -30,6 +30,8 @@ RULES = (
 )
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 15
+# The labelled table is small, and every step of the fit visits each of its partitions.
+TRAINING_PARTITIONS = 4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -75,7 +77,7 @@ def judge(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str,
     ``labelled`` has (url, blocked boolean).
     """
     prepared = _features(pages.select("page_id", "url"))
-    training = _features(labelled.where("blocked is not null").select("url", F.col("blocked").cast("double").alias("label")))
+    training = _features(labelled.where("blocked is not null").select("url", F.col("blocked").cast("double").alias("label"))).coalesce(TRAINING_PARTITIONS)
     if training.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=0.01, maxIter=50, featuresCol="_features").fit(training)
         prepared = model.transform(prepared)
