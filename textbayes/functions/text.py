@@ -18,7 +18,8 @@ CLEAN_CHARS_WITH_COMMA = "," + CLEAN_CHARS
 
 # A token is blank when it holds only characters U+0000 to U+0020.
 NON_BLANK = r"[^\x00-\x20]"
-CONTROL_OR_SPACE_RUN = r"[\x00-\x20]+"
+CONTROL_OR_SPACE = r"[\x00-\x20]"
+CONTROL_OR_SPACE_RUN = CONTROL_OR_SPACE + "+"
 # Whitespace the count job turns into commas: space, tab, LF, VT, FF, CR.
 FIELD_WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 # Separators of the document word count: commas plus that whitespace.
@@ -113,15 +114,19 @@ def normalize_tokens(tokens: Column | str) -> Column:
     return non_blank(cleaned)
 
 
-def word_tokens(text: Column | str, strip_commas: bool = False) -> Column:
+def word_tokens(text: Column | str, strip_commas: bool = False, keep_empty: bool = False) -> Column:
     """Model tokens: clean, lower-case, split at U+0000-U+0020, drop empties.
 
     With ``strip_commas`` the comma is deleted too; otherwise commas stay
-    attached to their word.
+    attached to their word. With ``keep_empty`` every separator splits, and only
+    the empty tokens at the end are dropped; the others count as a word.
     """
     chars = CLEAN_CHARS_WITH_COMMA if strip_commas else CLEAN_CHARS
-    pieces = F.split(clean_text(text, chars), CONTROL_OR_SPACE_RUN, -1)
-    return F.filter(pieces, lambda t: t != "")
+    cleaned = clean_text(text, chars)
+    if keep_empty:
+        trimmed = F.regexp_replace(cleaned, CONTROL_OR_SPACE + r"+\z", "")
+        return F.when(trimmed == "", empty_string_array()).otherwise(F.split(trimmed, CONTROL_OR_SPACE, -1))
+    return F.filter(F.split(cleaned, CONTROL_OR_SPACE_RUN, -1), lambda t: t != "")
 
 
 def tokenize_fields(line: Column | str) -> Column:
@@ -159,11 +164,12 @@ class Tokenizer:
     """How a model turns text into tokens; saved with the model."""
 
     strip_commas: bool = False
+    keep_empty: bool = False
 
     def tokens(self, text: Column | str) -> Column:
         """The model tokens of ``text``."""
-        return word_tokens(text, self.strip_commas)
+        return word_tokens(text, self.strip_commas, self.keep_empty)
 
     def as_dict(self) -> dict:
         """The settings, as recorded next to a saved model."""
-        return {"strip_commas": self.strip_commas, "split": "U+0000-U+0020"}
+        return {"strip_commas": self.strip_commas, "keep_empty": self.keep_empty, "split": "U+0000-U+0020"}

@@ -107,3 +107,18 @@ def union_corpora(mail_subjects: DataFrame, usable_lines: DataFrame) -> DataFram
         "text",
     )
     return mail.unionByName(lines)
+
+
+def conflicting_labels(rows: DataFrame, positive: str = POSITIVE, negative: str = NEGATIVE) -> DataFrame:
+    """Token sequences that occur in both classes: (words, n_<positive>, n_<negative>).
+
+    Texts without a token are left out. Equal texts are counted inside each task
+    first, so one that makes up much of the corpus is no burden.
+    """
+    n_positive, n_negative = f"n_{positive}", f"n_{negative}"
+    words = rows.select("label", T.Tokenizer().tokens("text").alias("tokens")).where(F.size("tokens") > 0)
+    return (
+        words.groupBy(F.array_join("tokens", " ").alias("words"))
+        .agg(F.count_if(F.col("label") == positive).alias(n_positive), F.count_if(F.col("label") == negative).alias(n_negative))
+        .where((F.col(n_positive) > 0) & (F.col(n_negative) > 0))
+    )

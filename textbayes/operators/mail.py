@@ -31,6 +31,12 @@ def folder_of(path: Column | str = "path") -> Column:
     return F.substring_index(path, "/", 1)
 
 
+def arrival_day(time: Column | str = "modification_time") -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    time = F.col(time) if isinstance(time, str) else time
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def decoded(content: Column | str = "content") -> Column:
     """Content as UTF-8 text, each ill-formed sequence replaced by U+FFFD."""
     content = F.col(content) if isinstance(content, str) else content

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.operators.model import Model
+from textbayes.operators.sampling import running_sums
 
 
 def confusion_matrix(
@@ -61,3 +62,23 @@ def evaluation_report(model: Model, predictions: DataFrame) -> DataFrame:
         f"n_train_{pos}", f"n_train_{neg}",
         "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
     )
+
+
+def cutoff_curve(scored: DataFrame, positive: str) -> DataFrame:
+    """Cells, precision and recall at every score that could serve as a cutoff.
+
+    Rows whose ``log_odds``, rounded to 6 decimals, is at least the cutoff are flagged.
+    """
+    cutoff = F.round("log_odds", 6).cast("decimal(18,6)").alias("cutoff")
+    counts = scored.groupBy(cutoff).agg(
+        F.count(F.lit(1)).alias("n_flagged"), F.count_if(F.col("label") == positive).alias("tp")
+    )
+    curve = running_sums(counts, F.col("cutoff").desc(), ["n_flagged", "tp"])
+    positives = curve.agg(F.max("tp").alias("positives"))
+    return curve.crossJoin(F.broadcast(positives)).select(
+        "cutoff", "n_flagged", "tp",
+        (F.col("n_flagged") - F.col("tp")).alias("fp"),
+        (F.col("positives") - F.col("tp")).alias("fn"),
+        ratio(F.col("tp"), F.col("n_flagged")).alias("precision"),
+        ratio(F.col("tp"), F.col("positives")).alias("recall"),
+    )

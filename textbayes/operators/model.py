@@ -154,9 +154,22 @@ def train(
     Raises EmptyClassError when a class has no training token. The check
     reads the per-group class table, one row per group.
     """
+    by = tuple(by)
+    stats = word_class_stats(train_rows, tokenizer, positive, negative, by)
+    return from_stats(stats, tokenizer, positive, negative, totals, by)
+
+
+def from_stats(
+    stats: DataFrame,
+    tokenizer: Tokenizer = Tokenizer(),
+    positive: str = POSITIVE,
+    negative: str = NEGATIVE,
+    totals: str = "tokens",
+    by: tuple[str, ...] = (),
+) -> Model:
+    """The model of counts as ``word_class_stats`` gives them, one row per word."""
     if totals not in ("tokens", "distinct"):
         raise ValueError("totals must be 'tokens' or 'distinct'")
-    by = tuple(by)
     total_columns = [
         F.coalesce(F.sum("docs_pos"), F.lit(0)).cast("bigint").alias("n_docs_pos"),
         F.coalesce(F.sum("docs_neg"), F.lit(0)).cast("bigint").alias("n_docs_neg"),
@@ -165,7 +178,6 @@ def train(
         F.count_if(F.col("cnt_pos") > 0).alias("n_distinct_pos"),
         F.count_if(F.col("cnt_neg") > 0).alias("n_distinct_neg"),
     ]
-    stats = word_class_stats(train_rows, tokenizer, positive, negative, by)
     if by:
         stats = cut_lineage(stats, "word-class-stats")
         groups = stats.groupBy(*by).agg(*total_columns).collect()
@@ -181,8 +193,7 @@ def train(
                 raise EmptyClassError(
                     f"class '{cls}' has no training token{where}; its likelihoods are undefined"
                 )
-    classes = _class_table(train_rows.sparkSession, groups, positive, negative,
-                           [train_rows.schema[b] for b in by])
+    classes = _class_table(stats.sparkSession, groups, positive, negative, [stats.schema[b] for b in by])
 
     model = Model(classes, classes, tokenizer, positive, negative, totals, by)
     unit = "n_tokens" if totals == "tokens" else "n_distinct"
@@ -202,6 +213,27 @@ def train(
     return model
 
 
+def updated(model: Model, rows: DataFrame) -> Model:
+    """The model as if it had been trained on its old rows and ``rows`` together.
+
+    The old rows are not needed: the saved tables hold all their counts.
+    """
+    pos, neg, by = model.positive, model.negative, list(model.by)
+    none = F.lit(0).cast("bigint")
+    words = model.vocab.select(
+        *by, "word", F.col(f"cnt_{pos}").alias("cnt_pos"), F.col(f"cnt_{neg}").alias("cnt_neg"),
+        none.alias("docs_pos"), none.alias("docs_neg"),
+    )
+    documents = model.wide_classes.select(
+        *by, F.lit(None).cast("string").alias("word"), none.alias("cnt_pos"), none.alias("cnt_neg"),
+        F.col("n_docs_pos").alias("docs_pos"), F.col("n_docs_neg").alias("docs_neg"),
+    )
+    new = word_class_stats(rows, model.tokenizer, pos, neg, model.by)
+    counts = ("cnt_pos", "cnt_neg", "docs_pos", "docs_neg")
+    stats = words.unionByName(documents).unionByName(new).groupBy(*by, "word").agg(*[F.sum(c).alias(c) for c in counts])
+    return from_stats(stats, model.tokenizer, pos, neg, model.totals, model.by)
+
+
 def join_vocabulary(model: Model, tokens: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     """Inner join of token occurrences with (a projection of) the vocabulary.
 
@@ -334,6 +366,7 @@ def save(model: Model, path: str) -> None:
         "negative": model.negative,
         "totals": model.totals,
         "strip_commas": model.tokenizer.strip_commas,
+        "keep_empty": model.tokenizer.keep_empty,
         "by": ",".join(model.by),
     }
     spark.createDataFrame([settings]).coalesce(1).write.mode("overwrite").parquet(f"{path}/settings")
@@ -346,7 +379,7 @@ def load(spark, path: str) -> Model:
     return Model(
         vocab=spark.read.parquet(f"{path}/vocab"),
         classes=spark.read.parquet(f"{path}/classes"),
-        tokenizer=Tokenizer(strip_commas=bool(s["strip_commas"])),
+        tokenizer=Tokenizer(strip_commas=bool(s["strip_commas"]), keep_empty="keep_empty" in s and bool(s["keep_empty"])),
         positive=s["positive"],
         negative=s["negative"],
         totals=s["totals"],

@@ -177,3 +177,20 @@ def sorted_rank(rows: DataFrame, order: list[str], name: str = "position") -> Da
         .withColumn(name, (F.col("_offset") + index_in_part + 1).cast("bigint"))
         .drop("_part", "_row", "_offset")
     )
+
+
+def running_sums(rows: DataFrame, order: Column, columns: list[str]) -> DataFrame:
+    """Replace each of ``columns`` by its sum over the row and all rows before it.
+
+    ``order`` must differ between rows. Rows are dealt to ranges of the order and
+    summed inside each; the ranges' totals (one row per range) give the rest.
+    """
+    ranges = cut_lineage(rows).repartitionByRange(order).select("*", F.spark_partition_id().alias("_part"))
+    ranges = cut_lineage(ranges, "ranges")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_part").agg(*[F.sum(c).alias(f"_{c}") for c in columns]).select(
+        "_part", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns]
+    )
+    inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = {c: (F.sum(c).over(inside) + F.col(f"_{c}")).cast("bigint") for c in columns}
+    return ranges.join(offsets, "_part").withColumns(summed).select(*rows.columns)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from textbayes import NEGATIVE, POSITIVE
 from textbayes.functions import text as T
-from textbayes.functions.hashing import line_key
-from textbayes.operators import corpus, counts, metrics, sampling
+from textbayes.functions.hashing import digest_bucket, line_key, seeded_digest
+from textbayes.operators import corpus, counts, metrics, sampling, validation
 from textbayes.operators import mail as M
 from textbayes.operators import model as nb
 from textbayes.plans import lines as L
@@ -133,6 +133,39 @@ def repeated_holdout_by_seed(
     return metrics.evaluation_report(model, predicted)
 
 
+def cross_validate_settings(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated cells and metrics of every combination of the classifier's settings.
+
+    Each usable line is scored once per combination, by a model of the other
+    folds. Raises EmptyClassError if a fold's training lines lack a token in a class.
+    """
+    fold = digest_bucket(seeded_digest(sampling.DEFAULT_SEED, line_key())) % folds
+    usable = L.usable_rows(spark, tables_dir).select(
+        F.monotonically_increasing_id().alias("row"), "label", "text", fold.alias("fold")
+    )
+    tokenizers = [T.Tokenizer(strip_commas=s, keep_empty=k) for s in (False, True) for k in (False, True)]
+    variants = [
+        F.struct(F.lit(t.strip_commas).alias("strip_commas"), F.lit(t.keep_empty).alias("keep_empty"), t.tokens("text").alias("tokens"))
+        for t in tokenizers
+    ]
+    rows = cut_lineage(usable, "numbered-lines").select("row", "label", "fold", F.inline(F.array(*variants)))
+    settings = ("strip_commas", "keep_empty")
+    found, models = validation.fold_models(rows, "fold", ("tokens", "distinct"), settings)
+    missing = found.where("not trained").first()
+    if missing:
+        raise nb.EmptyClassError(f"the lines outside fold {missing['fold']} lack a token in one of the classes")
+    reports = []
+    for model in models:
+        predicted = nb.predict(model, nb.score(model, rows, ["row"]))
+        cells = metrics.with_metrics(metrics.confusion_matrix(predicted, POSITIVE, settings))
+        n_scored = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+        reports.append(cells.select(
+            F.lit(model.totals).alias("totals"), *settings, n_scored.alias("n_scored"),
+            "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
+        ))
+    return reports[0].unionByName(reports[1])
+
+
 # ---------------------------------------------------------------- exact holdout with evidence
 
 def _exact_holdout(spark: SparkSession, tables_dir: str):
@@ -237,6 +270,51 @@ def evaluate_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def backtest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's labelled mail classified by a model of all earlier months.
+
+    A mail's month is that of its arrival in UTC; mail without an arrival time is
+    left out. Months whose past lacks a token in a class keep their row, unscored.
+    """
+    mail = MP.mail_rows(spark, tables_dir).filter(F.col("label").isin(POSITIVE, NEGATIVE) & F.col("modification_time").isNotNull())
+    subjects = M.extract_subjects(mail, keep=("modification_time",)).select(
+        F.monotonically_increasing_id().alias("row"), "label", F.col("subject").alias("text"),
+        F.trunc(M.arrival_day("modification_time"), "month").alias("month"),
+    )
+    rows = cut_lineage(subjects, "subjects-by-month")
+    months, (model,) = validation.fold_models(rows, "month", earlier_only=True)
+    predicted = nb.predict(model, nb.score(model, rows, ["row"]))
+    cells = metrics.with_metrics(metrics.confusion_matrix(predicted, POSITIVE, ("month",)))
+    return months.select("month", "n_train", "n_test").join(cells, "month", "left")
+
+
+def update_model_from_mail(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, updated_dir: str | None = None
+) -> DataFrame:
+    """Add labelled mail to a saved model, save the result and return its vocabulary.
+
+    Without ``model_dir`` a model of all usable labelled lines is saved first.
+    The old training lines are not read again.
+    """
+    if model_dir is None:
+        model_dir = fresh_folder(spark, "model")
+        nb.save(_all_lines_model(spark, tables_dir), model_dir)
+    subjects = MP.labelled_subjects(spark, tables_dir).withColumnRenamed("subject", "text")
+    target = _out(spark, updated_dir, "updated-model")
+    nb.save(nb.updated(nb.load(spark, model_dir), subjects), target)
+    return nb.load(spark, target).vocab
+
+
+def classify_mail_folder(spark: SparkSession, lines_dir: str, mail_dir: str) -> DataFrame:
+    """Train on a folder of labelled text files and classify every message of a mail folder.
+
+    Returns (path, subject, log_odds, prediction), with paths relative to ``mail_dir``.
+    """
+    model = nb.train(corpus.filter_known_labels(files.scan_lines(spark, lines_dir)))
+    messages = files.scan_mail(spark, mail_dir)
+    return nb.score_subjects(model, messages.select("path", M.first_header_subject_of_content("content").alias("subject")))
+
+
 def train_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on every usable labelled line and save the model; returns its vocabulary."""
     target = _out(spark, model_dir, "model")

@@ -308,3 +308,8 @@ def misclassified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.filter(F.col("prediction") != F.col("label")).select(
         *KEY, "label", "prediction", "log_odds", "text"
     )
+
+
+def precision_recall_by_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the test rows at every spam cutoff, to choose how much wanted mail may be lost."""
+    return metrics.cutoff_curve(score_documents(spark, tables_dir), POSITIVE)

@@ -65,3 +65,8 @@ def subject_extraction_profile(spark: SparkSession, tables_dir: str) -> DataFram
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries of messages that arrived more than once, possibly under two classes."""
     return M.duplicate_deliveries(mail_rows(spark, tables_dir))
+
+
+def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects filed under both spam and ham in mail or labelled lines, to correct their labels."""
+    return corpus.conflicting_labels(union_corpora(spark, tables_dir))

@@ -94,6 +94,48 @@ def score_inbox_stream(
     )
 
 
+def inbox_volume_stream(
+    spark: SparkSession,
+    source_dir: str,
+    folders: DataFrame,
+    model_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Count arriving inbox mail predicted spam and ham per UTC arrival day.
+
+    Each micro-batch writes its own counts per day; ``inbox_volume`` adds them
+    up. Late mail thus corrects its own day, however long ago that was.
+    """
+    model = nb.load(spark, model_dir)
+    files = _source(spark, source_dir, tables.MAIL_FILES, max_files_per_trigger)
+    inbox = M.scan_mail_folders(files, folders, decode=False).filter(F.col("folder") == "inbox")
+    mail = inbox.select(
+        "path", M.arrival_day("modification_time").alias("day"),
+        M.first_header_subject_of_content("content").alias("text"), F.lit(None).cast("string").alias("label"),
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        predicted = nb.predict(model, nb.score(model, batch, ["path"], carry=["day"]))
+        is_positive = F.col("prediction") == model.positive
+        daily = predicted.groupBy("day").agg(F.count_if(is_positive).alias("n_spam"), F.count_if(~is_positive).alias("n_ham"))
+        daily.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    return (
+        mail.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def inbox_volume(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(day, n_spam, n_ham) over all batches that ``inbox_volume_stream`` has written."""
+    batches = read_batches(spark, output_dir, "day date, n_spam bigint, n_ham bigint")
+    return batches.groupBy("day").agg(F.sum("n_spam").alias("n_spam"), F.sum("n_ham").alias("n_ham"))
+
+
 def _running_counts(
     counted: DataFrame, output_dir: str, checkpoint_dir: str
 ) -> StreamingQuery:
