@@ -14,6 +14,10 @@ from textbayes.llm import decontamination, language, mixing, quality, similarity
 from textbayes.llm.text import table
 from textbayes.session import cut_lineage
 
+# Near copies share this percentage of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
@@ -27,7 +31,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return similarity.one_of_each(docs)
+    return similarity.one_of_each(docs, COPY_WORDS, COPY_PERCENT)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.conftest import sentence
 from textbayes.llm import similarity
 
@@ -65,3 +66,11 @@ def test_one_document_of_each_component_stays(spark, no_documents):
     kept = similarity.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, node int")).collect()
     assert sorted(r.node for r in kept) == [2, 3, 4, 5]
     assert similarity.one_of_each(no_documents).count() == 0
+
+
+def test_cleaning_drops_a_copy_with_a_fifth_appended(spark):
+    words = [f"w{i}" for i in range(150)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words[:120])), (3, " ".join(words[:150]))]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    # Of 96, 116 and 146 runs of five words, the first two texts share 83 percent, the last two 79.
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]

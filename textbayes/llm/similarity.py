@@ -1,7 +1,8 @@
 """Near-duplicate documents: an exact Jaccard join on sets of word n-grams.
 
-Two documents link when their sets of four-word shingles overlap by 85 percent
-or more. Documents connected by links form a component.
+Two documents link when their sets of shingles (runs of ``length`` words) overlap
+by ``percent`` or more; four words and 85 percent unless the caller says otherwise.
+Documents connected by links form a component.
 
 1. Equal sets are one node, known by a hash of the set.
 2. A linked pair differs in at most T shingles, T following from its size. So if
@@ -19,7 +20,7 @@ nodes, which connects groups of near copies across blocks. Afterwards, nodes
 outside their cluster's main component are compared with every block.
 
 Odd input: null and empty texts have an empty set, link with nothing and are
-components of their own; a text with fewer than four words is one shingle;
+components of their own; a text shorter than a shingle is one shingle;
 repeated rows are exact copies; an empty table gives an empty result.
 """
 
@@ -47,9 +48,9 @@ SAMPLE_TEXTS = 4096
 SAMPLE_SHARED = 5
 
 
-def _sets(texts: list) -> tuple[np.ndarray, np.ndarray]:
+def _sets(texts: list, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Bounds and sorted distinct shingle codes of each text."""
-    owners, codes = shingles_of(words_of(texts), SHINGLE)
+    owners, codes = shingles_of(words_of(texts), length)
     order = np.lexsort((codes, owners))
     owners, codes = owners[order], codes[order]
     new = np.ones(len(codes), dtype=bool)
@@ -118,7 +119,7 @@ def _parts(sizes: np.ndarray, bounds: np.ndarray, codes: np.ndarray, percent: in
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
-def common_shingles(documents: DataFrame, texts: int = SAMPLE_TEXTS, at_least: int = SAMPLE_SHARED) -> np.ndarray:
+def common_shingles(documents: DataFrame, length: int, texts: int = SAMPLE_TEXTS, at_least: int = SAMPLE_SHARED) -> np.ndarray:
     """Shingles of passages that many documents share, as found in a bounded sample.
 
     They are left out when sets are dealt to parts, because unrelated documents
@@ -133,7 +134,7 @@ def common_shingles(documents: DataFrame, texts: int = SAMPLE_TEXTS, at_least: i
         for batch in batches:
             values = batch["text"].tolist()
             for first, last in pieces(values):
-                yield pd.DataFrame({"code": _sets(values[first:last])[1].view(np.int64)})
+                yield pd.DataFrame({"code": _sets(values[first:last], length)[1].view(np.int64)})
 
     codes = rows.select("text").mapInPandas(count, "code bigint").groupBy("code").count().where(F.col("count") >= at_least)
     return np.sort(codes.select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
@@ -147,7 +148,7 @@ def _without(bounds: np.ndarray, codes: np.ndarray, common: np.ndarray) -> tuple
     return np.concatenate([np.zeros(1, np.int64), np.cumsum(keep)])[bounds], codes[keep]
 
 
-def _signatures(percent: int, ranges: int, common: np.ndarray):
+def _signatures(length: int, percent: int, ranges: int, common: np.ndarray):
     """Per batch of texts: signatures by range, with the nodes that have them."""
 
     def run(batches):
@@ -155,7 +156,7 @@ def _signatures(percent: int, ranges: int, common: np.ndarray):
         for batch in batches:
             texts, nodes, signatures = batch["text"].tolist(), [], []
             for first, last in pieces(texts):
-                bounds, codes = _sets(texts[first:last])
+                bounds, codes = _sets(texts[first:last], length)
                 keys = _keys(bounds, codes)
                 owners, found = _parts(np.diff(bounds), *_without(bounds, codes, common), percent)
                 # Of the copies that one task meets, only the first is dealt out.
@@ -246,7 +247,7 @@ def _links(bounds: np.ndarray, codes: np.ndarray, labels: np.ndarray, percent: i
     return links
 
 
-def _verify(percent: int):
+def _verify(length: int, percent: int):
     """Per task: links inside each of its blocks."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -255,7 +256,7 @@ def _verify(percent: int):
             block = block.drop_duplicates("node").sort_values(["size", "node"])
             texts, sets = block["text"].tolist(), []
             for first, last in pieces(texts):
-                bounds, codes = _sets(texts[first:last])
+                bounds, codes = _sets(texts[first:last], length)
                 sets += [codes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
             bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
             node = block["node"].to_numpy()
@@ -265,22 +266,22 @@ def _verify(percent: int):
     return run
 
 
-def _verified(documents: DataFrame, placed: DataFrame, tasks: int, percent: int) -> DataFrame:
+def _verified(documents: DataFrame, placed: DataFrame, tasks: int, length: int, percent: int) -> DataFrame:
     """Links among nodes placed as (doc_id, text_code, node, size, cluster, block, label)."""
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_code"), "text").where("text is not null")
     same = texts["doc_id"].eqNullSafe(placed["doc_id"]) & (texts["text_code"] == placed["text_code"])
     rows = placed.join(texts, same).select("node", "size", "cluster", "block", "label", "text")
     task = F.pmod(F.xxhash64("cluster", "block"), F.lit(tasks)).alias("task")
-    return cut_lineage(rows.groupBy(task).applyInPandas(_verify(percent), "a bigint, b bigint"), "links")
+    return cut_lineage(rows.groupBy(task).applyInPandas(_verify(length, percent), "a bigint, b bigint"), "links")
 
 
-def find_links(documents: DataFrame, sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
+def find_links(documents: DataFrame, sets: DataFrame, length: int, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """(node, component) of all nodes that are linked with another one.
 
     ``sets`` has (doc_id, text_code, size, node) of every document.
     """
     signed = documents.select("text").where("text is not null").mapInPandas(
-        _signatures(percent, RANGES, common_shingles(documents)), "range int, signatures binary, nodes binary, index binary"
+        _signatures(length, percent, RANGES, common_shingles(documents, length)), "range int, signatures binary, nodes binary, index binary"
     )
     neighbours = cut_lineage(signed.groupBy("range").applyInPandas(_neighbours, "a bigint, b bigint"), "neighbours")
     clusters = connected_components(neighbours).withColumnRenamed("component", "cluster")
@@ -293,7 +294,7 @@ def find_links(documents: DataFrame, sets: DataFrame, percent: int = PERCENT, bl
     first = large.groupBy("cluster", F.pmod("node", F.lit(SHARED)).alias("s")).agg(F.min("node").alias("node")).select("cluster", "node")
     everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     shared = large.join(first, ["cluster", "node"], "left_semi").withColumn("block", everywhere)
-    found = _verified(documents, nodes.unionByName(shared).withColumn("label", F.col("node")), tasks, percent)
+    found = _verified(documents, nodes.unionByName(shared).withColumn("label", F.col("node")), tasks, length, percent)
     components = connected_components(found)
     if large.isEmpty():
         return components
@@ -302,31 +303,31 @@ def find_links(documents: DataFrame, sets: DataFrame, percent: int = PERCENT, bl
     sizes = labelled.groupBy("cluster", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "label")).alias("main")).select("cluster", "main.label")
     outside = labelled.join(main, ["cluster", "label"], "left_anti").withColumn("block", everywhere)
-    across = _verified(documents, labelled.unionByName(outside.select(labelled.columns)), tasks, percent)
+    across = _verified(documents, labelled.unionByName(outside.select(labelled.columns)), tasks, length, percent)
     return connected_components(found.unionByName(across))
 
 
-def measured_sets(documents: DataFrame) -> DataFrame:
+def measured_sets(documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, text_code, size, node): size and hash of every document's shingle set."""
 
     @F.pandas_udf("size bigint, node bigint")
     def measure(texts: pd.Series) -> pd.DataFrame:
         values, found = texts.tolist(), []
         for first, last in pieces(values):
-            bounds, codes = _sets(values[first:last])
+            bounds, codes = _sets(values[first:last], length)
             found.append(pd.DataFrame({"size": np.diff(bounds), "node": _keys(bounds, codes)}))
         return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"size": [], "node": []}, dtype="int64")
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_code"), measure("text").alias("_set")).select("doc_id", "text_code", "_set.*")
 
 
-def components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def components(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
     ``component_id`` is the smallest doc_id that can be reached by links.
     """
-    sets = cut_lineage(measured_sets(documents), "sets")
-    linked = find_links(documents, sets, percent)
+    sets = cut_lineage(measured_sets(documents, length), "sets")
+    linked = find_links(documents, sets, length, percent)
     own = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = own.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     with_set = own.where("size > 0").join(smallest, "component").select("doc_id", "size", "component_id")
@@ -334,9 +335,9 @@ def components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     return with_set.unionByName(alone).withColumnRenamed("size", "n_shingles")
 
 
-def one_of_each(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def one_of_each(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The documents that stand for their component, with all their columns; repeated rows stay one row."""
-    kept = components(documents, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = components(documents, length, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
     return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
 
 
