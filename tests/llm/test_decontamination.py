@@ -51,6 +51,13 @@ def test_removal_keeps_clean_documents_and_columns(spark, documents, texts):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - gone and gone
 
 
+def test_removal_keeps_clean_documents_that_share_an_id(spark):
+    rows = [(None, "one two three"), (None, "four five six"), (1, "x one two three"), (1, "seven"), (None, None)]
+    benchmark = spark.createDataFrame([(1, "one two three")], "item_id bigint, text string")
+    kept = decontamination.remove_contaminated(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark)
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4]}
+
+
 def test_empty_tables(spark, documents, no_documents, texts):
     none = spark.createDataFrame([], "item_id bigint, text string")
     rows = decontamination.find_passages(documents, none).collect()

@@ -68,6 +68,12 @@ def test_one_document_of_each_component_stays(spark, no_documents):
     assert similarity.one_of_each(no_documents).count() == 0
 
 
+def test_different_texts_stay_if_their_ids_are_null_or_repeated(spark):
+    texts = [(None, "a b c d e"), (None, "f g h i j"), (None, None), (1, "k l m n o"), (1, "p q r s t"), (2, "P q r s t"), (1, "k l m n o")]
+    kept = similarity.one_of_each(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, texts[:5]))
+
+
 def test_cleaning_drops_a_copy_with_a_fifth_appended(spark):
     words = [f"w{i}" for i in range(150)]
     rows = [(1, " ".join(words[:100])), (2, " ".join(words[:120])), (3, " ".join(words[:150]))]

@@ -45,8 +45,8 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: n_words, n_hit, n_items, items (sorted ids) and contaminated."""
+def _passages(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The columns of ``find_passages`` and text_code, the hash of the document's text."""
     spark = documents.sparkSession
     windows = benchmark_windows(benchmark, window)
     sizes = windows.groupBy("length").agg(F.count("*").alias("n")).collect()
@@ -110,20 +110,26 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
         .select(
-            "doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), "items",
+            "doc_id", "text_code", "n_words", covered.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), "items",
             (F.size("spans") > 0).alias("contaminated"),
         )
     )
 
 
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per document: n_words, n_hit, n_items, items (sorted ids) and contaminated."""
+    return _passages(documents, benchmark, window).drop("text_code")
+
+
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without a benchmark passage, with all their columns.
 
-    Every row whose id belongs to a contaminated document goes; a null id is an
-    id like any other here.
+    A document is known by its id and text together, so clean documents stay
+    even if their id is null or also that of a contaminated one.
     """
-    bad = find_passages(documents, benchmark, window).where("contaminated").select(F.col("doc_id").alias("_bad_id")).distinct()
-    return documents.join(bad, documents["doc_id"].eqNullSafe(bad["_bad_id"]), "left_anti")
+    bad = _passages(documents, benchmark, window).where("contaminated").select(F.col("doc_id").alias("_bad_id"), F.col("text_code").alias("_bad_text"))
+    same = documents["doc_id"].eqNullSafe(bad["_bad_id"]) & (F.xxhash64(documents["text"]) == bad["_bad_text"])
+    return documents.join(bad, same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -321,14 +321,20 @@ def measured_sets(documents: DataFrame, length: int) -> DataFrame:
     return documents.select("doc_id", F.xxhash64("text").alias("text_code"), measure("text").alias("_set")).select("doc_id", "text_code", "_set.*")
 
 
+def _assigned(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """(doc_id, text_code, size, component) of every document; an empty set has no component."""
+    sets = cut_lineage(measured_sets(documents, length), "sets")
+    own = sets.join(find_links(documents, sets, length, percent), "node", "left")
+    component = F.when(F.col("size") > 0, F.coalesce("component", "node"))
+    return own.select("doc_id", "text_code", "size", component.alias("component"))
+
+
 def components(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
     ``component_id`` is the smallest doc_id that can be reached by links.
     """
-    sets = cut_lineage(measured_sets(documents, length), "sets")
-    linked = find_links(documents, sets, length, percent)
-    own = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    own = _assigned(documents, length, percent)
     smallest = own.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     with_set = own.where("size > 0").join(smallest, "component").select("doc_id", "size", "component_id")
     alone = own.where("size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
@@ -336,9 +342,18 @@ def components(documents: DataFrame, length: int = SHINGLE, percent: int = PERCE
 
 
 def one_of_each(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents that stand for their component, with all their columns; repeated rows stay one row."""
-    kept = components(documents, length, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """The documents that stand for their component, with all their columns.
+
+    A document is known by its id and text together, as ids may be null or
+    repeated. Rows that repeat both stay one row.
+    """
+    own = _assigned(documents, length, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_code")).alias("first")
+    with_set = own.where("size > 0").groupBy("component").agg(first).select("first.doc_id", "first.text_code")
+    kept = with_set.unionByName(own.where("size = 0").select("doc_id", "text_code").distinct()).toDF("_kept_id", "_kept_text")
+    coded = documents.withColumn("_text_code", F.xxhash64("text"))
+    same = coded["doc_id"].eqNullSafe(kept["_kept_id"]) & (coded["_text_code"] == kept["_kept_text"])
+    return coded.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_code"]).drop("_text_code")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
