@@ -80,3 +80,9 @@ def test_cleaning_drops_a_copy_with_a_fifth_appended(spark):
     kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     # Of 96, 116 and 146 runs of five words, the first two texts share 83 percent, the last two 79.
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_ranges_grow_with_the_collection(spark):
+    sets = spark.createDataFrame([(similarity.RANGE_SHINGLES * 99,), (1,)], "size bigint")
+    assert similarity.ranges_for(sets) == 100
+    assert similarity.ranges_for(sets.limit(0)) == similarity.RANGES

@@ -39,7 +39,9 @@ from textbayes.session import cut_lineage
 SHINGLE = 4
 PERCENT = 85
 GROUPS = 64
+# Codes are gathered in ranges, each of about this many shingles of text.
 RANGES = 64
+RANGE_SHINGLES = 5_000_000
 BLOCK = 3000
 SHARED = 16
 LEAF = 32
@@ -275,13 +277,20 @@ def _verified(documents: DataFrame, placed: DataFrame, tasks: int, length: int,
     return cut_lineage(rows.groupBy(task).applyInPandas(_verify(length, percent), "a bigint, b bigint"), "links")
 
 
+def ranges_for(sets: DataFrame) -> int:
+    """How many ranges keep what one task gathers bounded, however large the collection."""
+    shingles = sets.agg(F.sum("size").alias("n")).first()["n"] or 0
+    return max(RANGES, -(-shingles // RANGE_SHINGLES))
+
+
 def find_links(documents: DataFrame, sets: DataFrame, length: int, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """(node, component) of all nodes that are linked with another one.
 
     ``sets`` has (doc_id, text_code, size, node) of every document.
     """
+    ranges = ranges_for(sets)
     signed = documents.select("text").where("text is not null").mapInPandas(
-        _signatures(length, percent, RANGES, common_shingles(documents, length)), "range int, signatures binary, nodes binary, index binary"
+        _signatures(length, percent, ranges, common_shingles(documents, length)), "range int, signatures binary, nodes binary, index binary"
     )
     neighbours = cut_lineage(signed.groupBy("range").applyInPandas(_neighbours, "a bigint, b bigint"), "neighbours")
     clusters = connected_components(neighbours).withColumnRenamed("component", "cluster")
