@@ -51,6 +51,7 @@ def near_copies(rng):
 
 @pytest.mark.parametrize("block", [similarity.BLOCK, 5])
 def test_components_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(similarity.common_shingles, "__defaults__", (similarity.RANGES, 5))
     rng = random.Random(block)
     rows = [(i, t) for i, t in enumerate(near_copies(rng))]
     rng.shuffle(rows)
@@ -86,3 +87,22 @@ def test_ranges_grow_with_the_collection(spark):
     sets = spark.createDataFrame([(similarity.RANGE_SHINGLES * 99,), (1,)], "size bigint")
     assert similarity.ranges_for(sets) == 100
     assert similarity.ranges_for(sets.limit(0)) == similarity.RANGES
+
+
+def test_places_stay_small_and_all_that_can_link_meet(spark):
+    rows = [(i, 7, 10 + 3 * i // 2, i, 0) for i in range(300)]
+    nodes = spark.createDataFrame(rows, "node bigint, cluster bigint, size bigint, label bigint, block bigint").drop("block")
+    nodes = similarity._by_size(nodes, 20, "block")
+    places = {}
+    for r in similarity._meetings(nodes, nodes, 85, 20).collect():
+        places.setdefault(r.block, set()).add(r.node)
+    assert max(map(len, places.values())) <= 2 * 21
+    met = {(a, b) for place in places.values() for a in place for b in place}
+    sizes = {r[0]: r[2] for r in rows}
+    assert all((a, b) in met for a in sizes for b in sizes if 85 * sizes[a] <= 100 * sizes[b] <= 100 * sizes[a])
+
+
+def test_common_shingles_are_counted_over_all_documents(spark):
+    rows = [(f"own{i} text{i} of{i} its{i} " + ("one shared passage here" if i % 100 == 0 else ""),) for i in range(10_000)]
+    found = similarity.common_shingles(spark.createDataFrame(rows, "text string"), 4, at_least=100)
+    assert found.tolist() == (similarity._sets(["one shared passage here"], 4)[1] & similarity.HEAD).tolist()

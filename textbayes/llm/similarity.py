@@ -15,9 +15,10 @@ Documents connected by links form a component.
    Pairs that survive are verified on the sets. Nodes already connected need no
    further check.
 
-Large clusters are cut into blocks. Each block also gets the cluster's first
-nodes, which connects groups of near copies across blocks. Afterwards, nodes
-outside their cluster's main component are compared with every block.
+Large clusters are cut into blocks by set size. Each block also gets the cluster's
+first nodes, which connects groups of near copies across blocks. Afterwards, nodes
+outside their cluster's main component are cut into chunks the same way, and each
+chunk meets the blocks whose sizes it can link with, one block at a time.
 
 Odd input: null and empty texts have an empty set, link with nothing and are
 components of their own; a text shorter than a shingle is one shingle;
@@ -28,7 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textbayes.llm.components import connected_components
@@ -45,9 +46,13 @@ RANGE_SHINGLES = 5_000_000
 BLOCK = 3000
 SHARED = 16
 LEAF = 32
-# Texts sampled for common passages, and how many of them must share a shingle.
-SAMPLE_TEXTS = 4096
-SAMPLE_SHARED = 5
+# In a block, a set of so many shingles weighs as much as two very small ones.
+LONG = 1000
+# Documents that must hold a shingle to make it common, and how many are listed.
+COMMON = 64
+COMMON_LISTED = 1 << 21
+# Common shingles are known by the upper 40 bits of their codes.
+HEAD = np.uint64(0xFFFFFFFFFF000000)
 
 
 def _sets(texts: list, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,23 +86,25 @@ def _levels(percent: int) -> np.ndarray:
     return np.array(levels, dtype=np.int64)
 
 
-def _parts(sizes: np.ndarray, bounds: np.ndarray, codes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _parts(bounds: np.ndarray, codes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(index of the set, signature) of the parts of all sets.
 
     A set is dealt to parts on its own level, where it meets larger partners,
-    and on the level below, where it meets smaller ones. Parts with fewer than
-    two shingles are common to many sets. There are spare parts to make up for
-    them; only a set with more poor parts than spare ones needs them all, as two
-    such sets may have nothing else in common. ``sizes`` are those of the whole
-    sets, of which ``bounds`` and ``codes`` may leave out some shingles.
+    and on the level below, where it meets smaller ones. Unrelated sets often
+    have parts in common that hold fewer than two shingles, or fewer than two
+    that are not ``common``. There are spare parts to make up for them: a set
+    leaves out both kinds, or only the first, or none, whichever is the most that
+    its spare parts allow. The kind follows from what a part holds, so of the
+    parts that a linked pair has in common, both sets keep one.
     """
-    levels, left = _levels(percent), np.diff(bounds)
+    levels, sizes = _levels(percent), np.diff(bounds)
     own = np.searchsorted(levels, sizes, side="right") - 1
+    rare = ~_listed(codes, common)
     out = []
     for down in (0, 1):
         level = own - down
         sets = np.flatnonzero((sizes > 0) & (level >= 0))
-        level, lengths = level[sets], left[sets]
+        level, lengths = level[sets], sizes[sets]
         different = most_different(levels[level + 1] - 1, percent)
         # Sets that may not differ at all are equal, and equal sets are one node.
         sets, level, lengths, different = (x[different > 0] for x in (sets, level, lengths, different))
@@ -113,41 +120,49 @@ def _parts(sizes: np.ndarray, bounds: np.ndarray, codes: np.ndarray, percent: in
         ends = np.cumsum(filled)
         content = sums[ends] - sums[ends - filled]
         owner = np.repeat(np.arange(len(sets)), n_parts)
-        poor = filled < 2
-        keep = ~poor | (np.bincount(owner, poor, len(sets)) > spare)[owner]
+        tiny, plain = filled < 2, np.bincount(slot[rare[at]], minlength=n_parts.sum()) < 2
+        few_tiny, few_plain = ((np.bincount(owner, x, len(sets)) <= spare)[owner] for x in (tiny, plain))
+        keep = ~(tiny & few_tiny | plain & few_plain)
         number = np.arange(len(content)) - first[owner]
         place = mix((level[owner] * 100_000_007 + number).astype(np.uint64) + np.uint64(1))
         out.append((sets[owner][keep], mix(content + place)[keep]))
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
-def common_shingles(documents: DataFrame, length: int, texts: int = SAMPLE_TEXTS, at_least: int = SAMPLE_SHARED) -> np.ndarray:
-    """Shingles of passages that many documents share, as found in a bounded sample.
+def common_shingles(documents: DataFrame, length: int, ranges: int = RANGES, at_least: int = COMMON) -> np.ndarray:
+    """Sorted heads of the shingles that many documents hold, counted over all documents.
 
-    They are left out when sets are dealt to parts, because unrelated documents
-    would meet in parts that hold nothing else. Any choice gives the same links:
-    without the same shingles, two sets differ in no more shingles than before.
+    Of a very long list, the most frequent ones are returned. Any choice gives
+    the same links; this one keeps unrelated documents from meeting in passages
+    that many share.
     """
-    key = F.xxhash64("text")
-    buckets = documents.where("text is not null").groupBy(F.pmod(key, F.lit(texts)).alias("bucket")).agg(F.min(key).alias("key")).select("key")
-    rows = documents.select(key.alias("key"), "text").join(F.broadcast(buckets), "key").dropDuplicates(["key"])
 
-    def count(batches):
+    def gather(batches):
         for batch in batches:
             values = batch["text"].tolist()
             for first, last in pieces(values):
-                yield pd.DataFrame({"code": _sets(values[first:last], length)[1].view(np.int64)})
+                heads = np.sort(_sets(values[first:last], length)[1] & HEAD)
+                cuts = cuts_of(heads, ranges)
+                rows = [(k, pack(heads[cuts[k] : cuts[k + 1]])) for k in range(ranges) if cuts[k] < cuts[k + 1]]
+                yield pd.DataFrame(rows, columns=["range", "heads"])
 
-    codes = rows.select("text").mapInPandas(count, "code bigint").groupBy("code").count().where(F.col("count") >= at_least)
-    return np.sort(codes.select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        heads, n = np.unique(np.concatenate([unpack(x) for x in rows["heads"]]), return_counts=True)
+        heads, n = heads[n >= at_least], n[n >= at_least]
+        most = np.argsort(-n, kind="stable")[: max(1, COMMON_LISTED // ranges)]
+        return pd.DataFrame({"heads": [heads[most].tobytes()]})
 
+    gathered = documents.select("text").where("text is not null").mapInPandas(gather, "range int, heads binary")
+    found = gathered.groupBy("range").applyInPandas(count, "heads binary").collect()
+    return np.sort(np.frombuffer(b"".join(bytes(r["heads"]) for r in found), np.uint64))
 
-def _without(bounds: np.ndarray, codes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sets without the common shingles."""
-    if not len(common) or not len(codes):
-        return bounds, codes
-    keep = common[np.minimum(np.searchsorted(common, codes), len(common) - 1)] != codes
-    return np.concatenate([np.zeros(1, np.int64), np.cumsum(keep)])[bounds], codes[keep]
+
+def _listed(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which of the codes are common."""
+    if not len(common):
+        return np.zeros(len(codes), dtype=bool)
+    heads = codes & HEAD
+    return common[np.minimum(np.searchsorted(common, heads), len(common) - 1)] == heads
 
 
 def _signatures(length: int, percent: int, ranges: int, common: np.ndarray):
@@ -160,7 +175,7 @@ def _signatures(length: int, percent: int, ranges: int, common: np.ndarray):
             for first, last in pieces(texts):
                 bounds, codes = _sets(texts[first:last], length)
                 keys = _keys(bounds, codes)
-                owners, found = _parts(np.diff(bounds), *_without(bounds, codes, common), percent)
+                owners, found = _parts(bounds, codes, common, percent)
                 # Of the copies that one task meets, only the first is dealt out.
                 new = np.zeros(len(keys), dtype=bool)
                 for i, key in enumerate(keys.tolist()):
@@ -268,13 +283,44 @@ def _verify(length: int, percent: int):
     return run
 
 
-def _verified(documents: DataFrame, placed: DataFrame, tasks: int, length: int, percent: int) -> DataFrame:
+def _verified(documents: DataFrame, placed: DataFrame, task: Column, length: int, percent: int) -> DataFrame:
     """Links among nodes placed as (doc_id, text_code, node, size, cluster, block, label)."""
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_code"), "text").where("text is not null")
     same = texts["doc_id"].eqNullSafe(placed["doc_id"]) & (texts["text_code"] == placed["text_code"])
     rows = placed.join(texts, same).select("node", "size", "cluster", "block", "label", "text")
-    task = F.pmod(F.xxhash64("cluster", "block"), F.lit(tasks)).alias("task")
-    return cut_lineage(rows.groupBy(task).applyInPandas(_verify(length, percent), "a bigint, b bigint"), "links")
+    return cut_lineage(rows.groupBy(task.alias("task")).applyInPandas(_verify(length, percent), "a bigint, b bigint"), "links")
+
+
+def _by_size(nodes: DataFrame, block: int, name: str) -> DataFrame:
+    """Number each cluster's nodes by size into blocks of up to about ``block`` nodes, fewer if they are long."""
+    weight = F.col("size") + LONG
+    sizes = nodes.groupBy("cluster", "size").agg(F.count("*").alias("_n"))
+    upto = F.sum(F.col("_n") * weight).over(Window.partitionBy("cluster").orderBy("size"))
+    sizes = sizes.withColumn("_before", upto - F.col("_n") * weight)
+    place = F.col("_before") + F.pmod(F.xxhash64("node"), "_n") * weight
+    return nodes.join(sizes, ["cluster", "size"]).withColumn(name, F.floor(place / (block * LONG))).drop("_n", "_before")
+
+
+def _spans(nodes: DataFrame, name: str) -> DataFrame:
+    """Smallest and largest set of every block."""
+    return nodes.groupBy("cluster", name).agg(F.min("size").alias(f"{name}_low"), F.max("size").alias(f"{name}_high"))
+
+
+def _meetings(nodes: DataFrame, outside: DataFrame, percent: int, block: int) -> DataFrame:
+    """``nodes`` and the ones ``outside`` placed so that each of the latter meets all it can link with.
+
+    A place holds nodes of one block and one chunk of the nodes outside.
+    """
+    chunks = cut_lineage(_by_size(outside, block, "chunk"), "chunks")
+    can_link = (F.col("chunk_high") * 100 >= F.col("block_low") * percent) & (F.col("block_high") * 100 >= F.col("chunk_low") * percent)
+    pairs = cut_lineage(_spans(nodes, "block").join(_spans(chunks, "chunk"), "cluster").where(can_link), "pairs")
+
+    def sent(rows: DataFrame, own: str, other: str) -> DataFrame:
+        near = (F.col("size") * 100 >= F.col(f"{other}_low") * percent) & (F.col(f"{other}_high") * 100 >= F.col("size") * percent)
+        place = F.shiftleft("block", 31) + F.col("chunk")
+        return rows.join(pairs, ["cluster", own]).where(near).withColumn("block", place).select(nodes.columns)
+
+    return sent(nodes, "block", "chunk").unionByName(sent(chunks.drop("block"), "chunk", "block"))
 
 
 def ranges_for(sets: DataFrame) -> int:
@@ -290,20 +336,20 @@ def find_links(documents: DataFrame, sets: DataFrame, length: int, percent: int
     """
     ranges = ranges_for(sets)
     signed = documents.select("text").where("text is not null").mapInPandas(
-        _signatures(length, percent, ranges, common_shingles(documents, length)), "range int, signatures binary, nodes binary, index binary"
+        _signatures(length, percent, ranges, common_shingles(documents, length, ranges)), "range int, signatures binary, nodes binary, index binary"
     )
     neighbours = cut_lineage(signed.groupBy("range").applyInPandas(_neighbours, "a bigint, b bigint"), "neighbours")
     clusters = connected_components(neighbours).withColumnRenamed("component", "cluster")
     one_each = sets.where("size > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_code", "size")).alias("first")).select("node", "first.*")
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    nodes = cut_lineage(clusters.join(one_each, "node").join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "nodes")
-    tasks = max(1, 2 * nodes.count() // block) * 4
+    nodes = cut_lineage(_by_size(clusters.join(one_each, "node"), block, "block"), "nodes")
+    weight = nodes.agg(F.sum(F.col("size") + LONG).alias("all")).first()["all"] or 0
+    tasks = max(1, 2 * weight // (block * LONG)) * 4
+    place = F.xxhash64("cluster", "block")
 
-    large = nodes.where("blocks > 1")
+    large = nodes.join(nodes.where("block > 0").select("cluster").distinct(), "cluster", "left_semi")
     first = large.groupBy("cluster", F.pmod("node", F.lit(SHARED)).alias("s")).agg(F.min("node").alias("node")).select("cluster", "node")
-    everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    shared = large.join(first, ["cluster", "node"], "left_semi").withColumn("block", everywhere)
-    found = _verified(documents, nodes.unionByName(shared).withColumn("label", F.col("node")), tasks, length, percent)
+    shared = large.join(first, ["cluster", "node"], "left_semi").drop("block").join(large.select("cluster", "block").distinct(), "cluster")
+    found = _verified(documents, nodes.unionByName(shared).withColumn("label", F.col("node")), F.pmod(place, F.lit(tasks)), length, percent)
     components = connected_components(found)
     if large.isEmpty():
         return components
@@ -311,8 +357,8 @@ def find_links(documents: DataFrame, sets: DataFrame, length: int, percent: int
     labelled = large.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     sizes = labelled.groupBy("cluster", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "label")).alias("main")).select("cluster", "main.label")
-    outside = labelled.join(main, ["cluster", "label"], "left_anti").withColumn("block", everywhere)
-    across = _verified(documents, labelled.unionByName(outside.select(labelled.columns)), tasks, length, percent)
+    outside = labelled.join(main, ["cluster", "label"], "left_anti")
+    across = _verified(documents, _meetings(labelled, outside, percent, block), place, length, percent)
     return connected_components(found.unionByName(across))
 
 
