@@ -28,5 +28,26 @@ def test_base_phrases_match_a_plain_search(spark):
     assert (found[10].labels, found[11].labels) == ("gpl-3", "mit")
 
 
+HEADER = """/* This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation{} of the License, or
+ * (at your option) any later version.
+ */ int main() {{}}"""
+
+
+def test_headers_of_source_files(spark):
+    cases = [
+        (HEADER.format(";", "", "; either version 2"), "gpl-2"),
+        (HEADER.format(":", "", ", either version 3"), "gpl-3"),
+        (HEADER.format(";", "", "; either version 2").replace(" of the License", ""), "gpl-2"),
+        (HEADER.format(";", "", "; version 2"), "gpl-2"),
+        (HEADER.format(";", "", ", version 3"), "gpl-3"),
+        (HEADER.format(";", "Lesser ", "; either version 3"), "lgpl"),
+        (HEADER.format(";", "Affero ", ", either version 3"), ""),
+    ]
+    found = licenses.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: label for i, (_, label) in enumerate(cases)}
+
+
 def test_empty_table(no_documents):
     assert licenses.scan(no_documents).count() == 0

@@ -31,6 +31,10 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# How source files under the GPL begin; older ones lack "of the license", others "either".
+_GPL_FILE = "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"
+_GPL_KEY = "gnu general public license as published by the free software foundation"
+
 # Label, notice and the phrase in it that must stand word for word.
 NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "you may not use this file except in compliance with the license"),
@@ -39,7 +43,11 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
     ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-2", f"{_GPL_FILE} either version 2 of the license or at your option any later version", f"{_GPL_KEY} either version 2"),
+    ("gpl-2", f"{_GPL_FILE} version 2 of the license", f"{_GPL_KEY} version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-3", f"{_GPL_FILE} either version 3 of the license or at your option any later version", f"{_GPL_KEY} either version 3"),
+    ("gpl-3", f"{_GPL_FILE} version 3 of the license", f"{_GPL_KEY} version 3"),
     ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
