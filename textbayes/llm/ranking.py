@@ -39,7 +39,7 @@ BEST = 50
 BLOCK_CHARACTERS = 1 << 24
 FIRST_SHARE = 16
 # Cells of the table (documents, terms) that is searched at once, and children of a node.
-CELLS = 1 << 22
+CELLS = 1 << 20
 DOCUMENT_FAN, ITEM_FAN, LEVELS = 16, 4, 3
 LEAST_SCORE = 1
 
