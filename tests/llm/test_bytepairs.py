@@ -54,13 +54,15 @@ def test_long_pretokens_and_texts(ranks, monkeypatch):
         assert [ids.tolist() for ids in encoder.encode(texts)] == [plain.encode_ordinary(text) for text in texts]
 
 
-def test_round_trip_through_columns(spark, ranks, texts):
-    rows = spark.createDataFrame([(i, text, i) for i, text in enumerate(texts)], "k int, text string, data int").repartition(3)
-    found = bytepairs.decode(bytepairs.encode(rows, ranks), ranks, data="bytes").collect()
+def test_round_trip_through_columns(spark, ranks, texts, monkeypatch):
+    monkeypatch.setattr(bytepairs, "TOGETHER", 3000)
+    rows = spark.createDataFrame([(i, text, i) for i, text in enumerate(texts)], "doc_id bigint, text string, ids int").repartition(3)
+    found = bytepairs.decode(bytepairs.encode(rows, ranks, decoded=True), ranks, data="again").collect()
     plain = library(ranks)
-    assert len(found) == len(texts)
+    assert sorted(row.doc_id for row in found) == list(range(len(texts)))
     for row in found:
-        assert row.ids == plain.encode_ordinary(texts[row.k] or "") and bytes(row.bytes) == (texts[row.k] or "").encode() and row.data == row.k
+        text = texts[row.doc_id] or ""
+        assert row.ids == plain.encode_ordinary(text) and bytes(row.data) == bytes(row.again) == text.encode()
 
 
 def test_null_ids_have_no_bytes(spark, ranks):

@@ -11,7 +11,7 @@ merges a pair in all of them; each long pre-token has its own, in which a merge
 costs the same among ten million bytes as among a thousand.
 
 Odd input: a null text is an empty text and has no ids; null ids decode to no
-bytes; other columns pass through. Texts of any length are encoded whole: they
+bytes; encoding ignores columns other than the id and the text. Texts of any length are encoded whole: they
 are cut only in front of white space, where a pre-token always ends.
 """
 
@@ -28,15 +28,20 @@ from math import isqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.llm.text import table
+from textbayes.llm.wordcodes import pieces
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded pre-tokens that a Python worker remembers; when full, it starts anew.
 REMEMBERED = 400_000
+# Characters of texts that are encoded together.
+TOGETHER = 1 << 22
 PIECE_CHARACTERS = 1 << 20
 # Pre-tokens of more bytes are merged one by one.
 LONG = 64
@@ -90,12 +95,12 @@ def pretokens(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def pieces(text: str) -> Iterator[str]:
+def cut(text: str) -> Iterator[str]:
     """``text`` in pieces of about PIECE_CHARACTERS that end where a pre-token does."""
     begin = 0
-    while len(text) - begin > PIECE_CHARACTERS and (cut := NEXT_PIECE.search(text, begin + PIECE_CHARACTERS)):
-        yield text[begin : cut.start()]
-        begin = cut.start()
+    while len(text) - begin > PIECE_CHARACTERS and (end := NEXT_PIECE.search(text, begin + PIECE_CHARACTERS)):
+        yield text[begin : end.start()]
+        begin = end.start()
     yield text[begin:]
 
 
@@ -265,7 +270,7 @@ class Encoder:
             self.forget()
         number, known = self.numbers.__getitem__, len(self.numbers)
         used = [
-            np.concatenate([np.fromiter(map(number, words), np.int64, len(words)) for words in map(pretokens, pieces(text or ""))])
+            np.concatenate([np.fromiter(map(number, words), np.int32, len(words)) for words in map(pretokens, cut(text or ""))])
             for text in texts
         ]
         if len(self.numbers) > known:
@@ -279,33 +284,53 @@ class Encoder:
         return self.ids[np.repeat(starts - ends + counts, counts) + np.arange(counts.sum())]
 
 
-def encode(texts: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
-    """``texts`` with the token ids of its column ``text`` as an array column ``ids``.
+def encode(documents: DataFrame, ranks: dict[bytes, int], decoded: bool = False) -> DataFrame:
+    """(doc_id, ids) of documents (doc_id, text): the token ids of every text.
 
-    ``ranks`` is sent to every executor; its size is that of the tokenizer, whatever the data.
+    With ``decoded`` there is a third column ``data``, the bytes that the ids decode
+    to, for checks of the round trip in the same pass. ``ranks`` is sent to every
+    executor; its size is that of the tokenizer, whatever the data.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
+        tokens = tokens_of(shared.value)
         for batch in batches:
-            yield pd.Series(encoder.encode(batch), dtype=object)
+            sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_pylist()
+            # Ranges stand for the texts, of which only the lengths are needed here.
+            for first, last in pieces(list(map(range, sizes)), TOGETHER):
+                found = encoder.encode(batch.column("text")[first:last].to_pylist())
+                columns = {
+                    "doc_id": batch.column("doc_id")[first:last],
+                    "ids": pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found)),
+                }
+                if decoded:
+                    columns["data"] = pa.array([bytes_of(ids, tokens) for ids in found], pa.binary())
+                yield pa.record_batch(columns)
 
-    return texts.withColumn(ids, encoded(F.col(text)))
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>" + ", data binary" * decoded)
+
+
+def tokens_of(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
+def bytes_of(ids: np.ndarray | None, tokens: dict[int, bytes]) -> bytes:
+    """What token ids stand for."""
+    return b"".join(map(tokens.__getitem__, () if ids is None else ids.tolist()))
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", data: str = "data") -> DataFrame:
     """``tokens`` with the bytes that its array column ``ids`` stands for as a binary column ``data``."""
-    shared = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = tokens.sparkSession.sparkContext.broadcast(tokens_of(ranks))
 
     @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
+    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([b"".join(map(token, () if value is None else value.tolist())) for value in batch], dtype=object)
+            yield pd.Series([bytes_of(value, shared.value) for value in batch], dtype=object)
 
-    return tokens.withColumn(data, decoded(F.col(ids)))
+    return tokens.withColumn(data, joined(F.col(ids)))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -314,9 +339,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     ``tokenizer_dir`` holds the rank file; the environment variable TOKENIZER_DIR names it by default.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = decode(encode(documents, ranks).drop("text"), ranks)
-    return both.select(
+    return encode(table(spark, tables_dir, "documents"), ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),

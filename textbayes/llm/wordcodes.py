@@ -97,12 +97,12 @@ def words_of(texts: Sequence[str | None], kind: np.ndarray = SPACE_WORDS, codes:
     return Words(mix((sums[ends] - sums[starts]) * down[starts]), bounds, starts, ends, data)
 
 
-def pieces(texts: Sequence[str | None]):
-    """Index ranges (first, last + 1) of consecutive texts of about PIECE_BYTES together."""
+def pieces(texts: Sequence[str | None], most: int = PIECE_BYTES):
+    """Index ranges (first, last + 1) of consecutive texts of about ``most`` characters together."""
     first, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text or "")
-        if size >= PIECE_BYTES:
+        if size >= most:
             yield first, i + 1
             first, size = i + 1, 0
     if first < len(texts):
