@@ -157,7 +157,7 @@ def test_save_and_load_keep_the_tokenizer(frames, scratch):
     assert a == pytest.approx(b)
 
 
-def test_salted_join_when_the_vocabulary_is_not_broadcast(frames):
+def test_scores_when_the_vocabulary_is_not_broadcast(frames):
     """With broadcasts disabled the salted shuffle join gives the same scores."""
     train, test = frames
     spark = train.sparkSession
@@ -168,7 +168,7 @@ def test_salted_join_when_the_vocabulary_is_not_broadcast(frames):
         scored = nb.score(m, test, ["doc_id"])
         plan = scored._jdf.queryExecution().executedPlan().toString()
         got = {r["doc_id"]: r["log_odds"] for r in scored.collect()}
-        assert "_salt" in plan
+        assert "_frequent" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for doc_id, want in LOG_ODDS["tokens"].items():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import random
 from fractions import Fraction
 
 import pytest
@@ -30,6 +32,38 @@ def test_every_file_gives_its_lines(spark, scratch):
         assert got[line[:2]] == line[2]
 
 
+def test_lines_of_files_larger_than_a_split(spark, scratch):
+    """Numbers go on from split to split, whatever ends the lines and the file."""
+    rng = random.Random(4)
+    os.makedirs(f"{scratch}/in")
+    expected = []
+    for k, end in enumerate([b"", b"\n", b"\n\n", b"\r\n", b"\r"]):
+        lines = [rng.choice([b"", b"x" * rng.randint(1, 3000), "é ß".encode(), b"spam,\"a\""]) for _ in range(400)]
+        content = (b"\xef\xbb\xbf" if k == 1 else b"") + b"".join(line + rng.choice([b"\n", b"\n", b"\r\n", b"\r"]) for line in lines) + b"last" + end
+        with open(f"{scratch}/in/{k} +.csv", "wb") as out:
+            out.write(content)
+        # CR LF is one end; a CR that ends the whole file has no line behind it.
+        text = content.removeprefix(b"\xef\xbb\xbf").decode().replace("\r\n", "\n")
+        text = text.removesuffix("\r").replace("\r", "\n")
+        expected += [(f"{k} +.csv", n, line) for n, line in enumerate(text.split("\n"), 1)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = files.scan_lines(spark, f"{scratch}/in").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_exported_lines_are_in_the_order_of_their_positions(spark, sf0001, scratch):
+    result = jobs.prepare_subject_corpus(spark, sf0001, f"{scratch}/out").orderBy("position").collect()
+    written = []
+    for name in sorted(glob.glob(f"{scratch}/out/part-*")):
+        with open(name, encoding="utf-8", newline="") as lines:
+            written += lines.read().split("\n")[:-1]
+    assert written == [r.line for r in result] and [r.position for r in result] == list(range(1, len(result) + 1))
+
+
 def test_equal_ratios_are_ranked_by_word(spark, sf0001):
     vocabulary = [(r.word, r.cnt_spam, r.cnt_ham) for r in jobs.train_model(spark, sf0001).collect()]
     found = jobs.top_indicative_words(spark, sf0001).collect()

@@ -282,3 +282,18 @@ def test_decoding_only_headers_equals_full_decoding(spark):
     )
     assert rows.filter(F.col("full") != F.col("prefix")).count() == 0
     assert rows.count() == len(_python_mail(tables_dir))
+
+
+def test_subject_lines_of_undecoded_mail(spark):
+    """Searching bytes finds what searching the decoded text finds; the mail is made up."""
+    from textbayes.operators import mail as M
+
+    contents = [
+        b"Subject: one\n two\n\nSubject: quoted", b"Subject:\ttab\r\nsubject: no\r\n", b"x\nSubject:  two spaces\rrest\n", b"",
+        b"Subject: \xff\xfe bad \xe2\x82\nSubject:\xc3", b"Subject:Subject: twice\nSubject:\nSubject:", b"\nSubject: x\n" * 50, b"a\xffSubject: no", None,
+    ]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(contents)], "k int, content binary")
+    for row in rows.select(
+        "k", M.subjects_all_lines_of_content("content").alias("bytes"), M.subjects_all_lines(M.decoded("content")).alias("text")
+    ).collect():
+        assert row.bytes == row.text, contents[row.k]

@@ -65,3 +65,8 @@ def test_scoring_with_text_sorts_no_tokens(spark, sf0001):
     from textbayes.plans import lines
 
     assert "SortAggregate" not in plan_of(lines.misclassified_documents(spark, sf0001))
+
+
+def test_exact_holdout_looks_up_its_tokens_once(spark, sf0001):
+    plan = plan_of(jobs.exact_split_evidence(spark, sf0001))
+    assert plan.count("FileScan parquet [word#") == 1

@@ -126,25 +126,51 @@ def test_cutoff_search_refines_large_buckets(spark, sf0001):
     assert sorted(ranked.collect()) == sorted(refined.select("file", "line_no", "split").collect())
 
 
-def test_lookup_join_salted_and_broadcast_agree(spark):
-    """A hot key (a third of the facts) gives the same rows either way."""
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_join_of_a_large_lookup_agrees_with_a_broadcast(spark, how):
+    """A hot key (a third of the facts), unknown keys and null keys give the same rows either way."""
     from textbayes.operators.joins import lookup_join
 
-    facts = spark.createDataFrame(
-        [(i, "hot" if i % 3 == 0 else f"k{i % 7}") for i in range(300)], "id int, key string"
-    )
-    lookup = spark.createDataFrame([("hot", 1)] + [(f"k{j}", j) for j in range(7)], "key string, v int")
-    broadcast = sorted(tuple(r) for r in lookup_join(facts, lookup, ["key"]).collect())
+    keys = [None if i % 50 == 1 else "hot" if i % 3 == 0 else f"k{i % 9}" for i in range(300)]
+    facts = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    lookup = spark.createDataFrame([("hot", 1, 100)] + [(f"k{j}", None, j) for j in range(7)], "key string, v int, n int")
+    broadcast = lookup_join(facts, lookup, ["key"], how)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = lookup_join(facts, lookup, ["key"])
-        assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
-        salted = sorted(tuple(r) for r in joined.collect())
+        for frequent in (0, 1, 100):
+            joined = lookup_join(facts, lookup, ["key"], how, weight="n", frequent=frequent)
+            assert joined.columns == broadcast.columns
+            assert "_place" in joined._jdf.queryExecution().executedPlan().toString()
+            assert sorted(map(repr, joined.collect())) == sorted(map(repr, broadcast.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert salted == broadcast
-    assert len(salted) == 300
+
+
+def test_top_words_of_a_large_vocabulary(spark):
+    """Steep frequencies are found by the sketch; flat ones need a full count."""
+    from textbayes.operators import counts
+
+    steep = spark.range(300).selectExpr("explode(sequence(1, cast(30000 / (id + 1) as int))) AS n", "concat('w', id) AS word")
+    rare = spark.range(200_000).selectExpr("1 AS n", "concat('rare', id) AS word")
+    words = steep.unionByName(rare).select("word").repartition(4)
+    true = {f"w{i}": 30000 // (i + 1) for i in range(300)}
+    for tracked in (100_000, 5_000, 200):
+        found = {r["word"]: r["est_cnt"] for r in counts.approx_top_words(words, 50, tracked).collect()}
+        assert len(found) == 50 and all(true[word] == n for word, n in found.items())
+        assert min(found.values()) == sorted(true.values())[-50]
+    nothing = words.where("false")
+    assert counts.approx_top_words(nothing, 50).count() == 0
+    few = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "word string")
+    assert {tuple(r) for r in counts.approx_top_words(few, 50).collect()} == {("a", 2.0), ("b", 1.0)}
+
+
+def test_cutoff_row_is_found_beyond_a_top_k(spark, sf0001):
+    usable = L.usable_rows(spark, sf0001)
+    ranked = sampling.split_exact(usable, line_key(), pct=37).select("file", "line_no", "split")
+    for digits in (1, 4):
+        cut = sampling.split_exact_by_cutoff(usable, line_key(), pct=37, digits=digits, nearby=0)
+        assert sorted(ranked.collect()) == sorted(cut.select("file", "line_no", "split").collect())
 
 
 def test_set_aside_lines_are_counted_during_training(spark, sf0001):

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from textbayes.functions.text import Tokenizer
 
+# Words that a frequency sketch follows; it misplaces at most SKETCH_ERROR / TRACKED_WORDS of all occurrences.
+TRACKED_WORDS = 100_000
+SKETCH_ERROR = 3.5
+
 
 def word_counts(words: DataFrame, column: str = "words") -> DataFrame:
     """(word, cnt) over an array column of words."""
@@ -124,13 +128,26 @@ def top_words(word_counts_df: DataFrame, k: int) -> DataFrame:
     return word_counts_df.orderBy(F.col("cnt").desc(), F.col("word")).limit(k)
 
 
-def approx_top_words(word_counts_df: DataFrame, k: int = 100) -> DataFrame:
-    """Top-k words with their counts as estimates.
+def approx_top_words(words: DataFrame, k: int = 100, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """(word, est_cnt) of the k most frequent of ``words``, one row per occurrence, in bounded memory.
 
-    The counts come from the partial-then-final aggregation, so they are
-    exact; the top-k keeps only k rows per partition in memory.
+    A sketch that follows at most ``tracked`` words in each task names ten times k
+    candidates; a second pass counts these alone, so no other word is shuffled or
+    kept. Words outside the candidates have at most a known number of occurrences.
+    Should the k-th candidate not have more (very many words of similar frequency),
+    all words are counted instead.
     """
-    return top_words(word_counts_df, k).select("word", F.col("cnt").cast("double").alias("est_cnt"))
+    spark, asked = words.sparkSession, min(10 * k, tracked)
+    sketch = words.agg(F.expr(f"approx_top_k(word, {asked}, {tracked})").alias("top"), F.count("word").alias("n")).first()
+    found = sketch["top"] or []
+    missed = max(2 * SKETCH_ERROR / tracked * sketch["n"], found[-1]["count"] if len(found) == asked else 0)
+
+    candidates = F.broadcast(spark.createDataFrame([(row["item"],) for row in found], "word string"))
+    best = top_words(words.join(candidates, "word").groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), k).collect()
+    if (best[-1]["cnt"] if len(best) == k else 1) > missed:
+        return spark.createDataFrame([(row["word"], float(row["cnt"])) for row in best], "word string, est_cnt double")
+    every = words.where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return top_words(every, k).select("word", F.col("cnt").cast("double").alias("est_cnt"))
 
 
 def approx_class_vocab_sizes(

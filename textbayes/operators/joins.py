@@ -3,19 +3,20 @@
 The lookup side has one row per key (a vocabulary, a per-message summary), but
 the other side may hold a third of its rows under one key. The lookup is
 broadcast only when Spark's size estimate is within the session's broadcast
-threshold; beyond it, both sides are shuffled on the key plus a salt: every
-lookup row is copied to each salt, and every fact row takes a salt from a hash
-of its other columns, so one hot key is spread over ``salts`` tasks. The salt
-is a hash, not a random draw, so recomputed tasks agree.
+threshold. Beyond it, the lookup itself tells which keys are frequent: those of
+the largest ``weight`` are few enough to broadcast whatever the lookup's size,
+and rows that find their match there are spread evenly over the shuffle that
+joins all the others. No row is copied, and no known key piles up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Salts for a lookup too large to broadcast: a hot key is split this many ways.
-SALT_BUCKETS = 16
+# Keys broadcast as the frequent ones; any other key has less than this share of all weight.
+FREQUENT_KEYS = 10_000
+SPREAD = 1 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -33,17 +34,29 @@ def lookup_join(
     lookup: DataFrame,
     on: list[str],
     how: str = "inner",
-    salts: int = SALT_BUCKETS,
+    weight: Column | str | None = None,
+    frequent: int = FREQUENT_KEYS,
 ) -> DataFrame:
     """Join ``facts`` with a lookup holding one row per ``on`` key.
 
-    ``how`` is 'inner' or 'left' (facts without a match are kept).
+    ``how`` is 'inner' or 'left' (facts without a match are kept). ``weight`` is
+    an expression over the lookup that grows with a key's share of the facts.
+    Facts under a frequent key that the lookup lacks are left to Spark's own
+    handling of skewed joins.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     if 0 <= estimated_bytes(lookup) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), on, how)
     others = [c for c in facts.columns if c not in on]
-    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(salts)).cast("int"))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_facts.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
+    values = F.struct(*[c for c in lookup.columns if c not in on])
+    heaviest = lookup if weight is None else lookup.orderBy(F.desc(weight) if isinstance(weight, str) else weight.desc())
+    known = F.broadcast(heaviest.limit(frequent).select(*on, values.alias("_frequent")))
+    place = F.when(F.col("_frequent").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*others), F.lit(SPREAD))).cast("int")
+    joined = facts.join(known, on, "left").withColumn("_place", place).join(
+        lookup.select(*on, F.lit(0).alias("_place"), values.alias("_found")), [*on, "_place"], "left"
+    )
+    found = joined.select(*on, *others, F.coalesce("_frequent", "_found").alias("_found"))
+    if how == "inner":
+        found = found.where(F.col("_found").isNotNull())
+    return found.select(*on, *others, "_found.*")

@@ -17,6 +17,8 @@ from textbayes.operators.joins import lookup_join
 SUBJECT_LINE = r"\nSubject:[ \t]?([^\r\n]*)"
 # A header line continued on the next line: the break before a space or tab.
 FOLDED_BREAK = r"\r?\n(?=[ \t])"
+# Mail with more subject lines is decoded whole.
+FEW_SUBJECTS = 20
 
 
 def is_mail_file(path: Column | str = "path") -> Column:
@@ -46,17 +48,15 @@ def decoded(content: Column | str = "content") -> Column:
 def scan_mail_folders(files: DataFrame, folders: DataFrame, decode: bool = True) -> DataFrame:
     """Mail rows tagged with their folder's class (null for unknown folders).
 
-    The folder table has one row per known folder and does not grow with
-    the mail, so it is broadcast. With ``decode`` the rows carry ``raw``, the
+    The folder table has one row per known folder. With ``decode`` the rows carry ``raw``, the
     whole decoded text; without it they keep the undecoded ``content`` for
     readers that need only the header block.
     """
     mail = files.filter(is_mail_file("path")).select(
         "path", folder_of("path").alias("folder"), "modification_time", "content"
     )
-    classes = F.broadcast(folders.select("folder", "label"))
     body = decoded("content").alias("raw") if decode else F.col("content")
-    return mail.join(classes, "folder", "left").select(
+    return lookup_join(mail, folders.select("folder", "label"), ["folder"], "left").select(
         "path", "folder", "label", "modification_time", body
     )
 
@@ -67,6 +67,27 @@ def subjects_all_lines(raw: Column | str = "raw") -> Column:
     return F.regexp_extract_all(F.concat(F.lit("\n"), raw), F.lit(SUBJECT_LINE), 1)
 
 
+def subjects_all_lines_of_content(content: Column | str = "content") -> Column:
+    """``subjects_all_lines`` of undecoded mail, decoding only the subject lines.
+
+    The bytes are searched as they are: line breaks and the prefix are ASCII, so
+    they stand at the same places before and after decoding. Each piece is found
+    from the start of the text, which suits the usual handful of subject lines;
+    mail with more of them is decoded and searched in one go.
+    """
+    content = F.col(content) if isinstance(content, str) else content
+    prefix = "\nSubject:"
+    framed = F.concat(F.lit("\n").cast("binary"), content).cast("string")
+    n = ((F.octet_length(framed) - F.octet_length(F.replace(framed, F.lit(prefix)))) / len(prefix)).cast("int")
+
+    def subject(k: Column) -> Column:
+        line = F.substring_index(F.substring_index(F.split_part(framed, F.lit(prefix), k + 1), "\n", 1), "\r", 1)
+        return F.regexp_replace(decoded(line.cast("binary")), r"\A[ \t]", "")
+
+    few = F.when(n > 0, F.transform(F.sequence(F.lit(1), n), subject)).otherwise(F.array().cast("array<string>"))
+    return F.when(n <= FEW_SUBJECTS, few).otherwise(subjects_all_lines(decoded(content)))
+
+
 def header_block(raw: Column | str = "raw") -> Column:
     """Lines before the first empty line, with a leading LF.
 
@@ -129,15 +150,13 @@ def extract_subjects(
 ) -> DataFrame:
     """One row per subject line: (path, label, ord, subject); ord is 1-based.
 
-    ``keep`` names further mail columns to carry along. Header-only
-    extraction from undecoded ``content`` decodes only the header block.
+    ``keep`` names further mail columns to carry along. From undecoded
+    ``content`` only the subject lines or header blocks are decoded.
     """
-    if headers_only and "content" in mail.columns:
-        subjects = subjects_headers_only_of_content("content")
-    elif headers_only:
-        subjects = subjects_headers_only("raw")
+    if "content" in mail.columns:
+        subjects = (subjects_headers_only_of_content if headers_only else subjects_all_lines_of_content)("content")
     else:
-        subjects = subjects_all_lines("raw")
+        subjects = (subjects_headers_only if headers_only else subjects_all_lines)("raw")
     return mail.select(
         "path", "label", *keep, F.posexplode(subjects).alias("pos", "subject")
     ).select("path", "label", (F.col("pos") + 1).alias("ord"), "subject", *keep)
@@ -157,7 +176,7 @@ def extraction_profile(files: DataFrame, folders: DataFrame) -> DataFrame:
         folder_of("path").alias("folder"),
         F.is_valid_utf8(F.col("content").cast("string")).alias("valid"),
         F.col("content").cast("string").contains("\r\n").alias("crlf"),
-        subjects_all_lines(decoded("content")).alias("subjects"),
+        subjects_all_lines_of_content("content").alias("subjects"),
     )
     per_file = mail.select(
         "folder",
@@ -175,8 +194,7 @@ def extraction_profile(files: DataFrame, folders: DataFrame) -> DataFrame:
         F.count_if(~F.col("valid")).alias("n_invalid"),
         F.count_if(F.col("crlf")).alias("n_crlf"),
     )
-    classes = F.broadcast(folders.select("folder", "label"))
-    return profile.join(classes, "folder", "left").select(
+    return lookup_join(profile, folders.select("folder", "label"), ["folder"], "left").select(
         "folder", "label", "n_files", "n_subjects", "n_without", "n_several",
         "n_empty", "n_invalid", "n_crlf",
     )
@@ -206,6 +224,6 @@ def duplicate_deliveries(mail: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") > 1)
     )
-    return lookup_join(tagged, repeated, ["digest"]).select(
+    return lookup_join(tagged, repeated, ["digest"], weight="copies").select(
         "digest", "path", "folder", "label", "copies", "n_classes"
     )

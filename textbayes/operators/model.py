@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textbayes import NEGATIVE, POSITIVE
@@ -234,15 +234,20 @@ def updated(model: Model, rows: DataFrame) -> Model:
     return from_stats(stats, model.tokenizer, pos, neg, model.totals, model.by)
 
 
+def word_count(model: Model) -> Column:
+    """How often a vocabulary word occurred in training."""
+    return F.col(f"cnt_{model.positive}") + F.col(f"cnt_{model.negative}")
+
+
 def join_vocabulary(model: Model, tokens: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     """Inner join of token occurrences with (a projection of) the vocabulary.
 
-    A size-checked lookup join: the vocabulary is broadcast while it is small,
-    and otherwise joined on word plus a hashed salt, so the occurrences of one
-    very frequent word spread over several tasks.
+    A size-checked lookup join: the vocabulary is broadcast while it is small;
+    of a large one only the words with the highest counts are, so that the
+    occurrences of a very frequent word do not meet in one task.
     """
     vocab = model.vocab if vocab is None else vocab
-    return lookup_join(tokens, vocab, [*model.by, "word"])
+    return lookup_join(tokens, vocab, [*model.by, "word"], weight=word_count(model))
 
 
 def lookup_tokens(model: Model, tokens: DataFrame) -> DataFrame:
@@ -255,9 +260,13 @@ def score(
     rows: DataFrame,
     key: list[str],
     carry: list[str] | None = None,
+    evidence: bool = False,
 ) -> DataFrame:
     """Per row: key, label, carried columns, score_<pos>, score_<neg>, log_odds.
 
+    With ``evidence`` there is also ``known_tokens``, an array of the row's known
+    token occurrences as ``explain_tokens`` gives them, from the same lookup.
+
     Each row explodes into its token occurrences plus one marker entry whose
     word starts with U+0000. Tokens never contain U+0000 (the tokenizer splits
     there), so the marker never matches the vocabulary: after a left lookup
@@ -268,18 +277,23 @@ def score(
     by = list(model.by)
     carry = carry or []
     pos, neg = model.positive, model.negative
+    counts = [f"cnt_{pos}", f"cnt_{neg}"]
     ratios = model.vocab.select(
-        *by, "word", F.ln(f"p_{pos}").alias("_lp"), F.ln(f"p_{neg}").alias("_ln")
+        *by, "word", *counts, F.ln(f"p_{pos}").alias("_lp"), F.ln(f"p_{neg}").alias("_ln"),
+        *([f"p_{pos}", f"p_{neg}"] if evidence else []),
     )
     marker_word = F.concat(
         F.lit("\u0000"), F.concat_ws("\u0000", *[F.col(k).cast("string") for k in key])
     )
     entries = F.concat(tokens_column(rows, model.tokenizer), F.array(marker_word))
     occurrences = rows.select(*by, *key, "label", *carry, F.posexplode(entries).alias("pos", "word"))
-    looked_up = lookup_join(occurrences, ratios, [*by, "word"], how="left")
+    looked_up = lookup_join(occurrences, ratios, [*by, "word"], how="left", weight=word_count(model))
+    known = F.when(F.col("_lp").isNotNull(), F.struct("pos", "word", *counts, f"p_{pos}", f"p_{neg}")) if evidence else None
+    gathered = [F.collect_list(known).alias("known_tokens")] if evidence else []
     sums = looked_up.groupBy(*by, *key, "label", *carry).agg(
         F.coalesce(F.sum("_lp"), F.lit(0.0)).alias("_sum_pos"),
         F.coalesce(F.sum("_ln"), F.lit(0.0)).alias("_sum_neg"),
+        *gathered,
     )
     priors = model.wide_classes.select(
         *by, F.ln("prior_pos").alias("_lprior_pos"), F.ln("prior_neg").alias("_lprior_neg")
@@ -292,6 +306,7 @@ def score(
         score_pos.alias(f"score_{pos}"),
         score_neg.alias(f"score_{neg}"),
         (score_pos - score_neg).alias("log_odds"),
+        *(["known_tokens"] if evidence else []),
     )
 
 

@@ -11,16 +11,20 @@ whose running totals are broadcast as offsets, and each row's rank is its
 bucket's offset plus its row number within the bucket.
 
 When only the split is needed, not every rank, the exact split finds its
-cutoff row from the bucket counts and one bucket's ranking, and compares each
+cutoff row from a quantile sketch and the few rows near it, and compares each
 row with it: no shuffle or sort of the corpus at all.
 
-Ranks by arbitrary columns (sorted exports) use a range-partitioned sort and
-per-partition offsets instead.
+Ranks by arbitrary columns use one range-partitioned sort and per-partition
+offsets instead; a sorted export writes its files from the same sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from textbayes.functions.hashing import seeded_digest, split_of
@@ -30,6 +34,10 @@ DEFAULT_SEED = 42
 DEFAULT_PCT = 70
 # Hex digits of the digest used as rank buckets: at most 65,536 bucket counts.
 BUCKET_DIGITS = 4
+# A quantile sketch of this size misjudges a rank by less than this share of all rows.
+SKETCH_SIZE, SKETCH_ERROR = 4096, 0.002
+# Places up to here are found by a top-k.
+NEARBY_ROWS = 10_000
 
 
 def split_random(
@@ -95,41 +103,41 @@ def split_exact(
 
 def split_exact_by_cutoff(
     rows: DataFrame, key: Column, seed: int | Column = DEFAULT_SEED, pct: int = DEFAULT_PCT,
-    digits: int = BUCKET_DIGITS,
+    digits: int = BUCKET_DIGITS, nearby: int = NEARBY_ROWS,
 ) -> DataFrame:
     """Add ``split`` exactly as ``split_exact`` does, without ranking every row.
 
     Train rows are those at or below the cutoff row, the floor(n * pct / 100)-th
-    in hash order. The cutoff is found by selection: count rows per bucket of
-    the next ``digits`` hex digits of the digest, keep the bucket that holds
-    the cutoff and repeat inside it until it holds one row or one digest. Each
-    round is a scan and a small aggregation
-    (at most 16**digits counts); the split is then a per-row comparison with
-    the cutoff, so the corpus is never shuffled or sorted.
+    in hash order. A first scan counts the rows and keeps a quantile sketch of
+    their hashes, which gives a narrow range around the cutoff. A second scan
+    counts the rows below that range and writes the few inside it, among which the
+    cutoff row is selected. The split is then a comparison with that row, so the
+    corpus is never shuffled or sorted, whatever its size.
     """
     tagged = rows.withColumn("_key", key).withColumn("_digest", seeded_digest(seed, F.col("_key")))
-    prefix, place = "", None
-    while True:
-        inside = tagged.filter(F.startswith("_digest", F.lit(prefix))) if prefix else tagged
-        bucket = F.substr("_digest", F.lit(len(prefix) + 1), F.lit(digits))
-        counts = inside.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
-        offsets = _offsets(counts, "_bucket", "_n")
-        # The first round learns n from the bucket counts themselves.
-        target = F.floor(F.col("_total") * pct / 100) if place is None else F.lit(place)
-        hit = offsets.filter(
-            (F.col("_offset") < target) & (target <= F.col("_offset") + F.col("_n"))
-        ).select("_bucket", "_n", (target - F.col("_offset")).alias("_place")).first()
-        if hit is None:
-            return rows.withColumn("split", F.lit("test"))
-        prefix += hit["_bucket"]
-        place = int(hit["_place"])
-        if hit["_n"] == 1 or len(prefix) >= 32:
-            break
-    last = (
-        tagged.filter(F.startswith("_digest", F.lit(prefix)))
-        .select("_digest", "_key")
-        .first()
+    number = F.conv(F.substr("_digest", F.lit(1), F.lit(15)), 16, 10).cast("bigint")
+    sketch = tagged.agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint(number, SKETCH_SIZE).alias("sketch"))
+    share = pct / 100
+    low, high = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(min(max(share + side * SKETCH_ERROR, 0.0), 1.0))) for side in (-1, 1)
+    )
+    found = sketch.select("n", F.when(F.col("n") > 0, low).alias("low"), F.when(F.col("n") > 0, high).alias("high")).first()
+    place = found["n"] * pct // 100
+    if not place:
+        return rows.withColumn("split", F.lit("test"))
+
+    seen = Observation("near_the_cutoff")
+    counted = tagged.select("_digest", "_key", number.alias("_number")).observe(
+        seen, F.count_if(F.col("_number") < found["low"]).alias("below"),
+        F.count_if(F.col("_number").between(found["low"], found["high"])).alias("inside"),
     )
+    near = cut_lineage(counted.where(F.col("_number").between(found["low"], found["high"])), "near-the-cutoff")
+    below, inside = seen.get["below"], seen.get["inside"]
+    if below < place <= below + inside:
+        last = _row_at(near, place - below, digits, nearby)
+    else:
+        # The sketch was off by more than it nearly ever is.
+        last = _row_at(tagged, place, digits, nearby)
     d, k = F.lit(last["_digest"]), F.lit(last["_key"])
     in_train = (F.col("_digest") < d) | ((F.col("_digest") == d) & (F.col("_key") <= k))
     return tagged.withColumn(
@@ -137,6 +145,24 @@ def split_exact_by_cutoff(
     ).drop("_key", "_digest")
 
 
+def _row_at(tagged: DataFrame, place: int, digits: int, nearby: int) -> Row:
+    """The ``place``-th row by (_digest, _key).
+
+    Up to ``nearby`` places are a top-k. Beyond, rows are counted by the next
+    ``digits`` hex digits of the digest, and the search goes on in the bucket that
+    holds the place.
+    """
+    prefix = ""
+    while place > nearby and len(prefix) < 32:
+        bucket = F.substr("_digest", F.lit(len(prefix) + 1), F.lit(digits))
+        offsets = _offsets(tagged.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n")), "_bucket", "_n")
+        hit = offsets.filter((F.col("_offset") < place) & (place <= F.col("_offset") + F.col("_n"))).first()
+        prefix += hit["_bucket"]
+        place -= hit["_offset"]
+        tagged = tagged.filter(F.startswith("_digest", F.lit(prefix)))
+    return tagged.select("_digest", "_key").orderBy("_digest", "_key").offset(place - 1).first()
+
+
 def split_sizes(rows: DataFrame) -> DataFrame:
     """Rows per split; both 'train' and 'test' appear, 0 when empty."""
     counts = rows.agg(
@@ -153,30 +179,38 @@ def split_sizes(rows: DataFrame) -> DataFrame:
     ).select("s.split", "s.n")
 
 
-def sorted_rank(rows: DataFrame, order: list[str], name: str = "position") -> DataFrame:
-    """Add a 1-based global rank by ``order`` (binary order for strings).
+@contextmanager
+def in_order(rows: DataFrame, order: list[str]) -> Iterator[DataFrame]:
+    """``rows`` sorted once by ``order`` (binary order for strings), for several uses inside the block.
 
-    The rows are range-partitioned and sorted, each row is tagged with its
-    partition and its index inside it, and the tagged rows are written once so
-    the counts and the ranks come from the same materialized sort. Partition
-    counts (one row per partition) give the offsets.
+    The sorted partitions are kept on the executors' disks; a lost one is sorted again.
     """
     # Range partitioning samples its input first; written rows are not derived twice.
-    tagged = cut_lineage(rows).orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    tagged = cut_lineage(tagged)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = F.broadcast(_offsets(counts, "_part", "_n").drop("_total", "_n"))
+    ordered = cut_lineage(rows).orderBy(*order).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield ordered
+    finally:
+        ordered.unpersist()
+
+
+def with_positions(ordered: DataFrame, name: str = "position") -> DataFrame:
+    """Add the 1-based place of each row of a sorted table.
+
+    Partitions are counted (one row each), and each row's place is its index
+    inside its partition after the rows of the partitions before.
+    """
+    tagged = ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+    offsets = F.broadcast(_offsets(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")), "_part", "_n").drop("_total", "_n"))
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     index_in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (
-        tagged.join(offsets, "_part")
-        .withColumn(name, (F.col("_offset") + index_in_part + 1).cast("bigint"))
-        .drop("_part", "_row", "_offset")
-    )
+    ranked = tagged.join(offsets, "_part").withColumn(name, (F.col("_offset") + index_in_part + 1).cast("bigint"))
+    return cut_lineage(ranked.drop("_part", "_row", "_offset"), "ranked")
+
+
+def sorted_rank(rows: DataFrame, order: list[str], name: str = "position") -> DataFrame:
+    """Add a 1-based global rank by ``order``, without one task seeing all rows."""
+    with in_order(rows, order) as ordered:
+        return with_positions(ordered, name)
 
 
 def running_sums(rows: DataFrame, order: Column, columns: list[str]) -> DataFrame:

@@ -168,24 +168,24 @@ def cross_validate_settings(spark: SparkSession, tables_dir: str, folds: int = 5
 
 # ---------------------------------------------------------------- exact holdout with evidence
 
-def _exact_holdout(spark: SparkSession, tables_dir: str):
+def _exact_holdout(spark: SparkSession, tables_dir: str) -> tuple[nb.Model, DataFrame]:
+    """The model and the predicted test rows, each with its known tokens."""
     usable = L.usable_rows(spark, tables_dir)
     rows = sampling.split_exact_by_cutoff(usable, line_key(), sampling.DEFAULT_SEED, sampling.DEFAULT_PCT)
     model = nb.train(rows.filter(F.col("split") == "train"), EXACT_TOKENIZER, totals="distinct")
     test = rows.filter(F.col("split") == "test")
-    predicted = nb.predict(model, nb.score(model, test, KEY))
-    return model, test, predicted
+    return model, nb.predict(model, nb.score(model, test, KEY, evidence=True))
 
 
-def _evidence(model: nb.Model, test: DataFrame, predicted: DataFrame) -> DataFrame:
-    tokens = nb.explain_tokens(model, test, KEY)
-    return tokens.join(predicted.select(*KEY, "log_odds", "prediction"), KEY)
+def _evidence(predicted: DataFrame) -> DataFrame:
+    return predicted.select(*KEY, "log_odds", "prediction", F.inline("known_tokens")).select(
+        *KEY, "pos", "word", f"cnt_{POSITIVE}", f"cnt_{NEGATIVE}", f"p_{POSITIVE}", f"p_{NEGATIVE}", "log_odds", "prediction"
+    )
 
 
 def exact_split_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known token occurrences of exact-holdout test rows with their row's log-odds."""
-    model, test, predicted = _exact_holdout(spark, tables_dir)
-    return _evidence(model, test, predicted)
+    return _evidence(_exact_holdout(spark, tables_dir)[1])
 
 
 def train_evaluate_exact_split(
@@ -193,15 +193,14 @@ def train_evaluate_exact_split(
 ) -> DataFrame:
     """Exact seeded 70% holdout, comma-stripping tokens, distinct-word totals.
 
-    The per-row predictions are written once; the per-token evidence of every
-    test row is joined to them and written as Parquet to ``evidence_dir``, and
-    the report is counted from the same written predictions.
+    Test rows are looked up in the vocabulary once, for their scores and their
+    evidence together, and written. The evidence, one row per known token, is
+    written from there to ``evidence_dir``, and the report counted from there.
     """
-    model, test, predicted = _exact_holdout(spark, tables_dir)
+    model, predicted = _exact_holdout(spark, tables_dir)
     predicted = cut_lineage(predicted, "exact-split-predictions")
-    target = _out(spark, evidence_dir, "exact-split-evidence")
-    _evidence(model, test, predicted).write.mode("overwrite").parquet(target)
-    return metrics.evaluation_report(model, predicted)
+    _evidence(predicted).write.mode("overwrite").parquet(_out(spark, evidence_dir, "exact-split-evidence"))
+    return metrics.evaluation_report(model, predicted.drop("known_tokens"))
 
 
 # ---------------------------------------------------------------- shared documents
@@ -260,7 +259,7 @@ def evaluate_on_mail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells and metrics of the lines-trained model on each labelled mail folder."""
     model = _all_lines_model(spark, tables_dir)
-    mail = MP.mail_rows(spark, tables_dir).filter(F.col("label").isin(POSITIVE, NEGATIVE))
+    mail = MP.mail_rows(spark, tables_dir, decode=False).filter(F.col("label").isin(POSITIVE, NEGATIVE))
     rows = M.extract_subjects(mail, keep=("folder",)).withColumnRenamed("subject", "text")
     predicted = nb.predict(model, nb.score(model, rows, ["path", "ord"], carry=["folder"]))
     cells = metrics.confusion_matrix(predicted, POSITIVE, by=("folder",))
@@ -276,7 +275,7 @@ def backtest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     A mail's month is that of its arrival in UTC; mail without an arrival time is
     left out. Months whose past lacks a token in a class keep their row, unscored.
     """
-    mail = MP.mail_rows(spark, tables_dir).filter(F.col("label").isin(POSITIVE, NEGATIVE) & F.col("modification_time").isNotNull())
+    mail = MP.mail_rows(spark, tables_dir, decode=False).filter(F.col("label").isin(POSITIVE, NEGATIVE) & F.col("modification_time").isNotNull())
     subjects = M.extract_subjects(mail, keep=("modification_time",)).select(
         F.monotonically_increasing_id().alias("row"), "label", F.col("subject").alias("text"),
         F.trunc(M.arrival_day("modification_time"), "month").alias("month"),
@@ -363,28 +362,24 @@ def prepare_subject_corpus(
 ) -> DataFrame:
     """Mail folders to one sorted, headerless ``label,"subject"`` CSV of spam and ham.
 
-    The ranked subjects are materialized once; the CSV lines are written in
-    position order, the number of rows written is observed during the write,
+    The subjects are sorted once; the CSV lines and the returned positions both
+    come from that sort. The number of rows written is observed during the write,
     and the lines read back must match it.
     """
-    # Header-only extraction reads undecoded content and decodes only headers.
-    mail = MP.mail_rows(spark, tables_dir, decode=not headers_only)
-    mail = mail.filter(F.col("label").isin(POSITIVE, NEGATIVE))
-    subjects = M.extract_subjects(mail, headers_only)
-    ranked = sampling.sorted_rank(subjects, ["path", "subject", "ord"])
-    result = ranked.select(
-        "position", "path", "label", "subject", T.labelled_line("label", "subject").alias("line")
-    )
+    # Undecoded content: only the lines or header blocks that are needed get decoded.
+    mail = MP.mail_rows(spark, tables_dir, decode=False)
+    subjects = M.extract_subjects(mail.filter(F.col("label").isin(POSITIVE, NEGATIVE)), headers_only)
+    line = T.labelled_line("label", "subject").alias("line")
     target = _out(spark, out_dir, "subject-corpus")
     observation = Observation("corpus_lines")
-    files.write_lines(
-        result.orderBy("position").observe(observation, F.count(F.lit(1)).alias("rows")), target
-    )
+    with sampling.in_order(subjects, ["path", "subject", "ord"]) as ordered:
+        files.write_lines(ordered.select(line).observe(observation, F.count(F.lit(1)).alias("rows")), target)
+        result = sampling.with_positions(ordered.select("path", "label", "subject", line))
     written = files.read_lines(spark, target).count()
     expected = observation.get["rows"]
     if written != expected:
         raise RuntimeError(f"wrote {written} corpus lines to {target}, expected {expected}")
-    return result
+    return result.select("position", "path", "label", "subject", "line")
 
 
 def prepare_subject_corpus_headers_only(spark: SparkSession, tables_dir: str) -> DataFrame:

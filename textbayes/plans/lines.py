@@ -229,7 +229,8 @@ def class_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent count-job words."""
-    return counts.approx_top_words(word_counts(spark, tables_dir), 100)
+    words = lines(spark, tables_dir).select(F.explode(T.count_job_words("line")).alias("word"))
+    return counts.approx_top_words(words, 100)
 
 
 def approx_class_vocab_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,18 +29,18 @@ def scan_mail_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per Subject: line of every mail file."""
-    return M.extract_subjects(mail_rows(spark, tables_dir))
+    return M.extract_subjects(mail_rows(spark, tables_dir, decode=False))
 
 
 def labelled_subjects(spark: SparkSession, tables_dir: str, headers_only: bool = False) -> DataFrame:
     """Subjects of spam and ham mail (path, label, ord, subject)."""
-    return M.labelled_subjects(mail_rows(spark, tables_dir), headers_only)
+    return M.labelled_subjects(mail_rows(spark, tables_dir, decode=False), headers_only)
 
 
 def sorted_subjects(spark: SparkSession, tables_dir: str, headers_only: bool = False) -> DataFrame:
     """Subjects of labelled mail ranked by path, then subject, in binary order."""
     subjects = M.extract_subjects(
-        mail_rows(spark, tables_dir).filter(F.col("label").isNotNull()), headers_only
+        mail_rows(spark, tables_dir, decode=False).filter(F.col("label").isNotNull()), headers_only
     )
     # ord breaks ties between equal (path, subject) rows; their order is free.
     ranked = sampling.sorted_rank(subjects, ["path", "subject", "ord"])

@@ -51,7 +51,7 @@ def ingest_mail_stream(
 ) -> StreamingQuery:
     """Append (path, label, ord, subject) of arriving spam and ham mail."""
     files = _source(spark, source_dir, tables.MAIL_FILES, max_files_per_trigger)
-    mail = M.scan_mail_folders(files, folders)
+    mail = M.scan_mail_folders(files, folders, decode=False)
     subjects = M.labelled_subjects(mail, classes=(POSITIVE, NEGATIVE))
     return (
         subjects.writeStream.format("parquet")
