@@ -1,7 +1,9 @@
 """Whole jobs: train and evaluate, build corpora, count words, save and apply models.
 
-Each job reads its tables from ``tables_dir`` and returns a DataFrame. Jobs
-that write files take an output folder; without one they make a fresh folder
+Each job reads its tables from ``tables_dir`` and returns a DataFrame. The work of
+the three main jobs stands in functions over DataFrames (``train_evaluate_lines``,
+``count_words``, ``export_subjects``), which ``textbayes.plans.folders`` applies to
+text and mail folders. Jobs that write files take an output folder; without one they make a fresh folder
 under the session's shared work root (see ``textbayes.session``).
 """
 
@@ -55,9 +57,8 @@ def observe_set_aside(
 
 # ---------------------------------------------------------------- train and evaluate on labelled lines
 
-def train_evaluate(
-    spark: SparkSession,
-    tables_dir: str,
+def train_evaluate_lines(
+    lines: DataFrame,
     seed: int = sampling.DEFAULT_SEED,
     pct: int = sampling.DEFAULT_PCT,
     totals: str = "tokens",
@@ -66,12 +67,12 @@ def train_evaluate(
     strict: bool = False,
     tokenizer: T.Tokenizer = T.Tokenizer(),
 ) -> DataFrame:
-    """Seeded random split, train on the train rows, score every test row, report.
+    """Train on a seeded random part of labelled lines, score every other row and report.
 
-    With ``strict`` a test row is scored only when its raw line has exactly
+    ``lines`` has file, line_no and line, as ``files.scan_lines`` gives them. With ``strict`` a test row is scored only when its raw line has exactly
     two comma-separated fields; training rows are unchanged.
     """
-    raw, set_aside = observe_set_aside(L.lines(spark, tables_dir), positive, negative)
+    raw, set_aside = observe_set_aside(lines, positive, negative)
     keep = ("line",) if strict else ()
     usable = corpus.filter_known_labels(raw, positive, negative, keep)
     rows = sampling.split_random(usable, line_key(), seed, pct)
@@ -84,6 +85,11 @@ def train_evaluate(
     return metrics.evaluation_report(model, predicted)
 
 
+def train_evaluate(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
+    """``train_evaluate_lines`` of the labelled-line table."""
+    return train_evaluate_lines(L.lines(spark, tables_dir), **settings)
+
+
 def train_evaluate_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 70/30 split, token totals, one-row report."""
     return train_evaluate(spark, tables_dir)
@@ -357,18 +363,18 @@ def score_inbox_batch(
 
 # ---------------------------------------------------------------- corpus export
 
-def prepare_subject_corpus(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, headers_only: bool = False
+def export_subjects(
+    mail: DataFrame, out_dir: str | None = None, headers_only: bool = False, classes: tuple[str, ...] = (POSITIVE, NEGATIVE)
 ) -> DataFrame:
-    """Mail folders to one sorted, headerless ``label,"subject"`` CSV of spam and ham.
+    """Mail to one sorted, headerless ``label,"subject"`` CSV of the given classes.
 
-    The subjects are sorted once; the CSV lines and the returned positions both
-    come from that sort. The number of rows written is observed during the write,
-    and the lines read back must match it.
+    ``mail`` has path, label and content, as ``scan_mail_folders`` gives them
+    undecoded. The subjects are sorted once; the CSV lines and the returned
+    positions both come from that sort. The number of rows written is observed
+    during the write, and the lines read back must match it.
     """
-    # Undecoded content: only the lines or header blocks that are needed get decoded.
-    mail = MP.mail_rows(spark, tables_dir, decode=False)
-    subjects = M.extract_subjects(mail.filter(F.col("label").isin(POSITIVE, NEGATIVE)), headers_only)
+    spark = mail.sparkSession
+    subjects = M.extract_subjects(mail.filter(F.col("label").isin(*classes)), headers_only)
     line = T.labelled_line("label", "subject").alias("line")
     target = _out(spark, out_dir, "subject-corpus")
     observation = Observation("corpus_lines")
@@ -382,14 +388,21 @@ def prepare_subject_corpus(
     return result.select("position", "path", "label", "subject", "line")
 
 
+def prepare_subject_corpus(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, headers_only: bool = False
+) -> DataFrame:
+    """``export_subjects`` of the spam and ham in the mail table."""
+    return export_subjects(MP.mail_rows(spark, tables_dir, decode=False), out_dir, headers_only)
+
+
 def prepare_subject_corpus_headers_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus job with subjects from the header block only, folded lines joined."""
     return prepare_subject_corpus(spark, tables_dir, headers_only=True)
 
 
 def write_labelled_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Labelled subjects written as headerless CSV lines, read back."""
-    subjects = MP.labelled_subjects(spark, tables_dir)
+    """Subjects of every labelled folder written as headerless CSV lines, read back."""
+    subjects = M.extract_subjects(MP.mail_rows(spark, tables_dir, decode=False).filter(F.col("label").isNotNull()))
     target = _out(spark, out_dir, "labelled-csv")
     files.write_lines(subjects.select(T.labelled_line("label", "subject").alias("line")), target)
     return files.read_lines(spark, target)
@@ -404,17 +417,23 @@ def write_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
     return files.read_lines(spark, target)
 
 
-def count_words_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def count_words(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """The count job: labelled lines to ``(word,count)`` files, replacing old output.
 
     The result is parsed back from the written files, so it is exactly what
     was written and the count is not computed twice.
     """
+    spark = lines.sparkSession
     target = _out(spark, out_dir, "count-job")
-    files.write_word_counts(L.word_counts(spark, tables_dir), target)
+    files.write_word_counts(counts.word_counts(lines.select(T.count_job_words("line").alias("words"))), target)
     return files.parse_word_count_lines(files.read_lines(spark, target))
 
 
+def count_words_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``count_words`` of the labelled-line table."""
+    return count_words(L.lines(spark, tables_dir), out_dir)
+
+
 # ---------------------------------------------------------------- validation
 
 def quarantine_labelled_lines(
