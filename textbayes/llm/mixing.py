@@ -13,7 +13,8 @@ that a source holding a third of all documents is spread over many tasks.
 
 Odd input: documents without words are in no slot; a null source is a source of
 its own; rows that repeat a document count as further documents; an empty table
-gives an empty mix. The same input gives the same mix in every run.
+gives an empty mix. The documents keep all their columns; where one has the name of
+a column that the mix adds, the added one gets ``mix_`` in front. The same input gives the same mix in every run.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from textbayes.llm.text import split_words, table
+from textbayes.operators.joins import lookup_join
 from textbayes.session import cut_lineage
 
 WEIGHTS = (1, 2, 3)
@@ -30,6 +32,8 @@ MAX_REPEATS = 3
 SLOT_WORDS = 2048
 BUCKETS = 512
 SLOTS_PER_CHUNK = 4096
+# Buckets in which points look for their source.
+MIN_BUCKETS = 256
 
 
 def document_sizes(documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -101,10 +105,14 @@ def schedule(targets: DataFrame, slot_words: int = SLOT_WORDS) -> DataFrame:
     stretches = targets.where("taken > 0").withColumn("high", F.sum("taken").over(upto) / F.lit(float(max(total, 1))))
     stretches = stretches.withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0)))
     n_slots = -(-total // slot_words)
-    # Points are dealt to sources by a range join with one row per source.
+    # A point is looked up among the few sources whose stretch touches its bucket.
+    buckets = F.lit(float(max(targets.count(), MIN_BUCKETS)))
+    touched = F.sequence(F.floor(F.col("low") * buckets), F.floor(F.col("high") * buckets))
     drawn = (
         spark.range(1, n_slots + 1).select(F.col("id").alias("slot"), van_der_corput(F.col("id")).alias("point"))
-        .join(F.broadcast(stretches) if targets.count() <= 100_000 else stretches, (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
+        .withColumn("bucket", F.floor(F.col("point") * buckets))
+        .join(stretches.withColumn("bucket", F.explode(touched)), "bucket")
+        .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
         .select("slot", "source_no", F.floor(F.col("slot") / SLOTS_PER_CHUNK).alias("chunk"))
     )
     ranked = running_total(drawn, ["source_no"], "chunk", ["slot"], F.lit(1)).select("slot", "source_no", F.col("before").alias("rank"))
@@ -118,7 +126,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, slot_words: in
     """The mix and the measured documents.
 
     The mix has a row for each piece of a document in a slot: (slot, row_key,
-    doc_id, first_word, n_words), words counted from 0. The documents have
+    doc_id, first_word, n_words, whole), words counted from 0. The documents have
     (row_key, doc_id, size, source_size, target).
     """
     sizes = cut_lineage(document_sizes(documents, seed), "document-sizes")
@@ -136,10 +144,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, slot_words: in
         ["source_no"], "bucket", ["key", "doc_id", "copy"], F.col("size"),
     )
     slots = schedule(targets.select("source_no", "taken"), slot_words)
-    per_slot = slots.select("source_no", "block").distinct()
+    # One row per source, written so that its size is known: a large source is not joined in one task.
+    per_slot = cut_lineage(slots.groupBy("source_no", "block").agg(F.count("*").alias("slots")), "slots-per-source")
     # A document stands at the same place in each run through its source.
     turns = (
-        placed.join(per_slot, "source_no")
+        lookup_join(placed, per_slot, ["source_no"], weight="slots")
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
         .withColumn("from", F.col("turn") * F.col("source_size") + F.col("before"))
         .withColumn("to", F.least(F.col("from") + F.col("size"), F.col("taken")))
@@ -149,7 +158,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, slot_words: in
     start = F.greatest(F.col("from"), F.col("rank") * F.col("block"))
     end = F.least(F.col("to"), (F.col("rank") + 1) * F.col("block"))
     pieces = turns.join(slots.select("slot", "source_no", "rank"), ["source_no", "rank"]).select(
-        "slot", "key", "copy", "doc_id", (start - F.col("from")).alias("first_word"), (end - start).alias("n_words")
+        "slot", "key", "copy", "doc_id", (start - F.col("from")).alias("first_word"), (end - start).alias("n_words"),
+        (end - start == F.col("size")).alias("whole"),
     )
     return pieces, measured.select("key", "copy", "doc_id", "size", "source_size", "target")
 
@@ -170,20 +180,28 @@ def mixed_texts(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, slot_w
     A whole document keeps its text; a part of one has its words joined by single spaces.
     """
     pieces, _ = mix(documents, weights, slot_words, seed)
-    pieces = pieces.select("slot", "key", "copy", F.col("first_word").alias("first"), F.col("n_words").alias("n"))
+    pieces = pieces.select("slot", "key", "copy", F.col("first_word").alias("first"), F.col("n_words").alias("n"), "whole")
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = documents.select(key.alias("_key"), F.struct("*").alias("_row"), split_words(F.col("text")).alias("_words"))
+    rows = documents.select(key.alias("_key"), F.struct("*").alias("_row"))
     rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
     found = rows.join(pieces, (F.col("_key") == F.col("key")) & (F.col("_copy") == F.col("copy")))
-    part = F.array_join(F.slice("_words", F.col("first").cast("int") + 1, F.col("n").cast("int")), " ")
-    text = F.when(F.col("n") == F.size("_words"), F.col("_row.text")).otherwise(part)
-    own = [c for c in documents.columns if c not in ("slot", "first_word", "n_words")]
+    # Words are split only here, so that texts alone are shuffled.
+    part = F.array_join(F.slice(split_words(F.col("_row.text")), F.col("first").cast("int") + 1, F.col("n").cast("int")), " ")
+    text = F.when(F.col("whole"), F.col("_row.text")).otherwise(part)
+    added = {"slot": "slot", "first_word": "first", "n_words": "n"}
     return found.select(
-        "slot", F.col("first").alias("first_word"), F.col("n").alias("n_words"),
-        *(text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in own),
+        *(F.col(c).alias(_free(name, documents.columns)) for name, c in added.items()),
+        *(text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns),
     )
 
 
+def _free(name: str, taken: list[str]) -> str:
+    """``name``, with ``mix_`` in front as often as other columns make it necessary."""
+    while name in taken:
+        name = f"mix_{name}"
+    return name
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document when all documents are mixed to the default weights."""
     return mixed_documents(table(spark, tables_dir, "documents"))

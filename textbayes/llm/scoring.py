@@ -36,7 +36,7 @@ from textbayes.session import cut_lineage
 STRENGTH = 20.0
 ADDED = 0.5
 # Characters of text in one block, and ranges of codes for each block.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 RANGES = 64
 
 END = np.uint64(1)

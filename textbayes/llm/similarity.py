@@ -9,11 +9,12 @@ Documents connected by links form a component.
    the shingles are dealt to T + 1 parts by hash, the pair has a part in common.
    Nodes that share a part are neighbours; what is connected by neighbourhood
    is a cluster, and every link lies inside a cluster.
-3. Inside a cluster, shingles are counted in 64 groups. The count vectors are the
+3. Inside a cluster, shingles are counted in 128 groups. The count vectors are the
    points of an R-tree, whose boxes bound how many shingles a node can share with
    anything inside: the summed minima of its counts and the box's largest ones.
-   Pairs that survive are verified on the sets. Nodes already connected need no
-   further check.
+   Only the counts are sent to where nodes meet. The texts of nodes with a partner
+   that survives are fetched, and the pairs verified on the sets. Nodes already
+   connected need no further check.
 
 Large clusters are cut into blocks by set size. Each block also gets the cluster's
 first nodes, which connects groups of near copies across blocks. Afterwards, nodes
@@ -39,7 +40,9 @@ from textbayes.session import cut_lineage
 
 SHINGLE = 4
 PERCENT = 85
-GROUPS = 64
+GROUPS = 128
+# Counts of longer sets may not fit; they are always verified.
+COUNTED = (1 << 16) - 1
 # Codes are gathered in ranges, each of about this many shingles of text.
 RANGES = 64
 RANGE_SHINGLES = 5_000_000
@@ -227,31 +230,50 @@ class _Forest:
         self.label[self.label == self.label[a]] = self.label[b]
 
 
-def _links(bounds: np.ndarray, codes: np.ndarray, labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect sets with different labels, found through an R-tree of count vectors.
+def _counts(bounds: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """How many shingles of each set fall into each group."""
+    sizes = np.diff(bounds)
+    place = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + ((codes >> np.uint64(8)) % np.uint64(GROUPS)).astype(np.int64)
+    return np.bincount(place, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+
 
-    The sets must be ordered by size. Leaves are runs of sets; a leaf's box is
-    the largest count in each group.
+class _Tree:
+    """Count vectors of sets ordered by size, as leaves of an R-tree.
+
+    Leaves are runs of sets; a leaf's box is the largest count in each group.
     """
-    sizes = np.diff(bounds)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    group = (codes >> np.uint64(8)) % np.uint64(GROUPS)
-    counts = np.bincount(owner * GROUPS + group.astype(np.int64), minlength=len(sizes) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
-    boxes = np.maximum.reduceat(counts, np.arange(0, len(sizes), LEAF))
-    forest, links = _Forest(labels), []
-    for i in range(1, len(sizes)):
+
+    def __init__(self, sizes: np.ndarray, counts: np.ndarray, percent: int):
+        self.sizes, self.counts, self.percent = sizes, counts, percent
+        self.boxes = np.maximum.reduceat(counts, np.arange(0, len(sizes), LEAF))
+
+    def partners(self, i: int, other: np.ndarray) -> np.ndarray:
+        """The ``other`` sets before the ``i``-th that share enough with it, by their counts."""
+        sizes, counts, percent = self.sizes, self.counts, self.percent
         # Partners are smaller or equal, and at least ``percent`` of the size.
         low = int(np.searchsorted(sizes, -(-sizes[i] * percent // 100)))
         if low >= i:
-            continue
+            return np.empty(0, np.int64)
         needed = -(-percent * (sizes[i] + sizes[low]) // (100 + percent))
         leaves = np.arange(low // LEAF, (i - 1) // LEAF + 1)
-        leaves = leaves[np.minimum(boxes[leaves], counts[i]).sum(axis=1) >= needed]
+        leaves = leaves[np.minimum(self.boxes[leaves], counts[i]).sum(axis=1) >= needed]
         near = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         near = near[(near >= low) & (near < i)]
-        near = near[forest.label[near] != forest.label[i]]
+        near = near[other[near]]
         shared = np.minimum(counts[near], counts[i]).sum(axis=1)
-        near = near[shared * (100 + percent) >= percent * (sizes[near] + sizes[i])]
+        return near[shared * (100 + percent) >= percent * (sizes[near] + sizes[i])]
+
+
+def _links(bounds: np.ndarray, codes: np.ndarray, labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect sets with different labels, found through an R-tree of count vectors.
+
+    The sets must be ordered by size.
+    """
+    sizes = np.diff(bounds)
+    tree = _Tree(sizes, _counts(bounds, codes), percent)
+    forest, links = _Forest(labels), []
+    for i in range(1, len(sizes)):
+        near = tree.partners(i, forest.label != forest.label[i])
         mine = codes[bounds[i] : bounds[i + 1]]
         for j in near.tolist():
             if forest.label[i] != forest.label[j]:
@@ -264,6 +286,26 @@ def _links(bounds: np.ndarray, codes: np.ndarray, labels: np.ndarray, percent: i
     return links
 
 
+def _with_partner(percent: int):
+    """Per task: the nodes of each of its blocks that may link with another one there, by their counts."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, block in rows.groupby(["cluster", "block"]):
+            block = block.drop_duplicates("node").sort_values(["size", "node"])
+            sizes, labels = block["size"].to_numpy(), block["label"].to_numpy()
+            counts = np.frombuffer(b"".join(block["counts"]), np.uint16).reshape(-1, GROUPS)
+            tree, kept = _Tree(sizes, counts, percent), sizes > COUNTED
+            for i in range(1, len(sizes)):
+                near = tree.partners(i, labels != labels[i])
+                kept[near] = True
+                kept[i] |= len(near) > 0
+            found.append(block.loc[kept, ["cluster", "block", "node"]])
+        return pd.concat(found)
+
+    return run
+
+
 def _verify(length: int, percent: int):
     """Per task: links inside each of its blocks."""
 
@@ -284,7 +326,10 @@ def _verify(length: int, percent: int):
 
 
 def _verified(documents: DataFrame, placed: DataFrame, task: Column, length: int, percent: int) -> DataFrame:
-    """Links among nodes placed as (doc_id, text_code, node, size, cluster, block, label)."""
+    """Links among nodes placed as (doc_id, text_code, node, size, counts, cluster, block, label)."""
+    counted = placed.select("node", "size", "counts", "cluster", "block", "label").groupBy(task.alias("task"))
+    survivors = cut_lineage(counted.applyInPandas(_with_partner(percent), "cluster bigint, block bigint, node bigint"), "candidates")
+    placed = placed.drop("counts").join(survivors, ["cluster", "block", "node"], "left_semi")
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_code"), "text").where("text is not null")
     same = texts["doc_id"].eqNullSafe(placed["doc_id"]) & (texts["text_code"] == placed["text_code"])
     rows = placed.join(texts, same).select("node", "size", "cluster", "block", "label", "text")
@@ -332,7 +377,7 @@ def ranges_for(sets: DataFrame) -> int:
 def find_links(documents: DataFrame, sets: DataFrame, length: int, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """(node, component) of all nodes that are linked with another one.
 
-    ``sets`` has (doc_id, text_code, size, node) of every document.
+    ``sets`` has (doc_id, text_code, size, node, counts) of every document.
     """
     ranges = ranges_for(sets)
     signed = documents.select("text").where("text is not null").mapInPandas(
@@ -340,7 +385,7 @@ def find_links(documents: DataFrame, sets: DataFrame, length: int, percent: int
     )
     neighbours = cut_lineage(signed.groupBy("range").applyInPandas(_neighbours, "a bigint, b bigint"), "neighbours")
     clusters = connected_components(neighbours).withColumnRenamed("component", "cluster")
-    one_each = sets.where("size > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_code", "size")).alias("first")).select("node", "first.*")
+    one_each = sets.where("size > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_code", "size", "counts")).alias("first")).select("node", "first.*")
     nodes = cut_lineage(_by_size(clusters.join(one_each, "node"), block, "block"), "nodes")
     weight = nodes.agg(F.sum(F.col("size") + LONG).alias("all")).first()["all"] or 0
     tasks = max(1, 2 * weight // (block * LONG)) * 4
@@ -363,15 +408,16 @@ def find_links(documents: DataFrame, sets: DataFrame, length: int, percent: int
 
 
 def measured_sets(documents: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_code, size, node): size and hash of every document's shingle set."""
+    """(doc_id, text_code, size, node, counts): size, hash and group counts of every document's shingle set."""
 
-    @F.pandas_udf("size bigint, node bigint")
+    @F.pandas_udf("size bigint, node bigint, counts binary")
     def measure(texts: pd.Series) -> pd.DataFrame:
         values, found = texts.tolist(), []
         for first, last in pieces(values):
             bounds, codes = _sets(values[first:last], length)
-            found.append(pd.DataFrame({"size": np.diff(bounds), "node": _keys(bounds, codes)}))
-        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"size": [], "node": []}, dtype="int64")
+            counts = [row.tobytes() for row in np.minimum(_counts(bounds, codes), COUNTED).astype(np.uint16)]
+            found.append(pd.DataFrame({"size": np.diff(bounds), "node": _keys(bounds, codes), "counts": counts}))
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"size": [], "node": [], "counts": []})
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_code"), measure("text").alias("_set")).select("doc_id", "text_code", "_set.*")
 
