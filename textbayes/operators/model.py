@@ -374,8 +374,8 @@ def top_indicative_words(model: Model, k: int = 20) -> DataFrame:
 def save(model: Model, path: str) -> None:
     """Write vocabulary, class table and settings as Parquet under ``path``."""
     spark = model.classes.sparkSession
-    model.vocab.write.mode("overwrite").parquet(f"{path}/vocab")
-    model.classes.write.mode("overwrite").parquet(f"{path}/classes")
+    model.vocab.write.parquet(f"{path}/vocab")
+    model.classes.write.parquet(f"{path}/classes")
     settings = {
         "positive": model.positive,
         "negative": model.negative,
@@ -384,7 +384,7 @@ def save(model: Model, path: str) -> None:
         "keep_empty": model.tokenizer.keep_empty,
         "by": ",".join(model.by),
     }
-    spark.createDataFrame([settings]).coalesce(1).write.mode("overwrite").parquet(f"{path}/settings")
+    spark.createDataFrame([settings]).coalesce(1).write.parquet(f"{path}/settings")
 
 
 def load(spark, path: str) -> Model:

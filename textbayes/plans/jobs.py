@@ -205,7 +205,7 @@ def train_evaluate_exact_split(
     """
     model, predicted = _exact_holdout(spark, tables_dir)
     predicted = cut_lineage(predicted, "exact-split-predictions")
-    _evidence(predicted).write.mode("overwrite").parquet(_out(spark, evidence_dir, "exact-split-evidence"))
+    _evidence(predicted).write.parquet(_out(spark, evidence_dir, "exact-split-evidence"))
     return metrics.evaluation_report(model, predicted.drop("known_tokens"))
 
 
@@ -357,7 +357,7 @@ def score_inbox_batch(
         nb.save(_all_lines_model(spark, tables_dir), target)
     model = nb.load(spark, target)
     out = _out(spark, predictions_dir, "inbox-predictions")
-    nb.score_subjects(model, inbox_subjects(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    nb.score_subjects(model, inbox_subjects(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -418,7 +418,7 @@ def write_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def count_words(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The count job: labelled lines to ``(word,count)`` files, replacing old output.
+    """The count job: labelled lines to ``(word,count)`` files in a new folder.
 
     The result is parsed back from the written files, so it is exactly what
     was written and the count is not computed twice.
@@ -449,7 +449,7 @@ def quarantine_labelled_lines(
     tagged = L.quarantine_candidates(spark, tables_dir).withColumn(
         "status", F.when(F.col("reason").isNull(), "usable").otherwise("quarantined")
     )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(target)
+    tagged.write.partitionBy("status").parquet(target)
     stored = spark.read.schema(
         "file string, line_no bigint, line string, reason string, status string"
     ).parquet(target)
