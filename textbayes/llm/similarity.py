@@ -93,12 +93,12 @@ def _parts(bounds: np.ndarray, codes: np.ndarray, common: np.ndarray, percent: i
     """(index of the set, signature) of the parts of all sets.
 
     A set is dealt to parts on its own level, where it meets larger partners,
-    and on the level below, where it meets smaller ones. Unrelated sets often
-    have parts in common that hold fewer than two shingles, or fewer than two
-    that are not ``common``. There are spare parts to make up for them: a set
-    leaves out both kinds, or only the first, or none, whichever is the most that
-    its spare parts allow. The kind follows from what a part holds, so of the
-    parts that a linked pair has in common, both sets keep one.
+    and on the level below, where it meets smaller ones. There are spare parts,
+    and a set keeps as many as if there were none: those with the most shingles
+    that are not ``common``, then the fullest. This ranking follows from what a
+    part holds. So the best part that a linked pair has in common ranks below
+    differing parts only, which are too few to push it out: both sets keep it.
+    Unrelated sets, which share a passage or a stray shingle, seldom meet.
     """
     levels, sizes = _levels(percent), np.diff(bounds)
     own = np.searchsorted(levels, sizes, side="right") - 1
@@ -111,8 +111,7 @@ def _parts(bounds: np.ndarray, codes: np.ndarray, common: np.ndarray, percent: i
         different = most_different(levels[level + 1] - 1, percent)
         # Sets that may not differ at all are equal, and equal sets are one node.
         sets, level, lengths, different = (x[different > 0] for x in (sets, level, lengths, different))
-        spare = 3 + different // 6
-        n_parts = different + 1 + spare
+        n_parts = different + 1 + 3 + different // 6
         first = np.cumsum(n_parts) - n_parts
         at = np.repeat(bounds[sets] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
         picked = codes[at]
@@ -123,12 +122,13 @@ def _parts(bounds: np.ndarray, codes: np.ndarray, common: np.ndarray, percent: i
         ends = np.cumsum(filled)
         content = sums[ends] - sums[ends - filled]
         owner = np.repeat(np.arange(len(sets)), n_parts)
-        tiny, plain = filled < 2, np.bincount(slot[rare[at]], minlength=n_parts.sum()) < 2
-        few_tiny, few_plain = ((np.bincount(owner, x, len(sets)) <= spare)[owner] for x in (tiny, plain))
-        keep = ~(tiny & few_tiny | plain & few_plain)
         number = np.arange(len(content)) - first[owner]
         place = mix((level[owner] * 100_000_007 + number).astype(np.uint64) + np.uint64(1))
-        out.append((sets[owner][keep], mix(content + place)[keep]))
+        signature = mix(content + place)
+        unusual = np.bincount(slot[rare[at]], minlength=n_parts.sum())
+        # Parts of a set stay side by side, so a part's rank takes the place of its number.
+        best = np.lexsort((signature, -filled, -unusual, owner))[number <= different[owner]]
+        out.append((sets[owner[best]], signature[best]))
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
