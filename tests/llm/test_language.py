@@ -62,3 +62,8 @@ def test_nothing_learned_and_clashing_names(spark, documents, no_documents, extr
     found = language.identify(documents.withColumn(extra, F.lit("x")), no_documents)
     assert {r.lang_pred for r in found.collect()} == {"und"}
     assert language.identify(no_documents, documents).count() == 0
+
+
+def test_letters_of_every_plane_are_letters():
+    _, letter = language._characters()
+    assert all(letter[point] == chr(point).isalpha() for point in range(0x110000))

@@ -43,7 +43,8 @@ ROOT = 1
 def _characters() -> tuple[np.ndarray, np.ndarray]:
     """For every code point: its lower-case form, and whether it is a letter."""
     lower, letter = np.arange(0x110000, dtype=np.uint32), np.zeros(0x110000, dtype=bool)
-    for point in range(0x30000):
+    # No letters are assigned beyond plane 3.
+    for point in range(0x40000):
         char = chr(point)
         if char.isalpha():
             letter[point] = True
