@@ -23,23 +23,26 @@ def test_automaton_knows_exactly_the_substrings():
             for c in range(3, 6):
                 state = language.ROOT
                 for s in (a, b, c):
-                    state = moves[state, s] if state else 0
+                    state = int(moves.step(np.array([state]), np.array([s]))[0])
                 assert bool(state) == ((a, b, c) in substrings)
 
 
 def test_phrase_counts_match_greedy_parsing():
     languages = language.learn({"x": ["kalo mitu kaka"], "y": ["verung en"]})
-    texts = ["kalomitu", "KALO  mitu??ver", "ungung", "z"]
+    rng = random.Random(11)
+    long = ["".join(rng.choices("kalomituverng ", k=n)) + "x" for n in (255, 256, 257, 3000)]
+    texts = ["kalomitu", "KALO  mitu??ver", "ungung", "z", "kalo mitu kaka " * 200, *long]
     total, letters = language.phrases(texts, languages, language._symbol_table(languages))
     for row, known in zip(total, ("kalo mitu kaka ", "verung en ")):
         for found, text in zip(row, texts):
             left, n = "".join(c if c.isalpha() else " " for c in text.lower()).replace("  ", " ") + " ", 0
-            left = left.replace("  ", " ")
+            while "  " in left:
+                left = left.replace("  ", " ")
             while left:
                 size = max((k for k in range(1, len(left) + 1) if left[:k] in known), default=1)
                 left, n = left[size:], n + 1
             assert found == n, text
-    assert letters.tolist() == [8, 11, 6, 1]
+    assert letters.tolist() == [sum(map(str.isalpha, text)) for text in texts]
 
 
 def test_held_out_accuracy_and_odd_texts(spark):
@@ -67,3 +70,29 @@ def test_nothing_learned_and_clashing_names(spark, documents, no_documents, extr
 def test_letters_of_every_plane_are_letters():
     _, letter = language._characters()
     assert all(letter[point] == chr(point).isalpha() for point in range(0x110000))
+
+
+def test_shared_banners_are_not_what_is_learned(spark):
+    rng = random.Random(4)
+    banner = "terms of this archive apply to every page " * 10
+    rows = [(i, banner + made_up(rng, name, 400), name) for i, name in enumerate(rng.choices(list(SYLLABLES), k=90))]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language.identify(documents, documents.where(~language.held_out())).where("lang = lang_pred").count()
+    assert found >= 88
+
+
+def test_texts_in_a_script_nobody_taught_are_left_out(spark):
+    rng = random.Random(6)
+    known = [(i, made_up(rng, name, 30), name) for i, name in enumerate(rng.choices(list(SYLLABLES), k=60))]
+    other = [(100, "слово за слово " * 20, None), (101, "語" * 50, None), (102, "1 2 3", "aa"), (103, None, "aa"), (104, "λόγος", None)]
+    documents = spark.createDataFrame(known + other, "doc_id bigint, text string, lang string")
+    kept = language.in_known_language(documents)
+    assert kept.columns == documents.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(60))
+
+
+def test_large_alphabets_are_known_whole():
+    hanzi = "".join(chr(0x4E00 + i) for i in range(3000))
+    languages = language.learn({"x": [hanzi], "y": ["kalo mitu"]})
+    total, _ = language.phrases([hanzi[1000:2000]], languages, language._symbol_table(languages))
+    assert total[:, 0].tolist() == [2, 1001]

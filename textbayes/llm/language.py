@@ -4,10 +4,11 @@ For each language, a suffix automaton holds every substring of some labelled
 text. A document is parsed from left to right into the longest phrases that
 the automaton knows; the language that needs the fewest phrases per letter wins.
 
-Fitting uses a bounded sample (``SAMPLE_TEXTS`` texts a language, up to
-``SAMPLE_CHARS`` characters of each). Prediction reads whole texts, in pieces of
-``PIECE`` characters that are parsed side by side; a phrase ends at a piece's
-end for every language alike.
+Fitting uses a bounded sample: ``SAMPLE_TEXTS`` texts a language, and of each a
+stretch of ``SAMPLE_CHARS`` characters from a place that a hash picks, so that a
+banner at the top of all documents is not what is learned. Prediction reads whole
+texts. Long ones are parsed in pieces side by side; then each piece is entered with
+the phrase that was open at its border, until both parses agree.
 
 Odd input: a text that is null, empty or without a letter is ``und`` with score
 0, and so is every text if nothing was learned. Equal phrase counts go to the
@@ -31,9 +32,9 @@ from textbayes.llm.wordcodes import pieces
 UNKNOWN = "und"
 SAMPLE_TEXTS = 128
 SAMPLE_CHARS = 300
-# The most frequent characters get symbols of their own; rarer ones count as unknown.
-ALPHABET = 120
 PIECE = 256
+# How far before the last row a packed automaton still looks for a place.
+NEAR = 64
 
 SPACE, OTHER, FIRST = 0, 1, 2
 ROOT = 1
@@ -57,11 +58,60 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings: ``[state, symbol] -> state``.
+@dataclass
+class Automaton:
+    """Transitions of a suffix automaton, the rows of all states packed into one.
 
-    State 0 means no transition; state 1 is the root.
+    The arc of ``state`` for ``symbol`` stands at ``base[state] + symbol`` if that
+    place is owned by the state. State 0 has no arcs, and an arc to it means none.
     """
+
+    base: np.ndarray
+    owner: np.ndarray
+    to: np.ndarray
+    root: np.ndarray
+
+    def step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        at = self.base.take(state)
+        at += symbol
+        return self.to.take(at) * (self.owner.take(at) == state)
+
+
+def _packed(moves: list[dict[int, int]], width: int) -> Automaton:
+    """Rows with several arcs take the first place where they fit; the others fill the gaps."""
+    arcs = sum(map(len, moves))
+    base = np.zeros(len(moves), dtype=np.int64)
+    used, begin = bytearray(2 * arcs + 2 * width), width
+    wide = sorted((state for state, row in enumerate(moves) if len(row) > 1), key=lambda state: -len(moves[state]))
+    for state in wide:
+        first, *others = sorted(moves[state])
+        place = used.index(0, begin)
+        while any([used[place - first + s] for s in others]):
+            place = used.index(0, place + 1)
+            if place + width >= len(used) // 2:
+                used.extend(bytes(len(used)))
+        # Where hardly anything fits any more, later rows need not look.
+        begin = max(begin, place - NEAR)
+        base[state] = place - first
+        for s in moves[state]:
+            used[place - first + s] = 1
+    single = np.array([state for state, row in enumerate(moves) if len(row) == 1], dtype=np.int64)
+    symbols = np.array([next(iter(moves[state])) for state in single.tolist()], dtype=np.int64)
+    used.extend(bytes(len(single)))
+    free = np.flatnonzero(np.frombuffer(used, np.uint8)[width:] == 0)[: len(single)] + width
+    base[single] = free - symbols
+    owner = np.full(int(base.max()) + width, -1, dtype=np.int64)
+    to, root = np.zeros(len(owner), dtype=np.int64), np.zeros(width, dtype=np.int64)
+    for state, row in enumerate(moves):
+        for symbol, target in row.items():
+            owner[base[state] + symbol], to[base[state] + symbol] = state, target
+    for symbol, target in moves[ROOT].items():
+        root[symbol] = target
+    return Automaton(base, owner, to, root)
+
+
+def suffix_automaton(symbols: list[int], width: int) -> Automaton:
+    """The automaton of all substrings of ``symbols``, which are below ``width``; state 1 is the root."""
     moves, link, length, last = [{}, {}], [0, 0], [0, 0], ROOT
     for symbol in symbols:
         new = len(moves)
@@ -86,45 +136,34 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    dense = np.zeros((len(moves), width), dtype=np.int32)
-    for state, row in enumerate(moves):
-        for symbol, to in row.items():
-            dense[state, symbol] = to
-    return dense
+    return _packed(moves, width)
 
 
 @dataclass
 class Languages:
-    """Names, the symbol of every known character, and one automaton for each name."""
+    """Names, the symbol of every known letter, and one automaton for each name."""
 
     names: list[str]
     alphabet: dict[int, int]
-    automata: list[np.ndarray]
+    automata: list[Automaton]
 
 
 def learn(samples: dict[str, list[str]]) -> Languages:
-    """Automata of sample texts, language by language."""
+    """Automata of sample texts, language by language. Every letter in them is known."""
     lower, letter = _characters()
     names = sorted(samples)
-    seen: dict[int, int] = {}
-    for name in names:
-        points = lower[_points("\n".join(samples[name]))]
-        for point, n in zip(*np.unique(points[letter[points]], return_counts=True)):
-            seen[int(point)] = seen.get(int(point), 0) + int(n)
-    known = sorted(seen, key=lambda point: (-seen[point], point))[:ALPHABET]
+    points = np.unique(lower[_points("\n".join(text for name in names for text in samples[name]))])
+    known = points[letter[points]].tolist()
     languages = Languages(names, {point: FIRST + i for i, point in enumerate(known)}, [])
     for name in names:
         symbols, _, _ = _encode(["\n".join(samples[name])], _symbol_table(languages))
-        width = FIRST + len(known)
-        dense = suffix_automaton([s for s in symbols.tolist() if s != OTHER], width)
-        # Premultiplied states save a step for each character.
-        languages.automata.append(dense * np.int32(width))
+        languages.automata.append(suffix_automaton(symbols.tolist(), FIRST + len(known)))
     return languages
 
 
 def _symbol_table(languages: Languages) -> np.ndarray:
     lower, letter = _characters()
-    by_point = np.where(letter, OTHER, SPACE).astype(np.uint8)
+    by_point = np.where(letter, OTHER, SPACE).astype(np.int32)
     for point, symbol in languages.alphabet.items():
         by_point[point] = symbol
     return by_point[lower]
@@ -142,32 +181,65 @@ def _encode(texts: list[str], table_: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return symbols[keep], counts, letters
 
 
+def _parse(automaton: Automaton, symbols: np.ndarray, begin: np.ndarray, size: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Whether a phrase opens at each symbol, when pieces are parsed into longest phrases.
+
+    The pieces are ordered by text and place; ``follows`` says which continue the
+    text of the one before. Phrases go on across their borders.
+    """
+    opens = np.zeros(len(symbols), dtype=bool)
+    last = np.zeros(len(begin), dtype=np.int64)
+    # From state 0 every symbol opens a phrase.
+    pending, entered = np.arange(len(begin)), np.zeros(len(begin), dtype=np.int64)
+    first = True
+    while len(pending):
+        # Longest pieces first: at each step only those that still go on are looked at.
+        order = np.argsort(-size[pending], kind="stable")
+        piece, state = pending[order], entered[order]
+        at, left = begin[piece], size[piece]
+        finished = []
+        for step in range(int(left[0])):
+            n = int(np.searchsorted(-left, -step, side="left"))
+            if n < len(piece):
+                last[piece[n:]] = state[n:]
+                finished.append(piece[n:])
+                piece, state, at, left = piece[:n], state[:n], at[:n], left[:n]
+            here = at + step
+            symbol = symbols.take(here)
+            state = automaton.step(state, symbol)
+            missed = np.flatnonzero(state == 0)
+            state[missed] = automaton.root[symbol[missed]]
+            if first:
+                opens[here[missed]] = True
+                continue
+            opened = np.zeros(n, dtype=bool)
+            opened[missed] = True
+            # Where a phrase opens in both parses, they are the same from there on.
+            on = ~(opened & opens[here])
+            opens[here] = opened
+            piece, state, at, left = piece[on], state[on], at[on], left[on]
+            if not len(piece):
+                break
+        last[piece] = state
+        finished.append(piece)
+        after = np.concatenate(finished) + 1
+        after = after[after < len(begin)]
+        pending = np.sort(after[follows[after]])
+        entered, first = last[pending - 1], False
+    return opens
+
+
 def phrases(texts: list[str], languages: Languages, table_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """[language, text] phrase counts, and the number of letters of each text."""
     symbols, counts, letters = _encode(texts, table_)
     per_text = -(-counts // PIECE)
-    owner = np.repeat(np.arange(len(texts)), per_text)
-    number = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    begin = np.repeat(np.cumsum(counts) - counts, per_text) + number * PIECE
+    number = np.arange(per_text.sum()) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    starts = np.cumsum(counts) - counts
+    begin = np.repeat(starts, per_text) + number * PIECE
     size = np.minimum(np.repeat(counts, per_text) - number * PIECE, PIECE)
-    # Longest pieces first: at each step only those that still go on are looked at.
-    order = np.argsort(-size, kind="stable")
-    owner, begin, size = owner[order], begin[order], size[order]
-    alive = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
     total = np.zeros((len(languages.names), len(texts)))
-    for i, dense in enumerate(languages.automata):
-        flat, width = dense.ravel(), dense.shape[1]
-        # From state 0, where each piece begins, every symbol opens a phrase.
-        state = np.zeros(len(owner), dtype=np.int32)
-        found = np.zeros(len(owner), dtype=np.int32)
-        for step, n in enumerate(alive):
-            symbol = symbols[begin[:n] + step]
-            after = flat[state[:n] + symbol]
-            missed = np.flatnonzero(after == 0)
-            after[missed] = dense[ROOT][symbol[missed]]
-            found[missed] += 1
-            state[:n] = after
-        total[i] = np.bincount(owner, found, len(texts))
+    for i, automaton in enumerate(languages.automata):
+        total[i] = np.add.reduceat(_parse(automaton, symbols, begin, size, number > 0), starts, dtype=np.int64)
     return total, letters
 
 
@@ -179,8 +251,10 @@ def sample_texts(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SA
     """
     known = labelled.select(F.xxhash64("doc_id").alias("key"), "lang", "text").where("lang is not null and text is not null")
     chosen = known.groupBy("lang", F.pmod("key", F.lit(texts)).alias("bucket")).agg(F.min("key").alias("key")).select("lang", "key")
+    places = F.greatest(F.length("text") - chars + 1, F.lit(1))
+    stretch = F.substring("text", (F.pmod(F.xxhash64("key", "text"), places) + 1).cast("int"), F.lit(chars))
     # At most ``texts`` rows a language, so the chosen keys go to the texts.
-    rows = known.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", F.substring("text", 1, chars).alias("text")).distinct()
+    rows = known.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", stretch.alias("text")).distinct()
     samples: dict[str, list[tuple[int, str]]] = {}
     for row in rows.collect():
         samples.setdefault(row["lang"], []).append((row["key"], row["text"]))
@@ -188,19 +262,24 @@ def sample_texts(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SA
 
 
 def predictor(spark: SparkSession, languages: Languages):
-    """A column function: text -> struct(lang_pred, score)."""
+    """A column function: text -> struct(lang_pred, score, learned).
+
+    ``learned`` is false for texts in which every language needs more phrases than
+    there are letters, as in a script that none of them uses.
+    """
     shared = spark.sparkContext.broadcast(languages)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, learned boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
         table_ = _symbol_table(known)
-        names, scores = [], []
+        names, scores, learned = [], [], []
         values = [t or "" for t in texts]
         for first, last in pieces(values):
             if not known.names:
                 names += [UNKNOWN] * (last - first)
                 scores += [0.0] * (last - first)
+                learned += [False] * (last - first)
                 continue
             total, letters = phrases(values[first:last], known, table_)
             best = total.argmin(axis=0)
@@ -208,7 +287,8 @@ def predictor(spark: SparkSession, languages: Languages):
             lead = 1 - ranked[0] / np.maximum(ranked[1], 1) if len(ranked) > 1 else np.ones(last - first)
             names += [known.names[b] if n else UNKNOWN for b, n in zip(best, letters)]
             scores += np.where(letters > 0, lead, 0.0).tolist()
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+            learned += ((letters > 0) & (ranked[0] <= letters)).tolist()
+        return pd.DataFrame({"lang_pred": names, "score": scores, "learned": learned})
 
     return predict
 
@@ -222,8 +302,9 @@ def identify(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose text is in a language their ``lang`` column teaches, with all their columns."""
-    found = identify(documents.withColumn("_row", F.struct("*")), documents)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("_row.*")
+    predict = predictor(documents.sparkSession, learn(sample_texts(documents)))
+    found = documents.select(F.struct("*").alias("_row"), predict("text").alias("_found"))
+    return found.where("_found.learned").select("_row.*")
 
 
 def held_out(doc_id: Column | str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
