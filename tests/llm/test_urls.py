@@ -2,6 +2,10 @@
 
 import re
 
+import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
+
 from textbayes.llm import urls
 
 URLS = [
@@ -39,3 +43,13 @@ def test_no_labelled_urls(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, "http://a.com/de/")], "page_id bigint, url string")
     assert {r.page_id: r.verdict for r in urls.judge(pages, none).collect()} == {1: "allow", 2: "block"}
     assert urls.judge(pages.limit(0), none).count() == 0
+
+
+def test_evidence_adds_the_weights_of_the_hashed_features(spark):
+    pages = spark.createDataFrame([(u,) for u in URLS], "url string")
+    hashing = HashingTF(numFeatures=urls.FEATURES, binary=True, inputCol="_grams", outputCol="_features")
+    weights = [((i * 7919) % 1000 - 500) / 1000 for i in range(urls.FEATURES)]
+    rows = hashing.transform(urls._features(pages)).select("_features", urls._evidence(F.col("_grams"), weights, 0.25).alias("evidence")).collect()
+    assert len(rows) == len(URLS)
+    for r in rows:
+        assert r.evidence == pytest.approx(0.25 + sum(weights[i] for i in r._features.indices))

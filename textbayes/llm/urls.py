@@ -55,11 +55,22 @@ def _grams(text: Column, prefix: str) -> Column:
 
 
 def _features(urls: DataFrame) -> DataFrame:
-    """Add host, path and the vector of hashed n-grams."""
+    """Add host, path and the codes of their n-grams, each a string of 16 hexadecimal digits."""
     host, path = host_and_path(F.col("url"))
     grams = F.concat(_grams(F.col("host"), "h"), _grams(F.col("path"), "p"))
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grams", outputCol="_features")
-    return hashing.transform(urls.withColumn("host", host).withColumn("path", path).withColumn("_grams", grams)).drop("_grams")
+    codes = F.transform(grams, lambda gram: F.lpad(F.hex(F.xxhash64(gram)), 16, "0"))
+    return urls.withColumn("host", host).withColumn("path", path).withColumn("_grams", codes)
+
+
+def _evidence(grams: Column, weights: Sequence[float], intercept: float) -> Column:
+    """Log odds of a block: the weights of the distinct features of all n-grams, as a plain expression.
+
+    SQL's ``hash`` puts a string whose bytes are a multiple of four into the same
+    feature as HashingTF does.
+    """
+    known = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    features = F.array_distinct(F.transform(grams, lambda gram: F.pmod(F.hash(gram), F.lit(FEATURES))))
+    return F.aggregate(features, F.lit(intercept), lambda total, feature: total + F.get(known, feature))
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
@@ -78,11 +89,11 @@ def judge(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str,
     """
     prepared = _features(pages.select("page_id", "url"))
     training = _features(labelled.where("blocked is not null").select("url", F.col("blocked").cast("double").alias("label"))).coalesce(TRAINING_PARTITIONS)
+    evidence = F.lit(-1.0)
     if training.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=0.01, maxIter=50, featuresCol="_features").fit(training)
-        prepared = model.transform(prepared)
-    else:
-        prepared = prepared.withColumn("prediction", F.lit(0.0))
+        hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grams", outputCol="_features")
+        model = LogisticRegression(regParam=0.01, maxIter=50, featuresCol="_features").fit(hashing.transform(training))
+        evidence = _evidence(F.col("_grams"), model.coefficients.toArray().tolist(), model.intercept)
     found = prepared.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    guess = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
+    guess = F.when(evidence > 0, "block").otherwise("allow")
     return found.select("page_id", "host", "path", "_rule.rule", F.coalesce("_rule.verdict", guess).alias("verdict"))
