@@ -3,7 +3,7 @@
 Two base rules always hold: a document needs ten words, and at most a fifth of
 its words may lie in repeated five-word windows. The further rules form a
 cascade: each rule's cost (seconds) and selectivity (share rejected) are
-measured on a small sample, and the rules are tried by rejection per cost, so
+measured on a small random sample of all rows, and the rules are tried by rejection per cost, so
 that most bad documents meet only the cheapest tests. The order changes the
 time taken, never the verdict: a document is kept if no rule rejects it.
 
@@ -26,6 +26,9 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # Rows on which cost and selectivity are estimated.
 SAMPLE_ROWS = 1000
+# How often a rule is evaluated on each of them, so that its own cost outweighs a job's.
+REPEATS = 50
+SEED = 17
 
 
 def default_rules() -> dict[str, Column]:
@@ -95,14 +98,27 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
 
 
 def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
-    """Rule names by share of the sample rejected per second spent, best first."""
+    """Rule names by share of the sample rejected per second spent, best first.
+
+    A rule's cost is the time it adds to a job that reads the repeated sample.
+    """
     if not rules:
         return []
+    # A turn's number comes from the rows, so that the rule is evaluated anew in each turn.
+    repeated = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def evaluate(rejects: Column) -> tuple[float, float]:
+        began = time.perf_counter()
+        share = repeated.agg(F.avg(F.coalesce(rejects, F.lit(False)).cast("double"))).first()[0] or 0.0
+        return share, time.perf_counter() - began
+
+    # The first job also fills the sample's cache; its time counts for nothing.
+    evaluate(F.lit(False))
+    idle = evaluate(F.lit(False))[1]
     gains = {}
     for name, rejects in rules.items():
-        began = time.perf_counter()
-        share = sample.agg(F.avg(F.coalesce(rejects, F.lit(False)).cast("double"))).first()[0] or 0.0
-        gains[name] = share / max(time.perf_counter() - began, 1e-6)
+        share, seconds = evaluate(rejects)
+        gains[name] = share / max(seconds - idle, 1e-3)
     return sorted(gains, key=gains.get, reverse=True)
 
 
@@ -113,7 +129,8 @@ def judge(documents: DataFrame, *carried: str, rules: Mapping[str, Column] | Non
     neither they nor any rule of the cascade rejects the document.
     """
     rules = default_rules() if rules is None else rules
-    sample = measure(documents.limit(sample_rows)).persist()
+    fraction = min(1.0, sample_rows / max(documents.count(), 1))
+    sample = measure(documents.sample(fraction, SEED)).persist()
     order = order_rules(sample, rules)
     sample.unpersist()
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
