@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from textbayes.sources import files
+from pyspark.sql import functions as F
+
+from textbayes.sources import files, tables
 
 
 def test_scan_lines_reads_names_numbers_and_line_breaks(spark, scratch):
@@ -30,3 +32,13 @@ def test_word_count_lines_round_trip(spark, scratch):
     assert lines == ["((x),2)", "(7.3,1)", "(now!!,3)"]
     back = sorted(tuple(r) for r in files.parse_word_count_lines(files.read_lines(spark, path)).collect())
     assert back == sorted([("now!!", 3), ("7.3", 1), ("(x)", 2)])
+
+
+def test_labelled_lines_are_dealt_to_more_tasks_as_the_table_grows(spark, scratch):
+    lines = spark.range(200_000, numPartitions=1).select(
+        F.lit("a.csv").alias("file"), F.col("id").alias("line_no"), F.sha2(F.col("id").cast("string"), 512).alias("line")
+    )
+    lines.write.parquet(f"{scratch}/subject_lines.parquet")
+    per_task = tables.subject_lines(spark, scratch).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 200_000
+    assert per_task.max() < 40_000
