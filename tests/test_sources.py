@@ -42,3 +42,21 @@ def test_labelled_lines_are_dealt_to_more_tasks_as_the_table_grows(spark, scratc
     per_task = tables.subject_lines(spark, scratch).groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert per_task.sum() == 200_000
     assert per_task.max() < 40_000
+
+
+def test_mail_is_scanned_without_fetching_each_path_by_itself(spark, scratch, monkeypatch):
+    for name, content in {"inbox/1.a b": b"Subject: x\n", "inbox/2.+": b"", "spam/cmds": b"y", "3.c": b""}.items():
+        path = os.path.join(scratch, "mail", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(content)
+
+    def fetched(self):
+        raise AssertionError("every path was fetched by itself")
+
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", fetched)
+    root = os.path.join(scratch, "mail")
+    whole = {r["path"]: bytes(r["content"]) for r in files.scan_mail(spark, root).collect()}
+    assert whole == {"inbox/1.a b": b"Subject: x\n", "inbox/2.+": b"", "3.c": b""}
+    sizes = files.scan_mail(spark, root, {"size": F.length("content")})
+    assert {r["path"]: r["size"] for r in sizes.collect()} == {"inbox/1.a b": 11, "inbox/2.+": 0, "3.c": 0}
