@@ -67,6 +67,14 @@ def test_scoring_with_text_sorts_no_tokens(spark, sf0001):
     assert "SortAggregate" not in plan_of(lines.misclassified_documents(spark, sf0001))
 
 
+def test_cross_validation_looks_up_its_tokens_once(spark, sf0001):
+    """Both kinds of totals are scored from one lookup, whose tokens are stored."""
+    scans = [ln for ln in plan_of(jobs.cross_validate_settings(spark, sf0001)).splitlines() if "FileScan" in ln]
+    assert sum("word#" in ln for ln in scans) == 1
+    assert sum(",tokens#" in ln for ln in scans) == 1
+    assert not any("text#" in ln for ln in scans)
+
+
 def test_exact_holdout_looks_up_its_tokens_once(spark, sf0001):
     plan = plan_of(jobs.exact_split_evidence(spark, sf0001))
     assert plan.count("FileScan parquet [word#") == 1

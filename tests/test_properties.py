@@ -143,6 +143,9 @@ def test_lookup_join_of_a_large_lookup_agrees_with_a_broadcast(spark, how):
             assert joined.columns == broadcast.columns
             assert "_place" in joined._jdf.queryExecution().executedPlan().toString()
             assert sorted(map(repr, joined.collect())) == sorted(map(repr, broadcast.collect()))
+            twice = lookup_join(facts, lookup, ["key"], how, weight="n", frequent=frequent, read_twice=True)
+            assert twice.columns == broadcast.columns
+            assert sorted(map(repr, twice.collect())) == sorted(map(repr, broadcast.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 

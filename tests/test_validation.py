@@ -99,6 +99,23 @@ def test_cross_validation_of_all_settings(spark):
         assert {c: r[c] for c in CELLS} == {c: cells[c] for c in CELLS}, r
 
 
+def test_cross_validation_with_a_large_vocabulary(spark, scratch):
+    """Made-up lines, some empty, repeated or of unknown words only, give the same report however words are looked up."""
+    texts = ["", " ", ",", "hot", "hot  hot, deal", "deal, now", "lunch hot", "lunch", "lunch"]
+    rows = [("a.csv", i, f'{"spam" if i % 3 else "ham"},"{texts[i % 9]} {"" if i % 4 else f"w{i}"}"') for i in range(200)]
+    rows += [*rows[:20], ("a.csv", 900, ""), ("a.csv", 901, "other,x")]
+    spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(f"{scratch}/subject_lines.parquet")
+    small = jobs.cross_validate_settings(spark, scratch).collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = jobs.cross_validate_settings(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(repr, large)) == sorted(map(repr, small))
+    assert {r["n_scored"] for r in small} == {220}
+
+
 def test_updated_model_equals_one_trained_on_everything(spark, scratch):
     tables_dir = _tables("sf0.001")
     got = jobs.update_model_from_mail(spark, tables_dir, updated_dir=f"{scratch}/updated")

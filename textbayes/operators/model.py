@@ -48,16 +48,28 @@ class EmptyClassError(ValueError):
 
 @dataclass
 class Model:
-    """A trained model: vocabulary and class tables plus how it tokenizes."""
+    """A trained model: vocabulary and class tables plus how it tokenizes.
+
+    ``totals`` can name several kinds, as ``validation.fold_models`` gives them; the
+    vocabulary then has likelihoods of each kind, and all are scored in one lookup.
+    """
 
     vocab: DataFrame
     classes: DataFrame
     tokenizer: Tokenizer
     positive: str = POSITIVE
     negative: str = NEGATIVE
-    totals: str = "tokens"
+    totals: str | tuple[str, ...] = "tokens"
     by: tuple[str, ...] = field(default_factory=tuple)
 
+    @property
+    def likelihoods(self) -> dict[str, tuple[str, str]]:
+        """The vocabulary's likelihood columns, positive and negative, for each kind of totals."""
+        pos, neg = f"p_{self.positive}", f"p_{self.negative}"
+        if isinstance(self.totals, str):
+            return {self.totals: (pos, neg)}
+        return {kind: (f"{pos}_{kind}", f"{neg}_{kind}") for kind in self.totals}
+
     @property
     def wide_classes(self) -> DataFrame:
         """One row per group with both classes' statistics side by side."""
@@ -261,11 +273,13 @@ def score(
     key: list[str],
     carry: list[str] | None = None,
     evidence: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Per row: key, label, carried columns, score_<pos>, score_<neg>, log_odds.
 
     With ``evidence`` there is also ``known_tokens``, an array of the row's known
-    token occurrences as ``explain_tokens`` gives them, from the same lookup.
+    token occurrences as ``explain_tokens`` gives them, from the same lookup. A model of
+    several kinds of totals gives each row once per kind, named in ``totals``.
 
     Each row explodes into its token occurrences plus one marker entry whose
     word starts with U+0000. Tokens never contain U+0000 (the tokenizer splits
@@ -273,41 +287,52 @@ def score(
     join it contributes nothing but keeps rows without any known token. The rows
     are thus read and exploded once, and summed in one aggregation per row. The
     ``carry`` columns are grouping keys, which keeps it a hash aggregation.
+
+    ``stored`` rows come from files with little work. Reading them twice costs less
+    than a shuffle of all occurrences, so with a large vocabulary only rare words are
+    shuffled; the marker then has no word at all and stays where it is.
     """
     by = list(model.by)
     carry = carry or []
     pos, neg = model.positive, model.negative
     counts = [f"cnt_{pos}", f"cnt_{neg}"]
+    likelihoods = [p for sides in model.likelihoods.values() for p in sides]
     ratios = model.vocab.select(
-        *by, "word", *counts, F.ln(f"p_{pos}").alias("_lp"), F.ln(f"p_{neg}").alias("_ln"),
+        *by, "word", *counts, *[F.ln(p).alias(f"_ln_{p}") for p in likelihoods],
         *([f"p_{pos}", f"p_{neg}"] if evidence else []),
     )
-    marker_word = F.concat(
+    marker_word = F.lit(None).cast("string") if stored else F.concat(
         F.lit("\u0000"), F.concat_ws("\u0000", *[F.col(k).cast("string") for k in key])
     )
     entries = F.concat(tokens_column(rows, model.tokenizer), F.array(marker_word))
     occurrences = rows.select(*by, *key, "label", *carry, F.posexplode(entries).alias("pos", "word"))
-    looked_up = lookup_join(occurrences, ratios, [*by, "word"], how="left", weight=word_count(model))
-    known = F.when(F.col("_lp").isNotNull(), F.struct("pos", "word", *counts, f"p_{pos}", f"p_{neg}")) if evidence else None
+    looked_up = lookup_join(occurrences, ratios, [*by, "word"], how="left", weight=word_count(model), read_twice=stored)
+    known = F.when(F.col(f"_ln_p_{pos}").isNotNull(), F.struct("pos", "word", *counts, f"p_{pos}", f"p_{neg}")) if evidence else None
     gathered = [F.collect_list(known).alias("known_tokens")] if evidence else []
     sums = looked_up.groupBy(*by, *key, "label", *carry).agg(
-        F.coalesce(F.sum("_lp"), F.lit(0.0)).alias("_sum_pos"),
-        F.coalesce(F.sum("_ln"), F.lit(0.0)).alias("_sum_neg"),
+        *[F.coalesce(F.sum(f"_ln_{p}"), F.lit(0.0)).alias(f"_sum_{p}") for p in likelihoods],
         *gathered,
     )
     priors = model.wide_classes.select(
         *by, F.ln("prior_pos").alias("_lprior_pos"), F.ln("prior_neg").alias("_lprior_neg")
     )
     joined = sums.crossJoin(F.broadcast(priors)) if not by else sums.join(F.broadcast(priors), by)
-    score_pos = F.col("_lprior_pos") + F.col("_sum_pos")
-    score_neg = F.col("_lprior_neg") + F.col("_sum_neg")
-    return joined.select(
-        *by, *key, "label", *carry,
-        score_pos.alias(f"score_{pos}"),
-        score_neg.alias(f"score_{neg}"),
-        (score_pos - score_neg).alias("log_odds"),
-        *(["known_tokens"] if evidence else []),
-    )
+
+    def scores(p_pos: str, p_neg: str) -> list[Column]:
+        score_pos = F.col("_lprior_pos") + F.col(f"_sum_{p_pos}")
+        score_neg = F.col("_lprior_neg") + F.col(f"_sum_{p_neg}")
+        return [
+            score_pos.alias(f"score_{pos}"),
+            score_neg.alias(f"score_{neg}"),
+            (score_pos - score_neg).alias("log_odds"),
+        ]
+
+    if isinstance(model.totals, str):
+        found = scores(*model.likelihoods[model.totals])
+    else:
+        kinds = [F.struct(F.lit(kind).alias("totals"), *scores(*sides)) for kind, sides in model.likelihoods.items()]
+        found = [F.inline(F.array(*kinds))]
+    return joined.select(*by, *key, "label", *carry, *found, *(["known_tokens"] if evidence else []))
 
 
 def prediction(model: Model, log_odds: str = "log_odds"):

@@ -23,18 +23,18 @@ SIDES = ("pos", "neg")
 def fold_models(
     rows: DataFrame,
     fold: str,
-    totals: tuple[str, ...] = ("tokens",),
+    totals: str | tuple[str, ...] = "tokens",
     by: tuple[str, ...] = (),
     earlier_only: bool = False,
     tokenizer: Tokenizer = Tokenizer(),
     positive: str = POSITIVE,
     negative: str = NEGATIVE,
-) -> tuple[DataFrame, list[nb.Model]]:
-    """The folds, and for each kind of ``totals`` a model grouped by ``by`` and ``fold``.
+) -> tuple[DataFrame, nb.Model]:
+    """The folds, and a model grouped by ``by`` and ``fold``, with one or several kinds of ``totals``.
 
     A model's vocabulary holds the words its own fold uses, which are all that
     scoring the fold can look up. The folds have n_test, n_train and ``trained``,
-    false where a class has no training token; the models leave such folds out.
+    false where a class has no training token; the model leaves such folds out.
     """
     group = [*by, fold]
     word = Window.partitionBy(*by, "word")
@@ -88,16 +88,20 @@ def fold_models(
     for s in SIDES:
         known = known.withColumn(f"known_{s}", F.col(f"before_{s}") if earlier_only else F.col(f"all_{s}") - F.col(f"cnt_{s}"))
     known = known.where("known_pos + known_neg > 0").select(*group, "word", "known_pos", "known_neg").join(usable, group)
-    models = []
-    for kind in totals:
+    model = nb.Model(known, classes, tokenizer, positive, negative, totals, tuple(group))
+    likelihoods = []
+    for kind, (p_pos, p_neg) in model.likelihoods.items():
         unit = "n_tokens" if kind == "tokens" else "n_distinct"
         pos, neg = F.col(f"{unit}_pos"), F.col(f"{unit}_neg")
-        vocab = known.select(
-            *group, "word",
-            F.col("known_pos").alias(f"cnt_{positive}"), F.col("known_neg").alias(f"cnt_{negative}"),
-            ((F.col("known_pos") + 1) / (2 * pos + neg)).alias(f"p_{positive}"),
-            ((F.col("known_neg") + 1) / (2 * neg + pos)).alias(f"p_{negative}"),
-        )
-        # Written, the vocabulary has a known size, from which its join is chosen.
-        models.append(nb.Model(cut_lineage(vocab, "fold-vocabulary"), classes, tokenizer, positive, negative, kind, tuple(group)))
-    return folds, models
+        likelihoods += [
+            ((F.col("known_pos") + 1) / (2 * pos + neg)).alias(p_pos),
+            ((F.col("known_neg") + 1) / (2 * neg + pos)).alias(p_neg),
+        ]
+    vocab = known.select(
+        *group, "word",
+        F.col("known_pos").alias(f"cnt_{positive}"), F.col("known_neg").alias(f"cnt_{negative}"),
+        *likelihoods,
+    )
+    # Written, the vocabulary has a known size, from which its join is chosen.
+    model.vocab = cut_lineage(vocab, "fold-vocabulary")
+    return folds, model

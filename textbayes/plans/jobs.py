@@ -154,22 +154,20 @@ def cross_validate_settings(spark: SparkSession, tables_dir: str, folds: int = 5
         F.struct(F.lit(t.strip_commas).alias("strip_commas"), F.lit(t.keep_empty).alias("keep_empty"), t.tokens("text").alias("tokens"))
         for t in tokenizers
     ]
-    rows = cut_lineage(usable, "numbered-lines").select("row", "label", "fold", F.inline(F.array(*variants)))
+    # Counting and scoring read the tokens three times, so they are split once and stored.
+    rows = cut_lineage(usable.select("row", "label", "fold", F.inline(F.array(*variants))), "tokens-by-setting")
     settings = ("strip_commas", "keep_empty")
-    found, models = validation.fold_models(rows, "fold", ("tokens", "distinct"), settings)
+    found, model = validation.fold_models(rows, "fold", ("tokens", "distinct"), settings)
     missing = found.where("not trained").first()
     if missing:
         raise nb.EmptyClassError(f"the lines outside fold {missing['fold']} lack a token in one of the classes")
-    reports = []
-    for model in models:
-        predicted = nb.predict(model, nb.score(model, rows, ["row"]))
-        cells = metrics.with_metrics(metrics.confusion_matrix(predicted, POSITIVE, settings))
-        n_scored = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
-        reports.append(cells.select(
-            F.lit(model.totals).alias("totals"), *settings, n_scored.alias("n_scored"),
-            "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
-        ))
-    return reports[0].unionByName(reports[1])
+    predicted = nb.predict(model, nb.score(model, rows, ["row"], stored=True))
+    cells = metrics.with_metrics(metrics.confusion_matrix(predicted, POSITIVE, ("totals", *settings)))
+    n_scored = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    return cells.select(
+        "totals", *settings, n_scored.alias("n_scored"),
+        "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
+    )
 
 
 # ---------------------------------------------------------------- exact holdout with evidence
@@ -287,8 +285,8 @@ def backtest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.trunc(M.arrival_day("modification_time"), "month").alias("month"),
     )
     rows = cut_lineage(subjects, "subjects-by-month")
-    months, (model,) = validation.fold_models(rows, "month", earlier_only=True)
-    predicted = nb.predict(model, nb.score(model, rows, ["row"]))
+    months, model = validation.fold_models(rows, "month", earlier_only=True)
+    predicted = nb.predict(model, nb.score(model, rows, ["row"], stored=True))
     cells = metrics.with_metrics(metrics.confusion_matrix(predicted, POSITIVE, ("month",)))
     return months.select("month", "n_train", "n_test").join(cells, "month", "left")
 
