@@ -31,6 +31,7 @@ def test_phrase_counts_match_greedy_parsing():
     languages = language.learn({"x": ["kalo mitu kaka"], "y": ["verung en"]})
     rng = random.Random(11)
     long = ["".join(rng.choices("kalomituverng ", k=n)) + "x" for n in (255, 256, 257, 3000)]
+    long += ["k" + "".join(rng.choices("kalomituverng ", k=language.PIECE + n)) + "x" for n in (-4, -3, -2, -1, 0)]
     texts = ["kalomitu", "KALO  mitu??ver", "ungung", "z", "kalo mitu kaka " * 200, *long]
     total, letters = language.phrases(texts, languages, language._symbol_table(languages))
     for row, known in zip(total, ("kalo mitu kaka ", "verung en ")):
@@ -45,6 +46,23 @@ def test_phrase_counts_match_greedy_parsing():
     assert letters.tolist() == [sum(map(str.isalpha, text)) for text in texts]
 
 
+def test_one_phrase_can_cross_many_pieces():
+    """Where the open phrase never ends with a piece, all of the text is parsed again, once."""
+    known = "kalo" * (2 * language.PIECE)
+    languages = language.learn({"x": [known]})
+    total, _ = language.phrases(["alo" + known[:-4], "kalo", known * 2, ""], languages, language._symbol_table(languages))
+    assert total.tolist() == [[1, 1, 2, 0]]
+
+
+def test_empty_texts_can_be_last():
+    languages = language.learn({"x": ["kalo mitu"]})
+    table = language._symbol_table(languages)
+    for texts in (["kalo", ""], ["", ""], ["kalo", "", "mitu", ""]):
+        total, letters = language.phrases(texts, languages, table)
+        assert letters.tolist() == [len(text) for text in texts]
+        assert all(n == 1 for n, text in zip(total[0], texts) if text)
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     rng = random.Random(3)
     rows = [(i, made_up(rng, name, rng.choice([5, 60, 900])), name) for i, name in enumerate(rng.choices(list(SYLLABLES), k=150))]

op10_document_languages: cross piece borders one by one, accept an empty last text

Symptom: Language identification took 449 CPU s per GB of documents (0.51 GB measured), nearly all in parsing. It also failed when a batch ended with an empty or null text.
Evidence: A count of parsing steps showed about nine in ten correcting phrases at piece borders, mostly array operations on fewer than 64 pieces each.
Fix: All pieces are still parsed side by side, then each border is walked once until both parses agree. Pieces are 512 symbols instead of 256, so there are fewer borders. Phrase counts have a place for an empty last text.
Effect: at 0.6 GB of input CPU 366 -> 303 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2434 -> 1839 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 56 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 242 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,8 +7,8 @@ the automaton knows; the language that needs the fewest phrases per letter wins.
 Fitting uses a bounded sample: ``SAMPLE_TEXTS`` texts a language, and of each a
 stretch of ``SAMPLE_CHARS`` characters from a place that a hash picks, so that a
 banner at the top of all documents is not what is learned. Prediction reads whole
-texts. Long ones are parsed in pieces side by side; then each piece is entered with
-the phrase that was open at its border, until both parses agree.
+texts. Long ones are parsed in pieces side by side; then each border is crossed with
+the phrase that was open there, until both parses agree.
 
 Odd input: a text that is null, empty or without a letter is ``und`` with score
 0, and so is every text if nothing was learned. Equal phrase counts go to the
@@ -32,7 +32,7 @@ from textbayes.llm.wordcodes import pieces
 UNKNOWN = "und"
 SAMPLE_TEXTS = 128
 SAMPLE_CHARS = 300
-PIECE = 256
+PIECE = 512
 # How far before the last row a packed automaton still looks for a place.
 NEAR = 64
 
@@ -181,51 +181,60 @@ def _encode(texts: list[str], table_: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return symbols[keep], counts, letters
 
 
+def _join_pieces(
+    automaton: Automaton, symbols: np.ndarray, opens: np.ndarray, begin: np.ndarray, last: np.ndarray, follows: np.ndarray
+) -> None:
+    """Correct ``opens`` where the phrase that is open at a piece's end goes on in the next.
+
+    Most borders need a few symbols, some texts thousands, so they are walked one by one.
+    """
+    ends = np.append(begin[~follows], len(symbols))[np.cumsum(~follows)]
+    borders = np.flatnonzero(follows)
+    symbols, opens = symbols.data, opens.data
+    base, owner, to, root = automaton.base.data, automaton.owner.data, automaton.to.data, automaton.root.data
+    at = -1
+    for first, end, state in zip(begin[borders].tolist(), ends[borders].tolist(), last[borders - 1].tolist()):
+        if first <= at:
+            continue
+        for at in range(first, end):
+            symbol = symbols[at]
+            place = base[state] + symbol
+            if owner[place] == state:
+                state = to[place]
+                opens[at] = False
+            elif opens[at]:
+                # Where a phrase opens in both parses, they are the same from there on.
+                break
+            else:
+                state = root[symbol]
+                opens[at] = True
+
+
 def _parse(automaton: Automaton, symbols: np.ndarray, begin: np.ndarray, size: np.ndarray, follows: np.ndarray) -> np.ndarray:
     """Whether a phrase opens at each symbol, when pieces are parsed into longest phrases.
 
     The pieces are ordered by text and place; ``follows`` says which continue the
     text of the one before. Phrases go on across their borders.
     """
-    opens = np.zeros(len(symbols), dtype=bool)
-    last = np.zeros(len(begin), dtype=np.int64)
+    # One place more, where an empty last text begins.
+    opens = np.zeros(len(symbols) + 1, dtype=bool)
+    # Longest pieces first: at each step only those that still go on are looked at.
+    order = np.argsort(-size, kind="stable")
+    at = begin[order]
+    going = np.searchsorted(-size[order], -np.arange(size.max()), side="left")
     # From state 0 every symbol opens a phrase.
-    pending, entered = np.arange(len(begin)), np.zeros(len(begin), dtype=np.int64)
-    first = True
-    while len(pending):
-        # Longest pieces first: at each step only those that still go on are looked at.
-        order = np.argsort(-size[pending], kind="stable")
-        piece, state = pending[order], entered[order]
-        at, left = begin[piece], size[piece]
-        finished = []
-        for step in range(int(left[0])):
-            n = int(np.searchsorted(-left, -step, side="left"))
-            if n < len(piece):
-                last[piece[n:]] = state[n:]
-                finished.append(piece[n:])
-                piece, state, at, left = piece[:n], state[:n], at[:n], left[:n]
-            here = at + step
-            symbol = symbols.take(here)
-            state = automaton.step(state, symbol)
-            missed = np.flatnonzero(state == 0)
-            state[missed] = automaton.root[symbol[missed]]
-            if first:
-                opens[here[missed]] = True
-                continue
-            opened = np.zeros(n, dtype=bool)
-            opened[missed] = True
-            # Where a phrase opens in both parses, they are the same from there on.
-            on = ~(opened & opens[here])
-            opens[here] = opened
-            piece, state, at, left = piece[on], state[on], at[on], left[on]
-            if not len(piece):
-                break
-        last[piece] = state
-        finished.append(piece)
-        after = np.concatenate(finished) + 1
-        after = after[after < len(begin)]
-        pending = np.sort(after[follows[after]])
-        entered, first = last[pending - 1], False
+    states = np.zeros(len(begin), dtype=np.int64)
+    for step, n in enumerate(going.tolist()):
+        here = at[:n] + step
+        symbol = symbols.take(here)
+        state = automaton.step(states[:n], symbol)
+        missed = np.flatnonzero(state == 0)
+        state[missed] = automaton.root[symbol[missed]]
+        opens[here[missed]] = True
+        states[:n] = state
+    last = np.empty_like(states)
+    last[order] = states
+    _join_pieces(automaton, symbols, opens, begin, last, follows)
     return opens
 
 
