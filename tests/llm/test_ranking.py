@@ -3,6 +3,7 @@
 import re
 from math import floor, log
 
+import numpy as np
 import pytest
 
 from textbayes.llm import ranking
@@ -62,6 +63,21 @@ def test_long_lists_are_pruned_rightly(spark, rows, items):
     assert sorted(map(tuple, found), key=repr) == sorted(plain_search(many, items[:12], 7), key=repr)
 
 
+def test_one_block_with_repeated_and_missing_ids():
+    """Every pair of a block is scored exactly; a document without id comes last among equals."""
+    rng = np.random.default_rng(5)
+    parts = rng.integers(0, 4, (90, 12)).astype(np.float64)
+    ids, missing = np.arange(90) // 2, np.arange(90) % 9 == 0
+    terms = [np.array([0, 3, 11]), np.array([5]), np.arange(12)]
+    items = ranking.Items([1, 2, 3], terms, rng.integers(1, 9, 12), 90, 900)
+    best = ranking.Best(np.ones(3, np.int64), 10)
+    ranking.search_block(items, best, ids, missing, parts)
+    for wanted, found in zip(items.terms, best.found):
+        scores = (parts[:, wanted] @ items.weights[wanted]).astype(int).tolist()
+        expected = sorted((-score, bool(m), int(i)) for score, m, i in zip(scores, missing, ids) if score)[:10]
+        assert [(-score, bool(m), int(i)) for i, m, score in zip(*found)] == expected
+
+
 def test_empty_tables(spark, no_documents, documents):
     nothing = spark.createDataFrame([], ITEMS)
     some = spark.createDataFrame([(1, "w1 w2", "x")], ITEMS)

op12_ranked_documents: gather the term weights of a pair of nodes once

Symptom: Ranked search took 308 CPU s per GB of documents in a quick run over 0.10 GB, 217 of them in Python.
Evidence: A profile showed two thirds of the search time in the function that bounds pairs of nodes; it picked cells by row and column lists, and again for the exact scores.
Fix: The cells are taken by their flat position, and exact scores use the ones already taken.
Effect: at 0.6 GB of input CPU 322 -> 274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2163 -> 1464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 95 -> 61 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 272 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -121,13 +121,15 @@ def search_block(items: Items, best: Best, ids: np.ndarray, missing: np.ndarray,
 
     def descend(level: int, node: int, documents: np.ndarray) -> None:
         terms = items.levels[level][node]
-        bounds = levels[level][np.ix_(documents, terms)] @ items.weights[terms].astype(np.float64)
+        parts = levels[level].take(documents[:, None] * len(items.weights) + terms)
+        bounds = parts @ items.weights[terms].astype(np.float64)
         # Rounding in long sums must not drop a pair.
-        documents = documents[bounds * (1 + 1e-9) >= needed[level][node]]
+        reached = bounds * (1 + 1e-9) >= needed[level][node]
+        documents = documents[reached]
         if not len(documents):
             return
         if level == 0:
-            scores = levels[0][np.ix_(documents, terms)].astype(np.int64) @ items.weights[terms]
+            scores = parts[reached].astype(np.int64) @ items.weights[terms]
             best.add(node, ids[documents], missing[documents], scores)
             return
         below = (documents[:, None] * DOCUMENT_FAN + np.arange(DOCUMENT_FAN)).ravel()
